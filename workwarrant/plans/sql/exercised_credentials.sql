@@ -1,0 +1,2 @@
+-- needs: silver_tables clearance_core
+SELECT employee_id, work_date, qualification_id, location FROM exercised

@@ -1,0 +1,2 @@
+-- needs: silver_tables clearance_core
+SELECT employee_id, work_date, work_center_id, qualification_id, first_time_performing FROM flagged
