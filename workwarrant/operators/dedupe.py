@@ -52,10 +52,19 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Order]) -> DataFra
     """Keep, per ``keys``, the row that sorts first by ``order``.
 
     Rows tied on every order term are broken by the remaining columns in
-    ascending binary order, so the survivor never depends on input order.
+    ascending binary order with NULLs last, so the survivor never depends on
+    input order.
     """
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(sort_struct(df, order).alias("k"), F.struct(*[F.col(c) for c in rest]).alias("v"))
+    ordered = {term.column for term in order}
+    nested = (T.ArrayType, T.MapType, T.StructType, T.BinaryType)
+    tie_break = [
+        Order(f.name)
+        for f in df.schema.fields
+        if f.name in rest and f.name not in ordered and not isinstance(f.dataType, nested)
+    ]
+    sort_key = sort_struct(df, list(order) + tie_break)
+    packed = F.struct(sort_key.alias("k"), F.struct(*[F.col(c) for c in rest]).alias("v"))
     return (
         df.groupBy(*keys)
         .agg(F.min(packed).alias("_m"))

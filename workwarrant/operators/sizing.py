@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    n = df.limit(max_rows + 1).count()
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, bound: DataFrame | None = None
+) -> DataFrame:
+    """Return ``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    ``bound`` is an optional frame with at least as many rows as ``df`` (the raw
+    table a cleaned one is built from); counting it instead is answered from
+    file metadata and avoids running the cleaning job just to size it.
+    """
+    probe = df if bound is None else bound
+    n = probe.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df

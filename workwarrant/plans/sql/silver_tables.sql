@@ -6,9 +6,9 @@ silver_people AS (
       PARTITION BY id
       ORDER BY paystatus ASC NULLS LAST, deptname ASC NULLS LAST, name ASC NULLS LAST,
                locationname ASC NULLS LAST, descr ASC NULLS LAST, supvid ASC NULLS LAST, email ASC NULLS LAST,
-               supvname ASC NULLS FIRST, careerleveldescription ASC NULLS FIRST, city ASC NULLS FIRST,
-               state ASC NULLS FIRST, jobentrydate ASC NULLS FIRST, hazcom_trained_on ASC NULLS FIRST,
-               workforce ASC NULLS FIRST) AS rn
+               supvname ASC NULLS LAST, careerleveldescription ASC NULLS LAST, city ASC NULLS LAST,
+               state ASC NULLS LAST, jobentrydate ASC NULLS LAST, hazcom_trained_on ASC NULLS LAST,
+               workforce ASC NULLS LAST) AS rn
     FROM (
       SELECT nullif(trim(id), '') AS id, nullif(trim(name), '') AS name, nullif(trim(email), '') AS email,
              nullif(trim(locationname), '') AS locationname, nullif(trim(deptname), '') AS deptname,
@@ -42,7 +42,9 @@ silver_schedule AS (
     SELECT *, row_number() OVER (
       PARTITION BY employee_id, work_date, scheduled_wc_code
       ORDER BY extracted_at DESC, assignment_status ASC NULLS LAST, actual_wc_code ASC NULLS LAST,
-               worked_text ASC NULLS LAST) AS rn
+               worked_text ASC NULLS LAST, scheduled_wc_desc ASC NULLS LAST, actual_wc_desc ASC NULLS LAST,
+               scheduled_hours ASC NULLS LAST, worked_hours ASC NULLS LAST, variance_hours ASC NULLS LAST,
+               wc_count_on_date ASC NULLS LAST, has_transfer_on_date ASC NULLS LAST) AS rn
     FROM (
       SELECT nullif(trim(employee_id), '') AS employee_id, work_date,
              nullif(trim(scheduled_wc_code), '') AS scheduled_wc_code,

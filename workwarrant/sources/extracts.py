@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,30 @@ from workwarrant.sources.schemas import RAW_SCHEMAS
 class Extracts:
     """Raw and silver tables of one extract folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", persist: bool = True):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.fmt = fmt
+        self.persist = persist
+        self._persisted: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a silver fact that several rules of one query read.
+
+        Blocks spill to disk under memory pressure and are recomputed from the
+        raw files if an executor is lost.
+        """
+        if not self.persist:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the persisted silver facts of this folder."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     def path(self, entity: str) -> str:
         return f"{self.folder}/{entity}.{self.fmt}"
@@ -43,7 +64,7 @@ class Extracts:
 
     @cached_property
     def people(self) -> DataFrame:
-        return self.people_split.kept
+        return self._keep(self.people_split.kept)
 
     @cached_property
     def holdings_split(self):
@@ -51,7 +72,7 @@ class Extracts:
 
     @cached_property
     def holdings(self) -> DataFrame:
-        return self.holdings_split.kept
+        return self._keep(self.holdings_split.kept)
 
     @cached_property
     def schedule_split(self):
@@ -59,7 +80,7 @@ class Extracts:
 
     @cached_property
     def schedule(self) -> DataFrame:
-        return self.schedule_split.kept
+        return self._keep(self.schedule_split.kept)
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -84,11 +105,13 @@ class Extracts:
     # dimensions of fixed size: broadcast after a size check
     @cached_property
     def qualification(self) -> DataFrame:
-        return broadcast_if_small(silver.silver_qualification(self.raw("qualification")).kept)
+        raw = self.raw("qualification")
+        return broadcast_if_small(silver.silver_qualification(raw).kept, bound=raw)
 
     @cached_property
     def site(self) -> DataFrame:
-        return broadcast_if_small(silver.clean_strings(self.raw("site")))
+        raw = self.raw("site")
+        return broadcast_if_small(silver.clean_strings(raw), bound=raw)
 
     @cached_property
     def wc_requirements_split(self):
@@ -96,7 +119,7 @@ class Extracts:
 
     @cached_property
     def wc_requirements(self) -> DataFrame:
-        return broadcast_if_small(self.wc_requirements_split.kept)
+        return broadcast_if_small(self.wc_requirements_split.kept, bound=self.raw("workcenter_requirement"))
 
     @cached_property
     def job_requirements_split(self):
@@ -104,7 +127,7 @@ class Extracts:
 
     @cached_property
     def job_requirements(self) -> DataFrame:
-        return broadcast_if_small(self.job_requirements_split.kept)
+        return broadcast_if_small(self.job_requirements_split.kept, bound=self.raw("job_requirement"))
 
     @cached_property
     def requirement_lookup(self) -> DataFrame:
@@ -123,7 +146,10 @@ class Extracts:
             "effective_from",
             "effective_to",
         )
-        return broadcast_if_small(wc.unionByName(job))
+        bound = self.raw("workcenter_requirement").select("qualification_id").unionByName(
+            self.raw("job_requirement").select("qualification_id")
+        )
+        return broadcast_if_small(wc.unionByName(job), bound=bound)
 
     @cached_property
     def active_people(self) -> DataFrame:
