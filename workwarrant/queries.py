@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.plans import clearance
+from workwarrant.plans import clearance, roster
 from workwarrant.sources.extracts import Extracts
 
 Date = dt.date
@@ -61,3 +61,48 @@ def worst_verdict_per_person(spark: SparkSession, folder: str, as_of: Date = DEF
 
 def held_on_day(spark: SparkSession, folder: str) -> DataFrame:
     return clearance.held_on_day(Extracts(spark, folder))
+
+
+# ------------------------------------------------------------------ roster
+def requirement_as_of_now(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return roster.requirement_as_of_now(Extracts(spark, folder), as_of)
+
+
+def site_roster(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return roster.site_roster(Extracts(spark, folder), as_of)
+
+
+def site_roster_summary(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return roster.site_roster_summary(Extracts(spark, folder), as_of)
+
+
+def unplanned_transfer(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return roster.unplanned_transfer(Extracts(spark, folder), as_of)
+
+
+def transfer_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.transfer_point_in_time(Extracts(spark, folder))
+
+
+def renewal_worklist(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return roster.renewal_worklist(Extracts(spark, folder), as_of)
+
+
+def renewal_buckets(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return roster.renewal_buckets(Extracts(spark, folder), as_of)
+
+
+def credential_counts(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return roster.credential_counts(Extracts(spark, folder), as_of)
+
+
+def incident_review(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.incident_review(Extracts(spark, folder))
+
+
+def roster_lookup(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return roster.roster_lookup(Extracts(spark, folder), as_of)
+
+
+def role_classification(spark: SparkSession, folder: str) -> DataFrame:
+    return roster.role_classification(Extracts(spark, folder))
