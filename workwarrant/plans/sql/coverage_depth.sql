@@ -1,0 +1,2 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT location, qualification_id, qualification_name, is_regulated, qualified_now, cover_state FROM coverage

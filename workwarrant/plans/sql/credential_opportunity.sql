@@ -1,0 +1,4 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT location, qualification_id, employee_id, cover_state, credentials_held, assigned, previously_revoked,
+       revoked_reason, lapsed_only, route, readiness_score
+FROM opportunity_scored

@@ -1,0 +1,8 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT * FROM (
+  SELECT location, qualification_id,
+         CAST(row_number() OVER (PARTITION BY location, qualification_id
+                                 ORDER BY readiness_score DESC, employee_id) AS INTEGER) AS rank,
+         employee_id, readiness_score, route
+  FROM opportunity_scored) t
+WHERE rank <= 3

@@ -1,0 +1,16 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT count(*) AS sites_total, count(*) FILTER (WHERE rollout_status = 'LIVE') AS sites_live,
+       count(*) FILTER (WHERE rollout_status = 'IN_FLIGHT') AS sites_in_flight,
+       count(*) FILTER (WHERE rollout_status = 'PLANNED') AS sites_planned,
+       count(*) FILTER (WHERE people_assessed > 0) AS sites_onboarded,
+       CAST(coalesce(sum(coalesce(headcount_estimate, 0)), 0) AS BIGINT) AS workforce_estimate,
+       CAST(coalesce(sum(people_assessed) FILTER (WHERE people_assessed > 0), 0) AS BIGINT) AS people_assessed,
+       CAST(coalesce(sum(people_covered) FILTER (WHERE people_assessed > 0), 0) AS BIGINT) AS people_covered,
+       CAST(coalesce(sum(people_with_gap) FILTER (WHERE people_assessed > 0), 0) AS BIGINT) AS people_with_gap,
+       CAST(round_even(100.0 * sum(people_covered) FILTER (WHERE people_assessed > 0)
+                       / nullif(sum(people_assessed) FILTER (WHERE people_assessed > 0), 0), 0) AS DOUBLE) AS coverage_pct,
+       (SELECT count(DISTINCT employee_id) FROM clearance_all
+         WHERE work_date = DATE '2025-10-01' AND clearance = 'NOT_CLEARED') AS blocked_tomorrow,
+       (SELECT count(DISTINCT employee_id) FROM clearance_all
+         WHERE work_date = DATE '2025-10-01' AND clearance = 'SUPERVISION_REQUIRED') AS supervision_tomorrow
+FROM readiness

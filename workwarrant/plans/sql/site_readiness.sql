@@ -1,0 +1,4 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT site_id, location, rollout_status, people_assessed, people_covered, people_with_gap, expiring_90,
+       coverage_pct, readiness
+FROM readiness

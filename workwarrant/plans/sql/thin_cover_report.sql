@@ -1,0 +1,3 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT location, qualification_id, qualification_name, qualified_now, cover_state
+FROM coverage WHERE is_regulated AND cover_state <> 'ADEQUATE'

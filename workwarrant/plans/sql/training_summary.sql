@@ -1,0 +1,5 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT audience, count(*) AS sessions, count(*) FILTER (WHERE would_close_gaps > 0) AS closing_gaps,
+       count(*) FILTER (WHERE relieves_thin_cover) AS relieving_thin,
+       count(*) FILTER (WHERE days_away BETWEEN 0 AND 30) AS next_30_days
+FROM training GROUP BY audience

@@ -1,0 +1,4 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT session_id, qualification_id, is_regulated, audience, location, starts_on, days_away, enrolled,
+       would_close_gaps, relieves_thin_cover
+FROM training

@@ -1,0 +1,5 @@
+-- needs: silver_tables clearance_core roster_core network_core
+SELECT location, employee_id, supervisor_id, qualification_id, issued_on, qualification_state
+FROM roster
+WHERE location = (SELECT locationname FROM silver_site WHERE site_id = 'P1003')
+   OR supervisor_id = 'E0000000000'

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.plans import clearance, roster
+from workwarrant.plans import clearance, marts, network, roster
 from workwarrant.sources.extracts import Extracts
 
 Date = dt.date
@@ -106,3 +106,109 @@ def roster_lookup(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF)
 
 def role_classification(spark: SparkSession, folder: str) -> DataFrame:
     return roster.role_classification(Extracts(spark, folder))
+
+
+# ------------------------------------------------------------------ gold marts and reports
+def gold_site_coverage(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.gold_site_coverage(Extracts(spark, folder), as_of)
+
+
+def site_coverage_strict(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.site_coverage_strict(Extracts(spark, folder), as_of)
+
+
+def gold_first_time_hazardous(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.gold_first_time_hazardous(Extracts(spark, folder), as_of)
+
+
+def first_time_hazardous_by_plant(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.first_time_hazardous_by_plant(Extracts(spark, folder), as_of)
+
+
+def verdict_counts(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.verdict_counts(Extracts(spark, folder), as_of)
+
+
+def plant_most_blocked(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.plant_most_blocked(Extracts(spark, folder), as_of)
+
+
+def expiring_clearances(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.expiring_clearances(Extracts(spark, folder), as_of)
+
+
+def rarest_credentials(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.rarest_credentials(Extracts(spark, folder), as_of)
+
+
+def expiring_workers_by_site(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.expiring_workers_by_site(Extracts(spark, folder), as_of)
+
+
+def report_blocked(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.report_blocked(Extracts(spark, folder), as_of)
+
+
+def report_supervision(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.report_supervision(Extracts(spark, folder), as_of)
+
+
+def report_audit_ready(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.report_audit_ready(Extracts(spark, folder), as_of)
+
+
+def report_transfers(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.report_transfers(Extracts(spark, folder), as_of)
+
+
+def report_renewals(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.report_renewals(Extracts(spark, folder), as_of)
+
+
+def daily_floor_briefing(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return marts.daily_floor_briefing(Extracts(spark, folder), as_of)
+
+
+# ------------------------------------------------------------------ network readiness and access scope
+def site_readiness(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.site_readiness(Extracts(spark, folder), as_of)
+
+
+def coverage_depth(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.coverage_depth(Extracts(spark, folder), as_of)
+
+
+def credential_opportunity(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.credential_opportunity(Extracts(spark, folder), as_of)
+
+
+def opportunity_top_n(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.opportunity_top_n(Extracts(spark, folder), as_of)
+
+
+def upcoming_training(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.upcoming_training(Extracts(spark, folder), as_of)
+
+
+def training_summary(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.training_summary(Extracts(spark, folder), as_of)
+
+
+def program_rollup(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.program_rollup(Extracts(spark, folder), as_of)
+
+
+def thin_cover_report(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.thin_cover_report(Extracts(spark, folder), as_of)
+
+
+def viewer_scope_filter(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.viewer_scope_filter(Extracts(spark, folder), as_of)
+
+
+def visible_location_filter(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return network.visible_location_filter(Extracts(spark, folder), as_of)
+
+
+def principal_list(spark: SparkSession, folder: str) -> DataFrame:
+    return network.principal_list(Extracts(spark, folder))
