@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.plans import clearance, marts, network, roster
+from workwarrant.plans import clearance, lapse, lapse_jobs, marts, network, roster
 from workwarrant.sources.extracts import Extracts
 
 Date = dt.date
@@ -212,3 +212,72 @@ def visible_location_filter(spark: SparkSession, folder: str, as_of: Date = DEFA
 
 def principal_list(spark: SparkSession, folder: str) -> DataFrame:
     return network.principal_list(Extracts(spark, folder))
+
+
+# ------------------------------------------------------------------ lapse risk
+def lapse_features(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse.lapse_features(Extracts(spark, folder), as_of)
+
+
+def feature_impute(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse.feature_impute(Extracts(spark, folder), as_of)
+
+
+def gold_lapse_features_pair(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse.gold_lapse_features_pair(Extracts(spark, folder), as_of)
+
+
+def risk_phrases(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse.risk_phrases(Extracts(spark, folder), as_of)
+
+
+def renewal_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    return lapse.renewal_behavior(Extracts(spark, folder))
+
+
+def lapse_label(spark: SparkSession, folder: str) -> DataFrame:
+    return lapse.lapse_label(Extracts(spark, folder))
+
+
+def psi(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse.psi(Extracts(spark, folder), as_of)
+
+
+def drift_report(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse.drift_report(Extracts(spark, folder), as_of)
+
+
+def psi_quantile_edges(spark: SparkSession, folder: str) -> DataFrame:
+    return lapse.psi_quantile_edges(Extracts(spark, folder))
+
+
+def lapse_model_training(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return lapse_jobs.lapse_model_training(Extracts(spark, folder), seed)
+
+
+def classifier_metrics(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return lapse_jobs.classifier_metrics(Extracts(spark, folder), seed)
+
+
+def feature_importance(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    return lapse_jobs.feature_importance(Extracts(spark, folder), seed)
+
+
+def lapse_scoring_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse_jobs.lapse_scoring_run(Extracts(spark, folder), as_of)
+
+
+def value_explanation(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse_jobs.value_explanation(Extracts(spark, folder), as_of)
+
+
+def top_risk(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse_jobs.top_risk(Extracts(spark, folder), as_of)
+
+
+def factor_attribution(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse_jobs.factor_attribution(Extracts(spark, folder), as_of)
+
+
+def drift_monitor_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse_jobs.drift_monitor_run(Extracts(spark, folder), as_of)

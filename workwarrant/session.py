@@ -45,10 +45,10 @@ def build_session(
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    return spark.sparkContext.getCheckpointDir()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -57,5 +57,21 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     if current:
         return current
     spark.sparkContext.setCheckpointDir(fallback)
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    return fallback
+    return spark.sparkContext.getCheckpointDir() or fallback
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A folder for written tables and models under the shared checkpoint folder.
+
+    On a cluster the checkpoint folder must be configured (shared storage).  In
+    local mode, when none is set, a fresh folder under the system temp
+    directory is taken and recorded as the session's checkpoint folder.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        import tempfile
+
+        base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="workwarrant-"))
+    return f"{base.rstrip('/')}/{name}"
