@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.plans import clearance, lapse, lapse_jobs, marts, network, roster
+from workwarrant.plans import clearance, crew, lapse, lapse_jobs, marts, network, roster
 from workwarrant.sources.extracts import Extracts
 
 Date = dt.date
@@ -281,3 +281,44 @@ def factor_attribution(spark: SparkSession, folder: str, as_of: Date = DEFAULT_A
 
 def drift_monitor_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return lapse_jobs.drift_monitor_run(Extracts(spark, folder), as_of)
+
+
+# ------------------------------------------------------------------ crew plan
+def crew_seats(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_seats(Extracts(spark, folder), as_of)
+
+
+def crew_pool(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_pool(Extracts(spark, folder), as_of)
+
+
+def crew_eligible(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_eligible(Extracts(spark, folder), as_of)
+
+
+def crew_supervisors(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_supervisors(Extracts(spark, folder), as_of)
+
+
+def crew_assign(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_assign(Extracts(spark, folder), as_of)
+
+
+def crew_uncovered_reason(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_uncovered_reason(Extracts(spark, folder), as_of)
+
+
+def nearest_substitute(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.nearest_substitute(Extracts(spark, folder), as_of)
+
+
+def crew_summary(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_summary(Extracts(spark, folder), as_of)
+
+
+def crew_exclude(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_exclude(Extracts(spark, folder), as_of)
+
+
+def crew_plan_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return crew.crew_plan_run(Extracts(spark, folder), as_of)
