@@ -40,7 +40,7 @@ STATE_ORDER_BEST = ["CURRENT", "EXPIRING", "OUT_OF_SCOPE", "EXPIRED", "REVOKED"]
 
 
 # ---------------------------------------------------------------- requirements
-def _scheduled_with_person(x: Extracts) -> DataFrame:
+def _scheduled_with_person(x: Extracts, schedule: DataFrame | None = None) -> DataFrame:
     """Silver schedule rows with the person's title and location (NULL when absent)."""
     people = x.people.select(
         F.col("id").alias("employee_id"),
@@ -48,12 +48,17 @@ def _scheduled_with_person(x: Extracts) -> DataFrame:
         F.col("locationname").alias("location"),
         F.lit(True).alias("in_people"),
     )
-    return x.schedule.join(people, "employee_id", "left")
+    rows = x.schedule if schedule is None else schedule
+    return rows.join(people, "employee_id", "left")
 
 
-def requirements_wide(x: Extracts) -> DataFrame:
-    """Requirement rows per schedule row, with person columns kept for later rules."""
-    sched = _scheduled_with_person(x)
+def requirements_wide(x: Extracts, schedule: DataFrame | None = None) -> DataFrame:
+    """Requirement rows per schedule row, with person columns kept for later rules.
+
+    ``schedule`` defaults to the silver schedule of ``x``; a stream batch passes
+    its own rows and is judged against the reference tables of ``x``.
+    """
+    sched = _scheduled_with_person(x, schedule)
     keyed = sched.select(
         "employee_id",
         "work_date",
@@ -233,13 +238,15 @@ def first_time_performing(x: Extracts) -> DataFrame:
 
 
 # ---------------------------------------------------------------- verdict
-def clearance_wide(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, mode: str = "all") -> DataFrame:
+def clearance_wide(
+    x: Extracts, as_of: dt.date = DEFAULT_AS_OF, mode: str = "all", schedule: DataFrame | None = None
+) -> DataFrame:
     """Requirement rows × matching holdings with flags, ledger status and verdict.
 
     ``mode="all"`` keeps one row per matching holding (renewal chains fan out);
     ``mode="best"`` first keeps each person's best holding per credential.
     """
-    reqs = with_first_time_flags(x, requirements_wide(x).filter(F.col("in_people")))
+    reqs = with_first_time_flags(x, requirements_wide(x, schedule).filter(F.col("in_people")))
     states = states_wide(x, as_of).drop("qualification_name", "is_regulated", "scope", "renewal_warning_days",
                                         "requires_supervised_first_performance", "employee_location")
     if mode == "best":
@@ -296,6 +303,12 @@ SHIFT_CLEARANCE_COLUMNS = [
 ]
 
 
+def clearance_for_schedule(x: Extracts, rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF, mode: str = "best"
+                           ) -> DataFrame:
+    """Verdicts for the given schedule rows, with experience taken from the reference schedule of ``x``."""
+    return clearance_wide(x, as_of, mode, schedule=rows)
+
+
 def shift_clearance(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, mode: str = "all") -> DataFrame:
     return clearance_wide(x, as_of, mode).select(*SHIFT_CLEARANCE_COLUMNS)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workwarrant.functions.columns import DEFAULT_AS_OF
 from workwarrant.plans import clearance, crew, lapse, lapse_jobs, marts, network, roster
 from workwarrant.sources.extracts import Extracts
+from workwarrant.streaming import jobs as streams
 
 Date = dt.date
 
@@ -322,3 +323,20 @@ def crew_exclude(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF)
 
 def crew_plan_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return crew.crew_plan_run(Extracts(spark, folder), as_of)
+
+
+# ------------------------------------------------------------------ streams
+def schedule_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.schedule_stream_ingest(spark, folder)
+
+
+def schedule_lateness_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.schedule_lateness_by_day(spark, folder)
+
+
+def daily_hours_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streams.daily_hours_stream(spark, folder)
+
+
+def clearance_alert_stream(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return streams.clearance_alert_stream(spark, folder, as_of)
