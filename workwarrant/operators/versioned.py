@@ -16,22 +16,23 @@ from pyspark.sql import functions as F
 from workwarrant.operators.dedupe import Order, first_per_key
 
 
-def keyed_upsert(base: DataFrame | None, changes: DataFrame, key: list[str], version_col: str | None = None,
+def keyed_upsert(base: DataFrame | None, changes: DataFrame, key: list[str], versions: list[str] | None = None,
                  insert: bool = True) -> DataFrame:
     """Insert-or-update by ``key``.
 
-    Without ``version_col`` a change replaces the base row of its key; with it
-    the row with the larger version wins (ties to the change).  ``insert=False``
-    only updates keys already present.
+    Without ``versions`` a change replaces the base row of its key; with them
+    the row largest by those columns wins (ties to the change), which makes
+    replaying an already applied batch a no-op.  ``insert=False`` only updates
+    keys already present.
     """
+    newest = [Order(v, descending=True) for v in (versions or [])]
     if base is None:
-        return first_per_key(changes, key, [Order(version_col, descending=True)] if version_col else [])
+        return first_per_key(changes, key, newest)
     changes = changes.select(*base.columns)
     if not insert:
         changes = changes.join(base.select(*key), key, "left_semi")
     tagged = base.withColumn("_src", F.lit(1)).unionByName(changes.withColumn("_src", F.lit(0)))
-    order = ([Order(version_col, descending=True)] if version_col else []) + [Order("_src")]
-    return first_per_key(tagged, key, order).drop("_src")
+    return first_per_key(tagged, key, newest + [Order("_src")]).drop("_src")
 
 
 def insert_if_absent(base: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:

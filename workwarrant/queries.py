@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.plans import clearance, crew, lapse, lapse_jobs, marts, network, roster
+from workwarrant.plans import clearance, crew, lapse, lapse_jobs, marts, network, roster, runs
 from workwarrant.sources.extracts import Extracts
 from workwarrant.streaming import jobs as streams
 
@@ -340,3 +340,52 @@ def daily_hours_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def clearance_alert_stream(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return streams.clearance_alert_stream(spark, folder, as_of)
+
+
+# ------------------------------------------------------------------ silver tables, runs and sinks
+def silver_schedule_history(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.silver_schedule_history(Extracts(spark, folder))
+
+
+def silver_hr_employee(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.silver_hr_employee(Extracts(spark, folder))
+
+
+def silver_employee_qualification(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.silver_employee_qualification(Extracts(spark, folder))
+
+
+def silver_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.silver_requirements(Extracts(spark, folder))
+
+
+def first_performance_ledger_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.first_performance_ledger_upsert(Extracts(spark, folder))
+
+
+def holdings_backfill_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.holdings_backfill_if_absent(Extracts(spark, folder))
+
+
+def constraint_report(spark: SparkSession, folder: str) -> DataFrame:
+    return runs.constraint_report(Extracts(spark, folder))
+
+
+def forward_schedule_refresh(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return runs.forward_schedule_refresh(Extracts(spark, folder), as_of)
+
+
+def credentialing_request_append(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return runs.credentialing_request_append(Extracts(spark, folder), as_of)
+
+
+def credentialing_request_view(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return runs.credentialing_request_view(Extracts(spark, folder), as_of)
+
+
+def renewal_csv_export(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return runs.renewal_csv_export(Extracts(spark, folder), as_of)
+
+
+def clearance_daily_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return runs.clearance_daily_run(spark, folder, as_of)

@@ -75,3 +75,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
         base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="workwarrant-"))
     return f"{base.rstrip('/')}/{name}"
+
+
+def tag(*parts: object) -> str:
+    """A short stable name for a folder derived from its inputs."""
+    import hashlib
+
+    return hashlib.sha1("|".join(str(p) for p in parts).encode()).hexdigest()[:12]

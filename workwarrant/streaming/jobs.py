@@ -8,19 +8,17 @@ committed batch instead of reading everything twice.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.session import work_dir
+from workwarrant.session import tag, work_dir
 from workwarrant.sources.extracts import Extracts
 from workwarrant.streaming import schedule
 
 
 def _home(spark: SparkSession, job: str, source: str) -> str:
-    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return work_dir(spark, f"streams/{job}/{tag}")
+    return work_dir(spark, f"streams/{job}/{tag(source)}")
 
 
 def schedule_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
