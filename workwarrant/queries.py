@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.plans import clearance, crew, lapse, lapse_jobs, marts, network, roster, runs
+from workwarrant.plans import clearance, crew, lapse, lapse_jobs, marts, network, roster, runs, trend
 from workwarrant.sources.extracts import Extracts
 from workwarrant.streaming import jobs as streams
 
@@ -389,3 +389,28 @@ def renewal_csv_export(spark: SparkSession, folder: str, as_of: Date = DEFAULT_A
 
 def clearance_daily_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return runs.clearance_daily_run(spark, folder, as_of)
+
+
+# ------------------------------------------------------------------ trends
+def trend_derived(spark: SparkSession, folder: str) -> DataFrame:
+    return trend.trend_derived(Extracts(spark, folder))
+
+
+def date_spine(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return trend.date_spine(Extracts(spark, folder), as_of)
+
+
+def snapshot_build(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return trend.snapshot_build(Extracts(spark, folder), as_of)
+
+
+def trend_weekly(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return trend.trend_weekly(Extracts(spark, folder), as_of)
+
+
+def trend_network(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return trend.trend_network(Extracts(spark, folder), as_of)
+
+
+def trend_delta(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return trend.trend_delta(Extracts(spark, folder), as_of)
