@@ -62,9 +62,10 @@ def crew_seats(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 
 def _risk_scores(x: Extracts, as_of: dt.date) -> DataFrame:
-    from workwarrant.plans.lapse_jobs import scored_pairs
+    """Stored lapse scores of the latest scoring run; pairs without a stored score count as unscored."""
+    from workwarrant.plans.lapse_jobs import stored_risk
 
-    return scored_pairs(x, as_of).select("employee_id", "qualification_id", "lapse_risk")
+    return stored_risk(x)
 
 
 def crew_pool(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seats: DataFrame | None = None,
@@ -165,7 +166,17 @@ def assign(
     pool: DataFrame,
     max_rounds: int = 60,
 ) -> DataFrame:
-    """Propose/accept rounds until no seat can be filled; returns (work_date, seat_id, performer, supervisor, risk)."""
+    """Propose/accept rounds until no open seat has a feasible candidate.
+
+    Returns (work_date, seat_id, performer, supervisor, performer_risk).  Each
+    round: every open seat proposes to one free candidate, preferring pairs
+    that need no supervisor, then lower risk (in 0.05 bands), then the
+    scheduled person, then a per-round hash that spreads seats with identical
+    candidate lists over different workers; every worker accepts the scarcest
+    seat proposing to it; accepted first-time pairs claim a free supervisor
+    the same way.  Choices are grouped ``min(struct)`` aggregates per seat or
+    per worker, never a window over a plant.
+    """
     spark = eligible.sparkSession
     work_dir(spark, "checkpoints")
     risk = pool.select("work_date", "employee_id", "risk")
@@ -173,13 +184,15 @@ def assign(
     cand_all = (
         eligible.join(risk, ["work_date", "employee_id"], "left")
         .join(scarcity, ["work_date", "seat_id"])
+        .withColumn("_band", F.floor(F.coalesce("risk", F.lit(UNSCORED_RISK)) / 0.05).cast("int"))
+        .withColumn("_other", ~F.col("seat_id").endswith(F.concat(F.lit("|"), F.col("employee_id"))))
         .checkpoint()
     )
     sups_all = supervisors.checkpoint()
     plan = spark.createDataFrame(
         [], "work_date date, seat_id string, performer string, supervisor string, performer_risk double"
     )
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         busy = plan.select("work_date", F.col("performer").alias("employee_id")).unionByName(
             plan.filter(F.col("supervisor").isNotNull()).select("work_date", F.col("supervisor").alias("employee_id"))
         )
@@ -193,32 +206,51 @@ def assign(
         sup_count = sups.groupBy("work_date", "seat_id").agg(
             F.count("*").alias("_n_sup"), F.min("employee_id").alias("_only_sup")
         )
-        cand = cand.join(sup_count, ["work_date", "seat_id"], "left").filter(
+        feasible = cand.join(sup_count, ["work_date", "seat_id"], "left").filter(
             ~F.col("first_time")
             | ((F.col("_n_sup") > 1) | ((F.col("_n_sup") == 1) & (F.col("_only_sup") != F.col("employee_id"))))
+        ).checkpoint()
+        if feasible.isEmpty():
+            break
+        spread = F.xxhash64(F.lit(round_no), "seat_id", "employee_id")
+        proposal = feasible.groupBy("work_date", "seat_id").agg(
+            F.min(
+                F.struct(
+                    F.col("first_time").alias("f"),
+                    F.col("_band").alias("b"),
+                    F.col("_other").alias("o"),
+                    spread.alias("h"),
+                    F.col("employee_id").alias("e"),
+                    F.col("risk").alias("r"),
+                    F.col("_candidates").alias("c"),
+                )
+            ).alias("p")
         )
-        by_seat = Window.partitionBy("work_date", "seat_id").orderBy("first_time", "risk", "employee_id")
-        proposals = cand.withColumn("_r", F.row_number().over(by_seat)).filter(F.col("_r") == 1)
-        by_worker = Window.partitionBy("work_date", "employee_id").orderBy("_candidates", "seat_id")
-        accepted = proposals.withColumn("_r", F.row_number().over(by_worker)).filter(F.col("_r") == 1).select(
-            "work_date", "seat_id", "employee_id", "first_time", "risk"
+        accepted = (
+            proposal.groupBy("work_date", F.col("p.e").alias("employee_id"))
+            .agg(F.min(F.struct(F.col("p.c").alias("c"), "seat_id", F.col("p.f").alias("f"),
+                                F.col("p.r").alias("r"))).alias("a"))
+            .select(
+                "work_date",
+                F.col("a.seat_id").alias("seat_id"),
+                "employee_id",
+                F.col("a.f").alias("first_time"),
+                F.col("a.r").alias("risk"),
+            )
+            .checkpoint()
         )
-        accepted = accepted.checkpoint()
         needing = accepted.filter("first_time").select("work_date", "seat_id", F.col("employee_id").alias("_perf"))
-        performers_now = accepted.select("work_date", "employee_id")
         sup_cand = (
             sups.join(needing, ["work_date", "seat_id"])
             .filter(F.col("employee_id") != F.col("_perf"))
-            .join(performers_now, ["work_date", "employee_id"], "left_anti")
+            .join(accepted.select("work_date", "employee_id"), ["work_date", "employee_id"], "left_anti")
         )
-        s_seat = Window.partitionBy("work_date", "seat_id").orderBy("employee_id")
-        s_worker = Window.partitionBy("work_date", "employee_id").orderBy("seat_id")
         sup_pick = (
-            sup_cand.withColumn("_r", F.row_number().over(s_seat))
-            .filter(F.col("_r") == 1)
-            .withColumn("_r", F.row_number().over(s_worker))
-            .filter(F.col("_r") == 1)
-            .select("work_date", "seat_id", F.col("employee_id").alias("supervisor"))
+            sup_cand.groupBy("work_date", "seat_id")
+            .agg(F.min(F.struct(F.xxhash64(F.lit(round_no), "seat_id", "employee_id").alias("h"),
+                                "employee_id")).alias("s"))
+            .groupBy("work_date", F.col("s.employee_id").alias("supervisor"))
+            .agg(F.min("seat_id").alias("seat_id"))
         )
         new = (
             accepted.join(sup_pick, ["work_date", "seat_id"], "left")
@@ -230,10 +262,7 @@ def assign(
                 F.when(F.col("first_time"), F.col("supervisor")).alias("supervisor"),
                 F.col("risk").alias("performer_risk"),
             )
-            .checkpoint()
         )
-        if new.isEmpty():
-            break
         plan = plan.unionByName(new).checkpoint()
     return plan
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from workwarrant.functions.columns import DEFAULT_AS_OF
 from workwarrant.operators.versioned import keyed_upsert, read_latest, write_version
 from workwarrant.plans import lapse
-from workwarrant.session import work_dir
+from workwarrant.session import tag, work_dir
 from workwarrant.sources.extracts import Extracts
 
 _FITTED: dict[tuple[str, int], tuple[PipelineModel, DataFrame, DataFrame]] = {}
@@ -84,12 +84,25 @@ def lapse_scoring_run(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seed: int = 4
         F.lit(lapse.model_version(seed)).alias("model_version"),
         F.lit(as_of).cast("date").alias("scored_on"),
     )
-    root = table or work_dir(x.spark, "tables/lapse_risk")
+    root = table or risk_table(x)
     base = read_latest(x.spark, root)
     write_version(keyed_upsert(base, rows, ["employee_id", "qualification_id"]), root)
     return rows
 
 
+def risk_table(x: Extracts) -> str:
+    """Folder of the keyed lapse-risk table for one extract folder."""
+    return work_dir(x.spark, f"tables/lapse_risk/{tag(x.folder)}")
+
+
+def stored_risk(x: Extracts) -> DataFrame:
+    """The latest stored scores (empty when no scoring run has been stored yet)."""
+    stored = read_latest(x.spark, risk_table(x))
+    if stored is None:
+        return x.spark.createDataFrame([], "employee_id string, qualification_id string, lapse_risk double")
+    return stored.select("employee_id", "qualification_id", "lapse_risk")
+
+
 def value_explanation(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seed: int = 42) -> DataFrame:
     scored = lapse.explanation_columns(scored_pairs(x, as_of, seed))
     return scored.select("employee_id", "qualification_id", "lapse_risk", "factors", "risk_explanation")
@@ -179,6 +192,6 @@ def drift_monitor_run(
     rows = feats.unionByName(lapse.psi_of(e_scores, a_scores))
     overall = rows.agg(F.lit("overall").alias("feature"), F.max("psi").alias("psi"))
     report = lapse.band_columns(rows.unionByName(overall))
-    root = table or work_dir(x.spark, "tables/drift_report")
+    root = table or work_dir(x.spark, f"tables/drift_report/{tag(x.folder)}")
     write_version(report.withColumn("run_on", F.lit(as_of).cast("date")), root)
     return report
