@@ -161,16 +161,21 @@ def best_states(states: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- experience
-def worked_days(x: Extracts) -> DataFrame:
+def _worked_rows(x: Extracts) -> DataFrame:
+    """Worked schedule rows (repeats kept): actual center, else scheduled."""
     s = x.schedule.filter(F.col("assignment_status") != "SCHEDULED")
     return s.select(
         "employee_id", "work_date", F.coalesce("actual_wc_code", "scheduled_wc_code").alias("work_center_id")
-    ).distinct()
+    )
 
 
-def exercised_credentials(x: Extracts) -> DataFrame:
-    """Credentials exercised on a worked day while held that day; location = present site."""
-    worked = worked_days(x)
+def worked_days(x: Extracts) -> DataFrame:
+    return _worked_rows(x).distinct()
+
+
+def _exercised_rows(x: Extracts) -> DataFrame:
+    """Worked rows × work-center requirements in force, kept when a holding covered the day."""
+    worked = _worked_rows(x)
     people = x.people.select(F.col("id").alias("employee_id"), F.col("locationname").alias("location"))
     wc = x.wc_requirements
     w = worked.join(people, "employee_id").alias("w")
@@ -188,18 +193,24 @@ def exercised_credentials(x: Extracts) -> DataFrame:
         & held_on(F.col("h.issued_on"), F.col("h.expires_on"), F.col("h.revoked_on"), F.col("n.work_date")),
         "left_semi",
     )
-    return held.select("employee_id", "work_date", "qualification_id", "location").distinct()
+    return held.select("employee_id", "work_date", "qualification_id", "location")
+
+
+def exercised_credentials(x: Extracts) -> DataFrame:
+    """Credentials exercised on a worked day while held that day; location = present site."""
+    return _exercised_rows(x).distinct()
 
 
 def _first_worked(x: Extracts) -> DataFrame:
-    return worked_days(x).groupBy("employee_id", "work_center_id").agg(F.min("work_date").alias("first_worked_on"))
+    # min over repeated rows equals min over distinct days: no de-duplication pass
+    return _worked_rows(x).groupBy("employee_id", "work_center_id").agg(F.min("work_date").alias("first_worked_on"))
 
 
 def _first_exercised(x: Extracts) -> DataFrame:
     # location is the person's present site for every row of a person, so the
     # site-bound test reduces to "the person has a location" (applied later)
     return (
-        exercised_credentials(x)
+        _exercised_rows(x)
         .groupBy("employee_id", "qualification_id")
         .agg(F.min("work_date").alias("first_exercised_on"))
     )
