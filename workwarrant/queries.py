@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.plans import clearance, crew, lapse, lapse_jobs, marts, network, roster, runs, trend
+from workwarrant.plans import clearance, crew, lapse, lapse_jobs, learning, marts, network, questions, roster, runs, trend
 from workwarrant.sources.extracts import Extracts
 from workwarrant.streaming import jobs as streams
 
@@ -414,3 +414,14 @@ def trend_network(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF)
 
 def trend_delta(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return trend.trend_delta(Extracts(spark, folder), as_of)
+
+
+# ------------------------------------------------------------------ learning obligations
+def policy_assignment_expand(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return learning.policy_assignment_expand(Extracts(spark, folder), as_of)
+
+
+# ------------------------------------------------------------------ questions
+def question_intent_tag(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return questions.question_intent_tag(x, x.raw("conversations"))

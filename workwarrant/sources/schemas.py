@@ -61,4 +61,5 @@ RAW_SCHEMAS: dict[str, str] = {
         "incident_on date, work_center_id string, classification string, days_away int, "
         "days_restricted int, description string"
     ),
+    "conversations": _schema("conv_id bigint, turn bigint, role string, text string"),
 }
