@@ -18,7 +18,7 @@ def test_rule_order_and_hints(spark):
         (2, "Which compliance training is overdue?"),
         (3, "Is the audit ready?"),
         (4, "Pull up the record for Dana Reyes"),
-        (5, f"anything for {site.city.lower()}?"),
+        (5, f"status at {site.city.lower()}?"),
         (6, f"who holds {cred.name}?"),
         (7, "hello there"),
         (8, "Where is cover thin for compliance?"),
