@@ -12,7 +12,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
-from workwarrant.plans import clearance, crew, lapse, lapse_jobs, learning, marts, network, questions, roster, runs, trend
+from workwarrant.plans import (
+    clearance,
+    crew,
+    lapse,
+    lapse_jobs,
+    learning,
+    marts,
+    network,
+    questions,
+    roster,
+    runs,
+    signoff,
+    trend,
+)
 from workwarrant.sources.extracts import Extracts
 from workwarrant.streaming import jobs as streams
 
@@ -425,3 +438,8 @@ def policy_assignment_expand(spark: SparkSession, folder: str, as_of: Date = DEF
 def question_intent_tag(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
     return questions.question_intent_tag(x, x.raw("conversations"))
+
+
+# ------------------------------------------------------------------ cards
+def credential_card(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return signoff.credential_card(Extracts(spark, folder), as_of)
