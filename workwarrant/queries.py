@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from workwarrant.functions.columns import DEFAULT_AS_OF
 from workwarrant.plans import (
     clearance,
+    compliance,
     crew,
     lapse,
     lapse_jobs,
@@ -443,3 +444,12 @@ def question_intent_tag(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ cards
 def credential_card(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return signoff.credential_card(Extracts(spark, folder), as_of)
+
+
+# ------------------------------------------------------------------ glossary
+def glossary(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return compliance.glossary(Extracts(spark, folder), as_of)
+
+
+def terminology_list(spark: SparkSession, folder: str) -> DataFrame:
+    return compliance.terminology_list(Extracts(spark, folder))
