@@ -13,7 +13,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
-FRAGMENTS = {"silver_tables", "clearance_core", "roster_core", "lapse_core", "network_core"}
+FRAGMENTS = {"silver_tables", "clearance_core", "roster_core", "lapse_core", "network_core", "crew_core"}
 
 
 def _strip_comments(text: str) -> str:
