@@ -192,16 +192,23 @@ def assign(
     plan = spark.createDataFrame(
         [], "work_date date, seat_id string, performer string, supervisor string, performer_risk double"
     )
+    new = plan
     for round_no in range(max_rounds):
-        busy = plan.select("work_date", F.col("performer").alias("employee_id")).unionByName(
-            plan.filter(F.col("supervisor").isNotNull()).select("work_date", F.col("supervisor").alias("employee_id"))
+        # seats only get taken and workers only get busy, so pairs dropped here
+        # never return: each round works on the shrinking remainder
+        busy = new.select("work_date", F.col("performer").alias("employee_id")).unionByName(
+            new.filter(F.col("supervisor").isNotNull()).select("work_date", F.col("supervisor").alias("employee_id"))
         )
-        taken = plan.select("work_date", "seat_id")
-        cand = cand_all.join(taken, ["work_date", "seat_id"], "left_anti").join(
-            busy, ["work_date", "employee_id"], "left_anti"
+        taken = new.select("work_date", "seat_id")
+        cand = cand_all = (
+            cand_all.join(taken, ["work_date", "seat_id"], "left_anti")
+            .join(busy, ["work_date", "employee_id"], "left_anti")
+            .checkpoint()
         )
-        sups = sups_all.join(taken, ["work_date", "seat_id"], "left_anti").join(
-            busy, ["work_date", "employee_id"], "left_anti"
+        sups = sups_all = (
+            sups_all.join(taken, ["work_date", "seat_id"], "left_anti")
+            .join(busy, ["work_date", "employee_id"], "left_anti")
+            .checkpoint()
         )
         sup_count = sups.groupBy("work_date", "seat_id").agg(
             F.count("*").alias("_n_sup"), F.min("employee_id").alias("_only_sup")
@@ -262,6 +269,7 @@ def assign(
                 F.when(F.col("first_time"), F.col("supervisor")).alias("supervisor"),
                 F.col("risk").alias("performer_risk"),
             )
+            .checkpoint()
         )
         plan = plan.unionByName(new).checkpoint()
     return plan
