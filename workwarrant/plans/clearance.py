@@ -56,7 +56,7 @@ def requirements_wide(x: Extracts, schedule: DataFrame | None = None) -> DataFra
     """Requirement rows per schedule row, with person columns kept for later rules.
 
     ``schedule`` defaults to the silver schedule of ``x``; a stream batch passes
-    its own rows and is judged against the reference tables of ``x``.
+    its own rows and is judged against the stored tables of ``x``.
     """
     sched = _scheduled_with_person(x, schedule)
     keyed = sched.select(
@@ -316,7 +316,7 @@ SHIFT_CLEARANCE_COLUMNS = [
 
 def clearance_for_schedule(x: Extracts, rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF, mode: str = "best"
                            ) -> DataFrame:
-    """Verdicts for the given schedule rows, with experience taken from the reference schedule of ``x``."""
+    """Verdicts for the given schedule rows, with experience taken from the stored schedule of ``x``."""
     return clearance_wide(x, as_of, mode, schedule=rows)
 
 

@@ -8,8 +8,9 @@ propose/accept rounds over the eligible pairs: every open seat proposes to its
 best free candidate (no supervision needed first, then lower risk), every
 worker accepts the scarcest seat proposing to it, and first-time pairs then
 claim a free supervisor the same way.  Each round is checkpointed and the loop
-stops when a round assigns nothing, which leaves a maximal plan: no open seat
-keeps a free eligible worker with a free supervisor where one is needed.
+stops when no open seat has a feasible candidate left, which leaves a maximal
+plan: no open seat keeps a free eligible worker with a free supervisor where
+one is needed.
 Nothing is grouped by plant into one task; every step is a keyed join or a
 window over one seat or one worker.
 """

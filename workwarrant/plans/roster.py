@@ -25,7 +25,7 @@ from workwarrant.plans.clearance import states_wide
 from workwarrant.sources.extracts import Extracts
 
 
-def _open_after(frm: Column, to: Column, day: Column) -> Column:
+def _open_after(to: Column, day: Column) -> Column:
     """Requirement counts when its end is open or later than ``day`` (no start test)."""
     return to.isNull() | (to > day)
 
@@ -46,7 +46,7 @@ def requirement_as_of_now(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
         .join(
             wc.alias("r"),
             (F.col("a.work_center_id") == F.col("r.work_center_id"))
-            & _open_after(F.col("r.effective_from"), F.col("r.effective_to"), today),
+            & _open_after(F.col("r.effective_to"), today),
         )
         .select("a.employee_id", "r.qualification_id")
     )
@@ -56,7 +56,7 @@ def requirement_as_of_now(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFr
         .join(
             job.alias("j"),
             (F.col("p.descr") == F.col("j.job_description"))
-            & _open_after(F.col("j.effective_from"), F.col("j.effective_to"), today),
+            & _open_after(F.col("j.effective_to"), today),
         )
         .select("p.employee_id", "j.qualification_id")
     )
@@ -134,7 +134,7 @@ def unplanned_transfer(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame
     need = t.join(
         x.wc_requirements.alias("r"),
         (F.col("t.actual_wc_code") == F.col("r.work_center_id"))
-        & _open_after(F.col("r.effective_from"), F.col("r.effective_to"), F.col("t.work_date")),
+        & _open_after(F.col("r.effective_to"), F.col("t.work_date")),
     ).select("t.*", "r.qualification_id")
     need = need.join(x.qualification.select("qualification_id"), "qualification_id")
     states = states_wide(x, as_of).select("employee_id", "qualification_id", "issued_on", "state")

@@ -42,5 +42,5 @@ def daily_hours_stream(spark: SparkSession, folder: str) -> DataFrame:
 def clearance_alert_stream(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     source = f"{folder.rstrip('/')}/schedule_history.parquet"
     home = _home(spark, f"clearance_alerts_{as_of.isoformat()}", source)
-    reference = Extracts(spark, folder)
-    return schedule.clearance_alerts(spark, source, reference, f"{home}/table", f"{home}/checkpoint", as_of)
+    stored = Extracts(spark, folder)
+    return schedule.clearance_alerts(spark, source, stored, f"{home}/table", f"{home}/checkpoint", as_of)
