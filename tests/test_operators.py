@@ -101,3 +101,21 @@ def test_dates_are_dates(spark):
     df = spark.createDataFrame([("a", dt.date(2025, 1, 1))], "k string, d date")
     out = first_per_key(df, ["k"], [Order("d", descending=True)])
     assert out.first().d == dt.date(2025, 1, 1)
+
+
+def test_auc_matches_pairwise_brute_force(spark):
+    import random
+
+    from workwarrant.plans.lapse import metrics_of
+
+    rng = random.Random(3)
+    rows = [(rng.random() < 0.3, round(rng.random(), 2)) for _ in range(400)]
+    df = spark.createDataFrame(rows, "y boolean, p double")
+    got = metrics_of(df, label="y", p="p", partitions=7).first()
+    pos = [p for y, p in rows if y]
+    neg = [p for y, p in rows if not y]
+    wins = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg)
+    assert abs(got.roc_auc - wins / (len(pos) * len(neg))) < 1e-12
+    tp = sum(1 for y, p in rows if y and p > 0.5)
+    fp = sum(1 for y, p in rows if not y and p > 0.5)
+    assert (got.tp, got.fp) == (tp, fp)

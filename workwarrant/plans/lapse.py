@@ -478,11 +478,15 @@ def score(model: PipelineModel, imputed: DataFrame) -> DataFrame:
                                                                          "probability", "prediction")
 
 
-def metrics_of(scored: DataFrame, label: str = LABEL, p: str = "p") -> DataFrame:
+def metrics_of(scored: DataFrame, label: str = LABEL, p: str = "p", partitions: int = 64) -> DataFrame:
     """AUC (ties count one half), precision, recall, F1 and confusion counts at 0.5.
 
-    AUC comes from per-score class counts: for each distinct score, positives
-    times negatives strictly below plus half the negatives tied.
+    AUC comes from per-score class counts: each distinct score contributes its
+    positives times the negatives strictly below it plus half the negatives
+    tied with it.  "Negatives below" is an exact distributed prefix sum: the
+    per-score counts are range-partitioned by score, each range's total is
+    offset by the ranges before it (a table with one row per range), and only
+    then is a running sum taken inside each range.
     """
     y = F.col(label).cast("boolean")
     pos_pred = F.col(p) > 0.5
@@ -492,9 +496,23 @@ def metrics_of(scored: DataFrame, label: str = LABEL, p: str = "p") -> DataFrame
         F.count_if(~y & ~pos_pred).alias("tn"),
         F.count_if(y & ~pos_pred).alias("fn"),
     )
-    per_score = scored.groupBy(p).agg(F.count_if(y).alias("npos"), F.count_if(~y).alias("nneg"))
-    below = Window.orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
-    auc_parts = per_score.withColumn("neg_below", F.coalesce(F.sum("nneg").over(below), F.lit(0)))
+    per_score = (
+        scored.groupBy(p)
+        .agg(F.count_if(y).alias("npos"), F.count_if(~y).alias("nneg"))
+        .repartitionByRange(partitions, p)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    totals = per_score.groupBy("_part").agg(F.sum("nneg").alias("_part_neg"), F.min(p).alias("_first"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(
+            F.sum("_part_neg").over(Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ),
+    ).select("_part", "_offset")
+    inside = Window.partitionBy("_part").orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
+    auc_parts = per_score.join(F.broadcast(offsets), "_part").withColumn(
+        "neg_below", F.col("_offset") + F.coalesce(F.sum("nneg").over(inside), F.lit(0))
+    )
     auc = auc_parts.agg(
         F.sum(F.col("npos") * (F.col("neg_below") + F.col("nneg") / 2.0)).alias("_num"),
         F.sum("npos").alias("_p"),
