@@ -387,9 +387,21 @@ def _bin_shares(long: DataFrame, edges: DataFrame, label: str) -> DataFrame:
     )
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a frame read several times, so its lineage runs once."""
+    work_dir(df.sparkSession, "checkpoints")
+    return df.checkpoint()
+
+
 def psi_of(expected_long: DataFrame, actual_long: DataFrame) -> DataFrame:
-    """Population Stability Index per feature between two long (feature, v) frames."""
-    edges = quantile_edges_exact(expected_long)
+    """Population Stability Index per feature between two long (feature, v) frames.
+
+    Both inputs and the edges are read several times (edges, per-bin shares),
+    so they are checkpointed once instead of replaying the feature lineage.
+    """
+    expected_long = _materialize(expected_long)
+    actual_long = _materialize(actual_long)
+    edges = _materialize(quantile_edges_exact(expected_long))
     bins = edges.select("feature", F.explode(F.sequence(F.lit(0), F.size("edges") - 2)).alias("bin"))
     e = _bin_shares(expected_long, edges, "e")
     a = _bin_shares(actual_long, edges, "a")
