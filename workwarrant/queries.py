@@ -15,6 +15,7 @@ from workwarrant.functions.columns import DEFAULT_AS_OF
 from workwarrant.plans import (
     clearance,
     compliance,
+    corpus,
     crew,
     lapse,
     lapse_jobs,
@@ -453,3 +454,52 @@ def glossary(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> D
 
 def terminology_list(spark: SparkSession, folder: str) -> DataFrame:
     return compliance.terminology_list(Extracts(spark, folder))
+
+
+# ------------------------------------------------------------------ published question corpus
+def regulated_expiring_soonest(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.regulated_expiring_soonest(Extracts(spark, folder), as_of)
+
+
+def not_cleared_at_plant(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.not_cleared_at_plant(Extracts(spark, folder), as_of)
+
+
+def out_of_scope_holdings(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.out_of_scope_holdings(Extracts(spark, folder), as_of)
+
+
+def supervision_required_list(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.supervision_required_list(Extracts(spark, folder), as_of)
+
+
+def audit_trail_not_cleared_at_plant(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.audit_trail_not_cleared_at_plant(Extracts(spark, folder), as_of)
+
+
+def lapsed_certifications(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.lapsed_certifications(Extracts(spark, folder), as_of)
+
+
+def due_within_30_days(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.due_within_30_days(Extracts(spark, folder), as_of)
+
+
+def first_time_hazardous_list(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.first_time_hazardous_list(Extracts(spark, folder), as_of)
+
+
+def credential_clearance_across_plants(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.credential_clearance_across_plants(Extracts(spark, folder), as_of)
+
+
+def coverage_by_plant(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.coverage_by_plant(Extracts(spark, folder), as_of)
+
+
+def not_cleared_and_why(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.not_cleared_and_why(Extracts(spark, folder), as_of)
+
+
+def expired_holdings_by_name(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return corpus.expired_holdings_by_name(Extracts(spark, folder), as_of)
