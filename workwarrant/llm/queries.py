@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workwarrant.llm import byte_bpe, credentials, packing, quality, simhash, site_lines
+from workwarrant.llm import byte_bpe, credentials, fingerprints, packing, quality, simhash, site_lines
 from workwarrant.llm.common import table
 
 
@@ -47,3 +47,8 @@ def held_out() -> Column:
 def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that stand on ten sites or more."""
     return site_lines.drop_boilerplate(table(spark, folder, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    return fingerprints.edited_versions(table(spark, folder, "documents"))
