@@ -19,12 +19,11 @@ from pyspark.sql import functions as F
 
 from workwarrant.llm.common import cut
 
-#: Cells by hash function; a table has three times as many.
+#: Cells for each of three hash functions.
 SIDE = 8
-CELLS = 3 * SIDE
 ROUNDS = 6
 #: Ends of paragraphs and of sentences.
-PART_END = r"\n+|(?<=[.!?,;:])\s+"
+PART_END = r"\n+|(?<=[.!?])\s+"
 
 
 def parts(text: Column) -> Column:
@@ -32,26 +31,22 @@ def parts(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.split(text, PART_END), lambda x: x != ""), lambda x: F.xxhash64(x)))
 
 
-def _index(m: str, i: str) -> str:
-    """SQL for whether a digest hashed to ``m`` adds to cell ``i``."""
-    return f"(shiftrightunsigned({m}, cast(3 * ({i} div {SIDE}) as int)) & {SIDE - 1}) = {i} % {SIDE}"
-
-
 def fill_tables(rows: DataFrame, *key: str) -> DataFrame:
-    """Lookup tables of the digests ``h`` with their ``sign`` and hash ``m``: ``cells`` for each key."""
-    sums = []
-    for i in range(CELLS):
-        hit = F.expr(_index("m", str(i)))
-        sums += [F.sum(F.when(hit, F.col("sign"))).alias(f"n{i}"), F.bit_xor(F.when(hit, F.col("h"))).alias(f"k{i}"), F.bit_xor(F.when(hit, F.col("c"))).alias(f"c{i}")]
-    filled = rows.withColumn("c", F.xxhash64("h")).groupBy(*key).agg(*sums)
-    zero = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long")
-    return filled.select(*key, F.array(*[F.struct(zero(f"n{i}").alias("n"), zero(f"k{i}").alias("k"), zero(f"c{i}").alias("c")) for i in range(CELLS)]).alias("cells"))
+    """Lookup tables of the digests ``h`` with their ``sign`` and hash ``m``: ``cells`` for each key.
+
+    Each digest adds to one cell of each third.  Cells that come to nothing are left out.
+    """
+    places = F.array(*[F.expr(f"cast({j * SIDE} + (shiftrightunsigned(m, {3 * j}) & {SIDE - 1}) as int)") for j in range(3)])
+    spread = rows.select(*key, "h", "sign", F.xxhash64("h").alias("c"), F.explode(places).alias("i"))
+    cells = spread.groupBy(*key, "i").agg(F.sum("sign").alias("n"), F.bit_xor("h").alias("k"), F.bit_xor("c").alias("c"))
+    return cells.where("n != 0 or k != 0").groupBy(*key).agg(F.collect_list(F.struct("i", "n", "k", "c")).alias("cells"))
 
 
 def peeled(salt: int) -> Column:
     """From ``cells``: the digests ``found`` in a table, and the ``cells`` left after taking them out."""
-    pure = f"array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1 and x.c = xxhash64(x.k)), x -> named_struct('n', x.n, 'k', x.k, 'c', x.c, 'm', xxhash64(x.k, {salt}))))"
-    less = f"transform(s.cells, (x, i) -> aggregate(filter(pure, p -> {_index('p.m', 'i')}), x, (a, p) -> named_struct('n', a.n - p.n, 'k', a.k ^ p.k, 'c', a.c ^ p.c)))"
+    place = lambda j: f"cast({j * SIDE} + (shiftrightunsigned(xxhash64(x.k, {salt}), {3 * j}) & {SIDE - 1}) as int)"
+    pure = f"array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1 and x.c = xxhash64(x.k)), x -> named_struct('n', x.n, 'k', x.k, 'c', x.c, 'p', {place(0)}, 'q', {place(1)}, 'r', {place(2)})))"
+    less = "transform(s.cells, x -> aggregate(pure, x, (a, y) -> if(x.i = y.p or x.i = y.q or x.i = y.r, named_struct('i', a.i, 'n', a.n - y.n, 'k', a.k ^ y.k, 'c', a.c ^ y.c), a)))"
     more = f"named_struct('cells', {less}, 'found', concat(s.found, transform(pure, p -> p.k)))"
     step = f"element_at(transform(array({pure}), pure -> if(size(pure) = 0, s, {more})), 1)"
     return F.expr(f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', cells, 'found', cast(array() as array<bigint>)), (s, r) -> {step})")
@@ -64,7 +59,7 @@ def differences(pairs: DataFrame, *key: str, salt: int = 1) -> DataFrame:
     partitioned by part of the key.  Pairs without any difference have no row.
     """
     signed = lambda c, s: F.transform(c, lambda x: F.struct(x.alias("h"), F.lit(s).alias("sign")))
-    tables = "cast(pow(2, ceil(log2(greatest(1, (size(left) + size(right)) / 10.0)))) as bigint)"
+    tables = "cast(pow(2, ceil(log2(greatest(1, (size(left) + size(right)) / 12.0)))) as bigint)"
     rows = pairs.select(*key, F.expr(tables).alias("tables"), F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("x"))
     rows = rows.select(*key, "tables", "x.*").withColumn("m", F.xxhash64("h", F.lit(salt)))
     rows = rows.withColumn("block", F.expr("shiftrightunsigned(m, 16) & (tables - 1)"))
@@ -122,8 +117,8 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
 
 
 def fingerprint_text(cells: str) -> Column:
-    """A lookup table as text: count and xor of each cell in hexadecimal digits."""
-    return F.expr(f"array_join(transform({cells}, x -> concat(hex(x.n), ':', hex(x.k))), ',')")
+    """A lookup table as text: place, count and xor of each cell in order."""
+    return F.expr(f"array_join(transform(array_sort({cells}), x -> concat(x.i, ':', x.n, ':', hex(x.k))), ',')")
 
 
 def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -142,10 +137,10 @@ def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = rows.select("bucket", "row", F.col("parts").alias("left"), F.explode(kinds).alias("k")).select("bucket", "row", "left", "k.*")
     counts = differences(pairs, *key).groupBy("bucket", "row").agg(*[F.sum(F.when(F.col("kind") == k, F.col("differing"))).alias(f"d{k}") for k in (0, 1)])
     both = F.array(F.struct(F.lit(0).alias("kind"), F.col("parts").alias("of")), F.struct(F.lit(1).alias("kind"), F.col("edited_parts").alias("of")))
-    own = rows.select("bucket", "row", F.explode(both).alias("k")).select("bucket", "row", "k.kind", F.explode_outer("k.of").alias("h"))
-    own = own.withColumn("sign", F.when(F.col("h").isNotNull(), 1)).withColumn("m", F.xxhash64("h", F.lit(1)))
-    own = fill_tables(own.withColumn("m", F.when(F.col("h").isNotNull(), F.col("m"))), *key).select("bucket", "row", "kind", fingerprint_text("cells").alias("print"))
+    own = rows.select("bucket", "row", F.explode(both).alias("k")).select("bucket", "row", "k.kind", F.explode("k.of").alias("h"), F.lit(1).alias("sign"))
+    own = fill_tables(own.withColumn("m", F.xxhash64("h", F.lit(1))), *key).select("bucket", "row", "kind", fingerprint_text("cells").alias("print"))
     own = own.groupBy("bucket", "row").agg(*[F.max(F.when(F.col("kind") == k, F.col("print"))).alias(name) for k, name in ((0, "fingerprint"), (1, "edited_fingerprint"))])
     near = lambda right, d: likeness(F.col("parts"), F.col(right), F.coalesce(d, F.lit(0)))
-    joined = rows.join(counts, ["bucket", "row"], "left").join(own, ["bucket", "row"])
-    return joined.select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", near("edited_parts", "d0").alias("near_edited"), near("next_parts", "d1").alias("near_next"))
+    joined = rows.join(counts, ["bucket", "row"], "left").join(own, ["bucket", "row"], "left")
+    prints = [F.coalesce(c, F.lit("")).alias(c) for c in ("fingerprint", "edited_fingerprint")]
+    return joined.select("doc_id", "n_chars", "edited_sha256", *prints, near("edited_parts", "d0").alias("near_edited"), near("next_parts", "d1").alias("near_next"))
