@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workwarrant.llm import byte_bpe, credentials, fingerprints, packing, quality, simhash, site_lines
+from workwarrant.llm import byte_bpe, credentials, fingerprints, packing, passages, quality, simhash, site_lines, suffix_runs
 from workwarrant.llm.common import table
 
 
@@ -52,3 +52,15 @@ def without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     return fingerprints.edited_versions(table(spark, folder, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier one has."""
+    kept = passages.drop_repeated_passages(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the strings of 400 bytes that occur more than once."""
+    kept = suffix_runs.drop_repeated_bytes(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
