@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workwarrant.llm import byte_bpe, credentials, fingerprints, packing, passages, quality, simhash, site_lines, suffix_runs
+from workwarrant.llm import byte_bpe, credentials, fingerprints, neighbours, packing, passages, quality, simhash, site_lines, suffix_runs
 from workwarrant.llm.common import table
 
 
@@ -64,3 +64,8 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the strings of 400 bytes that occur more than once."""
     kept = suffix_runs.drop_repeated_bytes(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("id") % 50 == 0)
