@@ -14,9 +14,11 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from workwarrant.llm.common import cut
 
@@ -24,7 +26,7 @@ LINK = "a long, b long, near float"
 
 
 def nodes_of(vectors: DataFrame, id_col: str, vector_col: str, copies: int) -> tuple[DataFrame, DataFrame]:
-    """Distinct usable vectors as ``node``, ``v``; and per node its ``copies`` smallest ids as ``node``, ``id``.
+    """Distinct usable vectors as ``node``, ``v`` and ``unit`` (of length 1); and per node its ``copies`` smallest ids as ``node``, ``id``.
 
     Null, zero and non-finite vectors are left out, and so are those whose length is
     not the most common one.
@@ -33,7 +35,8 @@ def nodes_of(vectors: DataFrame, id_col: str, vector_col: str, copies: int) -> t
     rows = rows.where("forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(v, x -> x != 0)")
     common = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
     rows = rows.where(F.size("v") == (common.n if common else 0))
-    nodes = cut(rows.groupBy("v").agg(F.min("id").alias("node")).select("node", "v"))
+    unit = F.expr("transform(v, x -> cast(x / sqrt(aggregate(v, 0D, (a, y) -> a + y * y)) as float))")
+    nodes = cut(rows.groupBy("v").agg(F.min("id").alias("node")).select("node", "v", unit.alias("unit")))
     ranked = rows.withColumn("k", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("k") <= copies)
     return nodes, cut(ranked.join(nodes, "v").select("node", "id"))
 
@@ -45,9 +48,12 @@ def nearest(links: DataFrame, keep: int) -> DataFrame:
 
 
 def compare_groups(keep: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For rows (group, node, v) in order of group: the ``keep`` nearest others of each node in its group."""
+    """For rows (g, node, least, unit) in order of group ``g``: links of each node to others in its group.
 
-    def links(group: np.ndarray, node: np.ndarray, v: np.ndarray) -> pa.RecordBatch:
+    At most ``keep`` for each, and only those nearer than ``least``.
+    """
+
+    def links(group: np.ndarray, node: np.ndarray, least: np.ndarray, v: np.ndarray) -> pa.RecordBatch:
         found = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.float32)]]
         edges = np.concatenate([[0], np.flatnonzero(group[1:] != group[:-1]) + 1, [len(group)]])
         for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -57,9 +63,11 @@ def compare_groups(keep: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
             np.fill_diagonal(near, -2)
             k = min(keep, j - i - 1)
             best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-            found[0].append(np.repeat(node[i:j], k))
-            found[1].append(node[i:j][best].ravel())
-            found[2].append(np.take_along_axis(near, best, axis=1).ravel())
+            near = np.take_along_axis(near, best, axis=1)
+            better = near > least[i:j, None]
+            found[0].append(np.repeat(node[i:j], better.sum(axis=1)))
+            found[1].append(node[i:j][best][better])
+            found[2].append(near[better])
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], ["a", "b", "near"])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +75,7 @@ def compare_groups(keep: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
         for batch in batches:
             if not batch.num_rows:
                 continue
-            now = (batch["g"].to_numpy(), batch["node"].to_numpy(), np.stack(batch["v"].to_numpy(zero_copy_only=False)).astype(np.float32))
+            now = (batch["g"].to_numpy(), batch["node"].to_numpy(), batch["least"].to_numpy(), np.stack(batch["unit"].to_numpy(zero_copy_only=False)).astype(np.float32))
             rest = now if rest is None else tuple(np.concatenate(x) for x in zip(rest, now))
             inside = int(np.searchsorted(rest[0], rest[0][-1]))
             if inside:
@@ -80,37 +88,38 @@ def compare_groups(keep: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
 
 
 def _grouped(rows: DataFrame, keep: int) -> DataFrame:
-    return rows.select("g", "node", "v").repartition("g").sortWithinPartitions("g").mapInArrow(compare_groups(keep), LINK)
+    return rows.select("g", "node", "least", "unit").repartition("g").sortWithinPartitions("g").mapInArrow(compare_groups(keep), LINK)
 
 
-def build_graph(nodes: DataFrame, links: int = 20, passes: int = 2, trees: int = 4, crowd: int = 256, seed: int = 11) -> DataFrame:
-    """``a``, ``b``, ``near``: about ``links`` nearest neighbours of every node.
+def build_graph(nodes: DataFrame, links: int = 30, around: int = 40, passes: int = 2, trees: int = 8, crowd: int = 512, seed: int = 11) -> DataFrame:
+    """``a``, ``b``, ``near``: about the ``links`` nearest neighbours of every node.
 
-    ``nodes`` has ``node`` and ``v``.  Groups of the first comparison hold about ``crowd``
-    nodes; larger ones are split by a hash.  ``passes`` rounds of NN-descent follow.
+    ``nodes`` has ``node`` and ``unit``.  Groups of the first comparison hold about ``crowd``
+    nodes; larger ones are split by a hash.  ``passes`` rounds of NN-descent follow, each
+    comparing the ``around`` nearest in either direction of every node with one another.
     """
-    unit = cut(nodes.select("node", F.expr("transform(v, x -> cast(x / sqrt(aggregate(v, 0D, (a, y) -> a + y * y)) as float))").alias("v")))
+    unit = nodes.select("node", "unit")
     count, first = unit.count(), unit.first()
     if not first:
         return unit.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0.0).cast("float").alias("near"))
     planes = max(0, math.ceil(math.log2(max(1, count / crowd))))
-    normals = np.random.default_rng(seed).normal(size=(trees, planes, len(first.v))).astype(np.float32)
+    normals = np.random.default_rng(seed).normal(size=(trees, planes, len(first.unit))).astype(np.float32)
 
     @F.pandas_udf("array<long>")
     def sides(vectors):
-        import pandas as pd
-
         bits = (np.einsum("nd,tpd->ntp", np.stack(vectors), normals) > 0) @ (1 << np.arange(planes, dtype=np.int64))
         return pd.Series(list(bits.astype(np.int64)))
 
-    placed = cut(unit.select("node", F.posexplode(sides("v")).alias("tree", "side")))
+    placed = cut(unit.select("node", F.posexplode(sides("unit")).alias("tree", "side")))
     sizes = placed.groupBy("tree", "side").agg(F.ceil(F.count("*") / (2 * crowd)).alias("parts"))
     place = placed.join(sizes, ["tree", "side"]).select("node", F.xxhash64("tree", "side", F.pmod(F.xxhash64("node", "tree"), "parts")).alias("g"))
-    graph = cut(nearest(_grouped(place.join(unit, "node"), links), links))
+    graph = cut(nearest(_grouped(place.join(unit, "node").withColumn("least", F.lit(-2.0).cast("float")), links), links))
     for _ in range(passes):
         back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near")
-        around = nearest(graph.union(back), links + links // 2).select(F.col("a").alias("g"), F.col("b").alias("node"))
-        found = _grouped(around.union(unit.select("node", "node")).join(unit, "node"), links // 2)
+        members = nearest(graph.union(back), around).select(F.col("a").alias("g"), F.col("b").alias("node")).union(unit.select("node", "node"))
+        farthest = graph.groupBy(F.col("a").alias("node")).agg(F.when(F.count("*") < links, -2.0).otherwise(F.min("near")).cast("float").alias("least"))
+        known = unit.join(farthest, "node", "left").withColumn("least", F.coalesce("least", F.lit(-2.0).cast("float")))
+        found = _grouped(members.join(known, "node"), links // 2)
         graph = cut(nearest(graph.union(found), links))
     return graph
 
@@ -121,18 +130,25 @@ def cosine(a: str, b: str) -> Column:
     return F.expr(f"{dot(a, b)} / (sqrt({dot(a, a)}) * sqrt({dot(b, b)}))")
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 24, hops: int = 4) -> DataFrame:
+@F.pandas_udf(FloatType())
+def unit_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Cosine of vectors of length 1, in single precision."""
+    return pd.Series(np.einsum("nd,nd->n", np.stack(a), np.stack(b)) if len(a) else [], dtype="float32")
+
+
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 96, hops: int = 6) -> DataFrame:
     """``query``, ``node``, ``near``: the ``beam`` nearest nodes that greedy search finds.
 
-    ``queries`` has ``query``, ``start`` (a node) and ``q`` (its vector).  Each hop follows the
-    links of the nodes that are new among the best.
+    ``queries`` has ``query``, ``start`` (a node) and ``q`` (its vector of length 1).  Each hop
+    follows the links of the nodes that are new among the best.
     """
-    best = queries.select("query", F.col("start").alias("node"), F.lit(1.0).cast("double").alias("near"), F.lit(True).alias("new"))
+    best = queries.select("query", F.col("start").alias("node"), F.lit(1.0).cast("float").alias("near"), F.lit(True).alias("new"))
     top = Window.partitionBy("query").orderBy(F.desc("near"), "node")
     for _ in range(hops):
         step = best.where("new").join(graph, F.col("node") == F.col("a")).select("query", F.col("b").alias("node")).distinct()
         step = step.join(best, ["query", "node"], "left_anti")
-        scored = step.join(nodes, "node").join(queries.select("query", "q"), "query").select("query", "node", cosine("q", "v").alias("near"), F.lit(True).alias("new"))
+        scored = step.join(nodes.select("node", "unit"), "node").join(queries.select("query", "q"), "query")
+        scored = scored.select("query", "node", unit_cosine("q", "unit").alias("near"), F.lit(True).alias("new"))
         best = cut(best.withColumn("new", F.lit(False)).union(scored).withColumn("k", F.row_number().over(top)).where(F.col("k") <= beam).drop("k"))
         if best.where("new").isEmpty():
             break
@@ -142,16 +158,16 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 2
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``count`` nearest found for each query.
 
-    ``is_query`` selects queries among the rows; ``id`` names their id in it.  A query is not its own
+    ``is_query`` selects the queries; in it, ``id`` stands for the id of a row.  A query is not its own
     neighbour, but vectors equal to it are.  Ties go to the smaller id.  With fewer vectors
     than asked for, all are returned.
     """
     nodes, members = nodes_of(vectors, id_col, vector_col, count + 1)
     graph = build_graph(nodes)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(is_query)
-    queries = cut(rows.join(nodes, "v").select(F.col("id").alias("query"), F.col("node").alias("start"), F.col("v").alias("q")).dropDuplicates(["query"]))
-    found = search(queries, nodes, graph).join(nodes, "node").join(queries.select("query", "q"), "query")
-    scored = found.select("query", "node", cosine("q", "v").alias("score")).join(members, "node").where("id != query")
+    queries = cut(rows.join(nodes, "v").select(F.col("id").alias("query"), F.col("node").alias("start"), F.col("unit").alias("q"), F.col("v").alias("own")).dropDuplicates(["query"]))
+    found = search(queries, nodes, graph).join(nodes, "node").join(queries.select("query", "own"), "query")
+    scored = found.select("query", "node", cosine("own", "v").alias("score")).join(members, "node").where("id != query")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     ranked = scored.dropDuplicates(["query", "id"]).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
     return ranked.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
