@@ -15,7 +15,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,8 @@ from pyspark.sql import functions as F
 
 from workwarrant.llm.common import cut, per_row
 
+#: How byte-level vocabularies write bytes that are no visible Latin-1 characters: as those from 256 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 SPACE = re.compile(r"[ \t\n\r]+")
 PIECES = pa.schema([*((c, pa.int64()) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")), ("source", pa.string())])
 
@@ -52,7 +56,21 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
 
     def learn(self, words: list[str]) -> None:
-        """Encode words not met before."""
+        """Encode words not met before.
+
+        Case makes no difference to the ids, and a full stop or comma after letters is a token
+        of its own, so such words are put together from what is known without them.
+        """
+        bare = {w: w[:-1] if w[-1:] in (".", ",") else w for w in words}
+        bare = {w: b.lower() for w, b in bare.items() if b.isalpha() and "Σ" not in b}
+        self._encode([w for w in dict.fromkeys([".", ",", *(w for w in words if w not in bare)]) if w not in self.words])
+        split = self.tokenizer.model.tokenize
+        for word in {b for b in bare.values() if b not in self.words}:
+            letters = word if word.isascii() else normalize("NFC", word).encode().decode("latin-1").translate(BYTE_LETTERS)
+            self.words[word] = array("H", [token.id for token in split(letters)]).tobytes()
+        self.words.update((w, self.words[b] + self.words[w[-1]] if w[-1] in ".," else self.words[b]) for w, b in bare.items())
+
+    def _encode(self, words: list[str]) -> None:
         plain = [w for w in words if self.SEPARATOR not in w] if self.mark is not None else []
         for at in range(0, len(plain), 2000):
             part = plain[at : at + 2000]
