@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
@@ -89,3 +91,14 @@ def test_excluded_workers_never_assigned(spark):
         pytest.skip("no assignment at this scale")
     out = crew.crew_exclude(x, excluded=some)
     assert out.filter(F.col("performer").isin(some) | F.col("supervisor").isin(some)).count() == 0
+
+
+def test_performers_who_need_each_other_fill_one_seat(spark):
+    """Two seats, two people, each needing the other as supervisor (made up for the test)."""
+    day = dt.date(2024, 1, 8)
+    pairs = [(day, "s1", "P", True), (day, "s2", "Q", True)]
+    eligible = spark.createDataFrame(pairs, "work_date date, seat_id string, employee_id string, first_time boolean")
+    supervisors = spark.createDataFrame([(day, "s1", "Q"), (day, "s2", "P")], "work_date date, seat_id string, employee_id string")
+    pool = spark.createDataFrame([(day, "P", 0.1), (day, "Q", 0.1)], "work_date date, employee_id string, risk double")
+    plan = crew.assign(eligible, supervisors, pool).collect()
+    assert len(plan) == 1 and {plan[0].performer, plan[0].supervisor} == {"P", "Q"}

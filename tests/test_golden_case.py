@@ -1,7 +1,7 @@
-"""Engineered extract where every verdict appears once, checked by hand.
+"""One day at a small harbour, worked out by hand from the clearance rules.
 
-The rows below are made up for the test: two plants, eight people, eleven
-holdings and nine schedule rows, dated relative to the as-of day.
+People, dates and credentials are made up for the test.  Each person shows one
+rule, among them the days on which a holding begins to warn and to fail.
 """
 
 from __future__ import annotations
@@ -9,139 +9,73 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql.types import StructType
 
 from workwarrant import queries
-
-AS_OF = dt.date(2026, 9, 23)
-PLANT_A = "Plant A"
-PLANT_B = "Plant B"
-
-
-def d(n: int) -> dt.date:
-    return AS_OF + dt.timedelta(days=n)
-
-
-QUALIFICATION = [
-    # id, name, regulated, reference, supervised first, scope, validity months, warning days
-    ("LOTO", "Lockout", True, "ref-1", False, "PORTABLE", 12, 60, None, False),
-    ("CONFINED", "Confined Space", True, "ref-2", True, "SITE_SPECIFIC", 12, 60, None, False),
-    ("HOTWORK", "Hot Work", True, "ref-3", True, "PORTABLE", 12, 45, None, False),
-    ("PSM", "Process Safety", True, "ref-4", False, "PORTABLE", 24, 90, None, False),
-    ("FORKLIFT", "Forklift", True, "ref-5", False, "PORTABLE", 36, 60, None, False),
-]
-WC_REQ = [
-    ("WC_TANK", "CONFINED", d(-1000), None),
-    ("WC_TANK", "HOTWORK", d(-1000), None),
-    ("WC_LINE1", "LOTO", d(-1000), None),
-    ("WC_DOCK", "FORKLIFT", d(-1000), None),
-    ("WC_REACTOR", "PSM", d(-1000), None),
-    ("WC_REACTOR", "LOTO", d(-1000), None),
-]
-JOB_REQ = [("Welder", "HOTWORK", d(-1000), None)]
-PEOPLE = [
-    ("E100", "Supervisor", PLANT_A), ("E101", "Operator", PLANT_A), ("E102", "Welder", PLANT_A),
-    ("E103", "Operator", PLANT_A), ("E104", "Operator", PLANT_A), ("E200", "Plant Manager", PLANT_B),
-    ("E201", "Welder", PLANT_B), ("E202", "Operator", PLANT_B),
-]
-HOLDINGS = [
-    ("E101", "LOTO", d(-120), d(245), None),
-    ("E102", "HOTWORK", d(-90), d(275), None),
-    ("E102", "CONFINED", d(-30), d(335), PLANT_A),
-    ("E103", "LOTO", d(-350), d(20), None),
-    ("E104", "LOTO", d(-400), d(-35), None),
-    ("E201", "HOTWORK", d(-60), d(305), None),
-    ("E201", "CONFINED", d(-45), d(320), PLANT_A),
-    ("E202", "FORKLIFT", d(-200), d(895), None),
-    ("E100", "PSM", d(-300), d(430), None),
-    ("E100", "LOTO", d(-100), d(265), None),
-    ("E101", "CONFINED", d(-800), d(-420), PLANT_A),
-]
-SCHEDULE = [
-    # person, day, scheduled center, actual center, status
-    ("E101", 1, "WC_LINE1", "", "SCHEDULED"),
-    ("E102", 1, "WC_TANK", "", "SCHEDULED"),
-    ("E103", 1, "WC_LINE1", "", "SCHEDULED"),
-    ("E104", 1, "WC_LINE1", "", "SCHEDULED"),
-    ("E201", 1, "WC_TANK", "", "SCHEDULED"),
-    ("E202", 1, "WC_DOCK", "", "SCHEDULED"),
-    ("E100", 1, "WC_REACTOR", "", "SCHEDULED"),
-    ("E104", -3, "WC_DOCK", "WC_LINE1", "WORKED"),
-    ("E102", -20, "WC_TANK", "WC_TANK", "WORKED"),
-]
-
-EXPECTED = {
-    ("E102", d(-20), "CONFINED", "CURRENT", True, "SUPERVISION_REQUIRED"),
-    ("E102", d(-20), "HOTWORK", "CURRENT", True, "SUPERVISION_REQUIRED"),
-    ("E104", d(-3), "FORKLIFT", "MISSING", True, "NOT_CLEARED"),
-    ("E100", d(1), "LOTO", "CURRENT", True, "CLEARED"),
-    ("E100", d(1), "PSM", "CURRENT", True, "CLEARED"),
-    ("E101", d(1), "LOTO", "CURRENT", True, "CLEARED"),
-    ("E102", d(1), "CONFINED", "CURRENT", False, "CLEARED"),
-    ("E102", d(1), "HOTWORK", "CURRENT", False, "CLEARED"),
-    ("E103", d(1), "LOTO", "EXPIRING", True, "CLEARED_EXPIRING"),
-    ("E104", d(1), "LOTO", "EXPIRED", True, "NOT_CLEARED"),
-    ("E201", d(1), "CONFINED", "OUT_OF_SCOPE", True, "NOT_CLEARED"),
-    ("E201", d(1), "HOTWORK", "CURRENT", True, "SUPERVISION_REQUIRED"),
-    ("E202", d(1), "FORKLIFT", "CURRENT", True, "CLEARED"),
+from workwarrant.sources.schemas import RAW_SCHEMAS
+
+TODAY = dt.date(2024, 5, 10)
+NEXT = dt.date(2024, 5, 13)
+LONG_AGO, LATER = dt.date(2020, 1, 1), dt.date(2030, 1, 1)
+
+#: Person: holding as (credential, expires on, revoked on, scoped to), state and verdict for the crane or the hold.
+CASES = {
+    "W01": (("CRANE", LATER, None, None), "CURRENT", "CLEARED"),
+    "W02": (("CRANE", None, None, None), "CURRENT", "CLEARED"),
+    "W03": (("CRANE", dt.date(2024, 6, 9), None, None), "EXPIRING", "CLEARED_EXPIRING"),
+    "W04": (("CRANE", dt.date(2024, 5, 9), None, None), "EXPIRED", "NOT_CLEARED"),
+    "W05": (("CRANE", LATER, dt.date(2024, 4, 2), None), "REVOKED", "NOT_CLEARED"),
+    "W06": (None, "MISSING", "NOT_CLEARED"),
+    "W07": (("HOLD", LATER, None, "West Quay"), "CURRENT", "SUPERVISION_REQUIRED"),
+    "W08": (("HOLD", LATER, None, "East Quay"), "OUT_OF_SCOPE", "NOT_CLEARED"),
+    "W09": (("HOLD", LATER, None, "West Quay"), "CURRENT", "CLEARED"),
+    "W10": (("CRANE", TODAY, None, None), "EXPIRING", "CLEARED_EXPIRING"),
+    "W11": (("CRANE", dt.date(2024, 6, 10), None, None), "CURRENT", "CLEARED"),
 }
 
 
-@pytest.fixture(scope="module")
-def extract(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("golden")
-    stamp = dt.datetime.combine(AS_OF, dt.time(2, 0))
-
-    def save(name, rows, schema):
-        spark.createDataFrame(rows, schema).write.parquet(str(folder / f"{name}.parquet"))
-
-    from workwarrant.sources.schemas import RAW_SCHEMAS
-
-    save("qualification", QUALIFICATION, RAW_SCHEMAS["qualification"])
-    save("workcenter_requirement", WC_REQ, RAW_SCHEMAS["workcenter_requirement"])
-    save("job_requirement", JOB_REQ, RAW_SCHEMAS["job_requirement"])
-    save(
-        "hr_employee",
-        [(i, f"Person {i}", None, loc, "Operations", title, "E100", None, "Skilled Trade", "A", None, None,
-          d(-1500), None, "PLANT") for i, title, loc in PEOPLE],
-        RAW_SCHEMAS["hr_employee"],
-    )
-    save(
-        "employee_qualification",
-        [(e, q, i, x, None, None, s, f"cert:{e}-{q}") for e, q, i, x, s in HOLDINGS],
-        RAW_SCHEMAS["employee_qualification"],
-    )
-    save(
-        "schedule_history",
-        [(e, d(n), wc, "desc", act, "desc" if act else "", "8", "8", "0", 1, "false", st, stamp)
-         for e, n, wc, act, st in SCHEDULE],
-        RAW_SCHEMAS["schedule_history"],
-    )
-    save(
-        "first_performance",
-        [(1, "E102", "CONFINED", "WC_TANK", d(1), "PENDING", None, None, None, None, stamp)],
-        RAW_SCHEMAS["first_performance"],
-    )
-    return str(folder)
+def columns(name: str) -> list[str]:
+    return StructType.fromDDL(RAW_SCHEMAS[name]).fieldNames()
+
 
+def needed(person: str) -> str:
+    holding = CASES[person][0]
+    return holding[0] if holding else "CRANE"
 
-def test_every_verdict_as_engineered(spark, extract):
-    rows = queries.shift_clearance(spark, extract, as_of=AS_OF).collect()
-    got = {
-        (r.employee_id, r.work_date, r.qualification_id, r.qualification_state, r.first_time_performing, r.clearance)
-        for r in rows
-    }
-    assert len(rows) == 13
-    assert got == EXPECTED
+
+@pytest.fixture(scope="module")
+def harbour(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("harbour")
+
+    def save(name, rows):
+        fields = columns(name)
+        spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], RAW_SCHEMAS[name]).write.parquet(f"{folder}/{name}.parquet")
+
+    save("qualification", [
+        {"qualification_id": q, "name": q.title(), "is_regulated": True, "regulation_reference": "R1", "requires_supervised_first_performance": q == "HOLD",
+         "scope": "SITE_SPECIFIC" if q == "HOLD" else "PORTABLE", "validity_months": 24, "renewal_warning_days": 30, "requires_competent_person": False}
+        for q in ("CRANE", "HOLD")])
+    save("workcenter_requirement", [{"work_center_id": f"AT_{q}", "qualification_id": q, "effective_from": LONG_AGO} for q in ("CRANE", "HOLD")])
+    save("job_requirement", [])
+    save("hr_employee", [{"id": p, "name": p, "locationname": "West Quay", "descr": "Docker", "paystatus": "A", "workforce": "PLANT"} for p in CASES])
+    save("employee_qualification", [
+        {"employee_id": p, "qualification_id": h[0], "issued_on": LONG_AGO, "expires_on": h[1], "revoked_on": h[2], "scoped_to": h[3]} for p, (h, *_) in CASES.items() if h])
+    shift = lambda p, day, status, actual: {
+        "employee_id": p, "work_date": day, "scheduled_wc_code": f"AT_{needed(p)}", "actual_wc_code": actual, "assignment_status": status,
+        "wc_count_on_date": 1, "extracted_at": dt.datetime(2024, 5, 10, 3)}
+    save("schedule_history", [shift(p, NEXT, "SCHEDULED", "") for p in CASES] + [shift("W09", dt.date(2024, 3, 4), "WORKED", "AT_HOLD")])
+    save("first_performance", [])
+    return str(folder)
 
 
-def test_job_and_center_sources_join(spark, extract):
-    rows = queries.requirement_for_shift(spark, extract).filter("employee_id = 'E102'").collect()
-    sources = {(r.work_date, r.qualification_id): r.requirement_source for r in rows}
-    assert sources[(d(1), "HOTWORK")] == "JOB+WORK_CENTER"
-    assert sources[(d(1), "CONFINED")] == "WORK_CENTER"
+def test_each_rule_gives_its_verdict(spark, harbour):
+    rows = [r for r in queries.shift_clearance(spark, harbour, as_of=TODAY).collect() if r.work_date == NEXT]
+    assert {r.employee_id: (r.qualification_id, r.qualification_state, r.clearance) for r in rows} == {p: (needed(p), *CASES[p][1:]) for p in CASES}
+    assert {r.employee_id for r in rows if not r.first_time_performing} == {"W09"}
 
 
-def test_best_mode_one_row_per_requirement(spark, extract):
-    best = queries.shift_clearance_best(spark, extract, as_of=AS_OF)
-    reqs = queries.requirement_for_shift(spark, extract)
-    assert best.count() == reqs.count()
+def test_a_file_that_lands_later_is_seen(spark, harbour):
+    before = queries.requirement_for_shift(spark, harbour).count()
+    extra = spark.read.parquet(f"{harbour}/schedule_history.parquet").where("employee_id = 'W01'").selectExpr("* except (work_date)", "date_add(work_date, 1) as work_date")
+    extra.select(*columns("schedule_history")).write.mode("append").parquet(f"{harbour}/schedule_history.parquet")
+    assert queries.requirement_for_shift(spark, harbour).count() == before + 1

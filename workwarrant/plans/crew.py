@@ -18,6 +18,7 @@ window over one seat or one worker.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -165,7 +166,6 @@ def assign(
     eligible: DataFrame,
     supervisors: DataFrame,
     pool: DataFrame,
-    max_rounds: int = 60,
 ) -> DataFrame:
     """Propose/accept rounds until no open seat has a feasible candidate.
 
@@ -175,7 +175,9 @@ def assign(
     scheduled person, then a per-round hash that spreads seats with identical
     candidate lists over different workers; every worker accepts the scarcest
     seat proposing to it; accepted first-time pairs claim a free supervisor
-    the same way.  Choices are grouped ``min(struct)`` aggregates per seat or
+    the same way.  When a round fills no seat, because performers wait for each
+    other as supervisors, the next admits one seat a day, which can always be
+    filled.  Choices are grouped ``min(struct)`` aggregates per seat or
     per worker, never a window over a plant.
     """
     spark = eligible.sparkSession
@@ -194,7 +196,8 @@ def assign(
         [], "work_date date, seat_id string, performer string, supervisor string, performer_risk double"
     )
     new = plan
-    for round_no in range(max_rounds):
+    barren = False
+    for round_no in count():
         # seats only get taken and workers only get busy, so pairs dropped here
         # never return: each round works on the shrinking remainder
         busy = new.select("work_date", F.col("performer").alias("employee_id")).unionByName(
@@ -247,6 +250,9 @@ def assign(
             )
             .checkpoint()
         )
+        if barren:
+            alone = accepted.groupBy("work_date").agg(F.min("seat_id").alias("seat_id"))
+            accepted = accepted.join(alone, ["work_date", "seat_id"], "left_semi").checkpoint()
         needing = accepted.filter("first_time").select("work_date", "seat_id", F.col("employee_id").alias("_perf"))
         sup_cand = (
             sups.join(needing, ["work_date", "seat_id"])
@@ -272,6 +278,7 @@ def assign(
             )
             .checkpoint()
         )
+        barren = new.isEmpty()
         plan = plan.unionByName(new).checkpoint()
     return plan
 

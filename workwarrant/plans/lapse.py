@@ -508,11 +508,14 @@ def metrics_of(scored: DataFrame, label: str = LABEL, p: str = "p", partitions:
         F.count_if(~y & ~pos_pred).alias("tn"),
         F.count_if(y & ~pos_pred).alias("fn"),
     )
+    # written once, so that both uses below see the same ranges
+    work_dir(scored.sparkSession, "checkpoints")
     per_score = (
         scored.groupBy(p)
         .agg(F.count_if(y).alias("npos"), F.count_if(~y).alias("nneg"))
         .repartitionByRange(partitions, p)
         .withColumn("_part", F.spark_partition_id())
+        .checkpoint()
     )
     totals = per_score.groupBy("_part").agg(F.sum("nneg").alias("_part_neg"), F.min(p).alias("_first"))
     offsets = totals.withColumn(

@@ -143,7 +143,7 @@ def factor_attribution(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seed: int =
     scored = lapse.score(model, long)
     own = F.col("swapped") == ""
     wide = scored.groupBy("employee_id", "qualification_id").agg(
-        F.round(F.max(F.when(own, F.col("p"))), 4).alias("s"),
+        F.max(F.when(own, F.col("p"))).alias("s"),
         *[F.max(F.when(own, F.col(f))).alias(f) for f in lapse.FEATURES],
         *[F.max(F.when(F.col("swapped") == f, F.col("p"))).alias(f"_alt_{f}") for f in lapse.FEATURES],
     )
@@ -159,7 +159,7 @@ def factor_attribution(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seed: int =
             for i, f in enumerate(lapse.FEATURES)
         ]
     )
-    positive = F.col("s") >= lapse.RISK_FLOOR
+    positive = F.round("s", 4) >= lapse.RISK_FLOOR
     agreeing = F.filter(
         items,
         lambda it: F.when(positive, it["contribution"] > 0).otherwise(it["contribution"] < 0),

@@ -148,7 +148,7 @@ def clearance_daily_run(spark: SparkSession, folder: str, as_of: dt.date = DEFAU
     Returns the audit record of ``as_of``; a rerun replaces that date's
     partition instead of adding to it.
     """
-    root = (root or work_dir(spark, "clearance")).rstrip("/")
+    root = (root or work_dir(spark, f"clearance-{tag(folder)}")).rstrip("/")
     bronze = f"{root}/bronze"
     for entity in RAW_SCHEMAS:
         ingest_raw(spark, f"{folder.rstrip('/')}/{entity}.parquet", f"{bronze}/{entity}.parquet",

@@ -23,7 +23,7 @@ from workwarrant.sources.schemas import RAW_SCHEMAS
 class Extracts:
     """Raw and silver tables of one extract folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", persist: bool = True):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", persist: bool = False):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.fmt = fmt
@@ -31,10 +31,11 @@ class Extracts:
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a silver fact that several rules of one query read.
+        """Persist a silver fact if this was asked for.
 
-        Blocks spill to disk under memory pressure and are recomputed from the
-        raw files if an executor is lost.
+        By default nothing is kept, so files that land later are seen, and filters and
+        column choices reach the scan.  A run that reads a fact many times may ask for it,
+        and must call ``release`` at its end.
         """
         if not self.persist:
             return df
