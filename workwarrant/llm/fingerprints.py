@@ -60,18 +60,25 @@ def differences(pairs: DataFrame, *key: str, salt: int = 1) -> DataFrame:
     """
     signed = lambda c, s: F.transform(c, lambda x: F.struct(x.alias("h"), F.lit(s).alias("sign")))
     tables = "cast(pow(2, ceil(log2(greatest(1, (size(left) + size(right)) / 12.0)))) as bigint)"
-    rows = pairs.select(*key, F.expr(tables).alias("tables"), F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("x"))
-    rows = rows.select(*key, "tables", "x.*").withColumn("m", F.xxhash64("h", F.lit(salt)))
-    rows = rows.withColumn("block", F.expr("shiftrightunsigned(m, 16) & (tables - 1)"))
-    total = None
+
+    def hashed(of: DataFrame) -> DataFrame:
+        found = of.select(*key, F.expr(tables).alias("tables"), F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("x"))
+        found = found.select(*key, "tables", "x.*").withColumn("m", F.xxhash64("h", F.lit(salt)))
+        return found.withColumn("block", F.expr("shiftrightunsigned(m, 16) & (tables - 1)"))
+
+    rows, total = hashed(pairs), None
     while True:
         done = fill_tables(rows, *key, "block").withColumn("s", peeled(salt))
         done = cut(done.select(*key, "block", F.size("s.found").alias("found"), F.expr("exists(s.cells, x -> x.n != 0 or x.k != 0)").alias("stuck")).where("stuck or found > 0"))
         found = done.where("not stuck").groupBy(*key).agg(F.sum("found").alias("differing"))
-        total = found if total is None else total.union(found)
         stuck = done.where("stuck").select(*key, "block")
         if stuck.isEmpty():
+            total = found if total is None else total.union(found)
             return total.groupBy(*key).agg(F.sum("differing").alias("differing"))
+        if total is None:  # only the pairs concerned are cut into digests again
+            total, rows = found, hashed(pairs.join(stuck.select(*key).distinct(), list(key), "left_semi"))
+        else:
+            total = total.union(found)
         salt += 1
         rows = rows.join(stuck, [*key, "block"], "left_semi").withColumn("m", F.xxhash64("h", F.lit(salt)))
         rows = cut(rows.withColumn("block", F.expr("block * 16 + (shiftrightunsigned(m, 40) & 15)")))
@@ -131,16 +138,17 @@ def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = with_next(docs, id_col, text_col)
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 4) as int))"), F.expr("left(next_text, cast(floor(length(text) / 4) as int))"))
     rows = rows.withColumn("edited", edited)
-    rows = cut(rows.select("bucket", F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "parts", parts(F.col("edited")).alias("edited_parts"), "next_parts"))
-    key = ("bucket", "row", "kind")
+    rows = cut(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "parts", parts(F.col("edited")).alias("edited_parts"), "next_parts"))
+    # The short arrays move here, so that the many cells made of them need not.
+    rows = rows.repartition("row")
     kinds = F.array(F.struct(F.lit(0).alias("kind"), F.col("edited_parts").alias("right")), F.struct(F.lit(1).alias("kind"), F.col("next_parts").alias("right")))
-    pairs = rows.select("bucket", "row", F.col("parts").alias("left"), F.explode(kinds).alias("k")).select("bucket", "row", "left", "k.*")
-    counts = differences(pairs, *key).groupBy("bucket", "row").agg(*[F.sum(F.when(F.col("kind") == k, F.col("differing"))).alias(f"d{k}") for k in (0, 1)])
+    pairs = rows.select("row", F.col("parts").alias("left"), F.explode(kinds).alias("k")).select("row", "left", "k.*")
+    counts = differences(pairs, "row", "kind").groupBy("row").agg(*[F.sum(F.when(F.col("kind") == k, F.col("differing"))).alias(f"d{k}") for k in (0, 1)])
     both = F.array(F.struct(F.lit(0).alias("kind"), F.col("parts").alias("of")), F.struct(F.lit(1).alias("kind"), F.col("edited_parts").alias("of")))
-    own = rows.select("bucket", "row", F.explode(both).alias("k")).select("bucket", "row", "k.kind", F.explode("k.of").alias("h"), F.lit(1).alias("sign"))
-    own = fill_tables(own.withColumn("m", F.xxhash64("h", F.lit(1))), *key).select("bucket", "row", "kind", fingerprint_text("cells").alias("print"))
-    own = own.groupBy("bucket", "row").agg(*[F.max(F.when(F.col("kind") == k, F.col("print"))).alias(name) for k, name in ((0, "fingerprint"), (1, "edited_fingerprint"))])
+    own = rows.select("row", F.explode(both).alias("k")).select("row", "k.kind", F.explode("k.of").alias("h"), F.lit(1).alias("sign"))
+    own = fill_tables(own.withColumn("m", F.xxhash64("h", F.lit(1))), "row", "kind").select("row", "kind", fingerprint_text("cells").alias("print"))
+    own = own.groupBy("row").agg(*[F.max(F.when(F.col("kind") == k, F.col("print"))).alias(name) for k, name in ((0, "fingerprint"), (1, "edited_fingerprint"))])
     near = lambda right, d: likeness(F.col("parts"), F.col(right), F.coalesce(d, F.lit(0)))
-    joined = rows.join(counts, ["bucket", "row"], "left").join(own, ["bucket", "row"], "left")
+    joined = rows.join(counts, "row", "left").join(own, "row", "left")
     prints = [F.coalesce(c, F.lit("")).alias(c) for c in ("fingerprint", "edited_fingerprint")]
     return joined.select("doc_id", "n_chars", "edited_sha256", *prints, near("edited_parts", "d0").alias("near_edited"), near("next_parts", "d1").alias("near_next"))
