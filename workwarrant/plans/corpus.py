@@ -1,183 +1,136 @@
-"""The published question corpus as SQL over the gold marts.
-
-Each question is plain Spark SQL over DataFrames passed in as named relations
-(``spark.sql(text, shift_clearance=df, ...)``), so the corpus reads like the
-questions people ask while Catalyst still plans it with the marts' own
-filters, joins and pruning.  Plant hints are resolved from the site table
-(a ``site_id``; by default the site with the most people) instead of a fixed
-city name.
+"""Ready answers to the questions that supervisors and auditors ask most.
+
+Each answer is a selection from one of two results: the verdict of every shift
+row with its reason, or the state of every holding with its renewal date.  The
+filters stand in front of the look-up of people's names, so only rows that are
+shown are joined to the roster.  A plant is given by its ``site_id``; without
+one, the site with most people on the roster is taken.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workwarrant.functions.columns import DEFAULT_AS_OF
+from workwarrant.functions.columns import DEFAULT_AS_OF, as_date
 from workwarrant.plans.clearance import clearance_wide, reason_column, states_wide
-from workwarrant.plans.marts import gold_first_time_hazardous, gold_site_coverage
+from workwarrant.plans.marts import gold_site_coverage
 from workwarrant.plans.roster import renewal_wide
 from workwarrant.sources.extracts import Extracts
 
 
-def _people(x: Extracts) -> DataFrame:
-    return x.people.select(F.col("id").alias("employee_id"), F.col("name").alias("employee_name"))
+def named(x: Extracts, rows: DataFrame) -> DataFrame:
+    """``rows`` with the name of each employee, NULL for those not on the roster."""
+    roster = x.people.select(F.col("id").alias("employee_id"), F.col("name").alias("employee_name"))
+    return rows.join(roster, "employee_id", "left")
 
 
-def gold_shift_clearance(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    wide = clearance_wide(x, as_of)
-    return wide.join(_people(x), "employee_id", "left").select(
-        "employee_id", "employee_name", "location", "work_date", "work_center_id", "work_center_desc",
-        "qualification_id", "qualification_name", "issued_on", "qualification_state", "expires_on",
-        "days_until_expiry", "first_time_performing", "clearance", reason_column(as_of).alias("reason"),
-    )
+def verdicts(x: Extracts, as_of: dt.date, wanted: Column) -> DataFrame:
+    """Shift verdicts that meet ``wanted``, with the employee's name and the reason."""
+    return named(x, clearance_wide(x, as_of).filter(wanted).withColumn("reason", reason_column(as_of)))
 
 
-def gold_renewal_pipeline(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return renewal_wide(x, as_of).join(_people(x), "employee_id", "left")
+def at_plant(x: Extracts, rows: DataFrame, site_id: str | None) -> DataFrame:
+    """Those of ``rows`` whose location is the given site, or else the largest one."""
+    if site_id is None:
+        staffed = x.site.join(x.people.groupBy("locationname").count(), "locationname")
+        chosen = staffed.orderBy(F.desc("count"), "site_id").limit(1)
+    else:
+        chosen = x.site.filter(F.col("site_id") == site_id)
+    return rows.join(chosen.select(F.col("locationname").alias("location")).distinct(), "location", "left_semi")
 
 
-def gold_qualification_state(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return states_wide(x, as_of)
+def mentions(hint: str) -> Column:
+    """Whether the credential's name contains ``hint``, in any case."""
+    return F.lower("qualification_name").contains(hint.lower())
 
 
-def _plant(x: Extracts, site_id: str | None) -> DataFrame:
-    """The named site, or the site with the most people on the roster."""
-    if site_id is not None:
-        return x.site.filter(F.col("site_id") == site_id).select("locationname", "city")
-    headcount = x.people.groupBy(F.col("locationname")).agg(F.count("*").alias("_n"))
-    return (
-        x.site.join(headcount, "locationname")
-        .orderBy(F.col("_n").desc(), "site_id")
-        .limit(1)
-        .select("locationname", "city")
-    )
+def blocked() -> Column:
+    return F.col("clearance") == "NOT_CLEARED"
 
 
 def regulated_expiring_soonest(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return x.spark.sql(
-        """SELECT employee_id, employee_name, location, qualification_id, expires_on, days_until_expiry
-           FROM {r} WHERE is_regulated = true ORDER BY days_until_expiry, employee_id, qualification_id""",
-        r=gold_renewal_pipeline(x, as_of),
-    )
+    """Regulated holdings that are up for renewal, the most urgent first."""
+    due = named(x, renewal_wide(x, as_of).filter("is_regulated"))
+    shown = due.select("employee_id", "employee_name", "location", "qualification_id", "expires_on", "days_until_expiry")
+    return shown.orderBy("days_until_expiry", "employee_id", "qualification_id")
 
 
 def not_cleared_at_plant(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, site_id: str | None = None) -> DataFrame:
-    return x.spark.sql(
-        """SELECT c.employee_id, c.employee_name, c.qualification_name, c.reason
-           FROM {c} c JOIN {p} p ON c.location = p.locationname
-           WHERE c.clearance = 'NOT_CLEARED'""",
-        c=gold_shift_clearance(x, as_of),
-        p=_plant(x, site_id),
-    )
+    """Who may not do their scheduled work at one plant, and why."""
+    rows = at_plant(x, verdicts(x, as_of, blocked()), site_id)
+    return rows.select("employee_id", "employee_name", "qualification_name", "reason")
 
 
 def out_of_scope_holdings(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return x.spark.sql(
-        """SELECT employee_id, qualification_name, state, scoped_to, employee_location
-           FROM {s} WHERE state = 'OUT_OF_SCOPE'""",
-        s=gold_qualification_state(x, as_of),
-    )
+    """Holdings that do not count where their holder works."""
+    rows = states_wide(x, as_of).filter(F.col("state") == "OUT_OF_SCOPE")
+    return rows.select("employee_id", "qualification_name", "state", "scoped_to", "employee_location")
 
 
 def supervision_required_list(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return x.spark.sql(
-        """SELECT employee_id, employee_name, location, work_center_desc, qualification_name, reason
-           FROM {c} WHERE clearance = 'SUPERVISION_REQUIRED'""",
-        c=gold_shift_clearance(x, as_of),
+    """Shift rows that need a supervisor beside the worker."""
+    rows = verdicts(x, as_of, F.col("clearance") == "SUPERVISION_REQUIRED")
+    return rows.select("employee_id", "employee_name", "location", "work_center_desc", "qualification_name", "reason")
+
+
+def audit_trail_not_cleared_at_plant(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, site_id: str | None = None) -> DataFrame:
+    """The dated record of one plant's blocked work, with the evidence of the holding in question."""
+    rows = at_plant(x, verdicts(x, as_of, blocked()), site_id)
+    evidence = x.holdings.select("employee_id", "qualification_id", "issued_on", "evidence_reference")
+    return rows.join(evidence, ["employee_id", "qualification_id", "issued_on"], "left").select(
+        as_date(as_of).alias("as_of_date"), "employee_id", "employee_name", "work_center_desc",
+        "qualification_name", "clearance", "reason", "evidence_reference",
     )
 
 
-def audit_trail_not_cleared_at_plant(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, site_id: str | None = None
-                                     ) -> DataFrame:
-    holdings = x.holdings.select("employee_id", "qualification_id", "issued_on", "evidence_reference")
-    return x.spark.sql(
-        """SELECT CAST(:as_of AS DATE) AS as_of_date, c.employee_id, c.employee_name, c.work_center_desc,
-                  c.qualification_name, c.clearance, c.reason, h.evidence_reference
-           FROM {c} c
-           JOIN {p} p ON c.location = p.locationname
-           LEFT JOIN {h} h ON h.employee_id = c.employee_id AND h.qualification_id = c.qualification_id
-                          AND h.issued_on = c.issued_on
-           WHERE c.clearance = 'NOT_CLEARED'""",
-        args={"as_of": as_of.isoformat()},
-        c=gold_shift_clearance(x, as_of),
-        p=_plant(x, site_id),
-        h=holdings,
+def renewals_in(x: Extracts, as_of: dt.date, bucket: str) -> DataFrame:
+    """One bucket of the renewal worklist with names instead of codes."""
+    titles = x.qualification.select("qualification_id", F.col("name").alias("qualification_name"))
+    rows = named(x, renewal_wide(x, as_of).filter(F.col("bucket") == bucket).select("employee_id", "location", "qualification_id", "expires_on", "days_until_expiry"))
+    shown = rows.join(titles, "qualification_id", "left").select(
+        "employee_id", "employee_name", "location", "qualification_name", "expires_on", "days_until_expiry"
     )
+    return shown.orderBy("days_until_expiry", "employee_id", "qualification_name")
 
 
 def lapsed_certifications(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return _renewals_in(x, as_of, "LAPSED")
+    return renewals_in(x, as_of, "LAPSED")
 
 
 def due_within_30_days(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return _renewals_in(x, as_of, "DUE_30")
-
-
-def _renewals_in(x: Extracts, as_of: dt.date, bucket: str) -> DataFrame:
-    q = x.qualification.select("qualification_id", F.col("name").alias("qualification_name"))
-    return x.spark.sql(
-        """SELECT r.employee_id, r.employee_name, r.location, q.qualification_name, r.expires_on, r.days_until_expiry
-           FROM {r} r LEFT JOIN {q} q ON q.qualification_id = r.qualification_id
-           WHERE r.bucket = :bucket ORDER BY r.days_until_expiry, r.employee_id, q.qualification_name""",
-        args={"bucket": bucket},
-        r=gold_renewal_pipeline(x, as_of),
-        q=q,
-    )
+    return renewals_in(x, as_of, "DUE_30")
 
 
 def first_time_hazardous_list(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    c = gold_shift_clearance(x, as_of).select(
-        "employee_id", "work_date", "work_center_id", "qualification_id", "issued_on", "employee_name",
-        "work_center_desc", "qualification_name", "reason",
-    )
-    return x.spark.sql(
-        """SELECT c.employee_name, f.location, c.work_center_desc, c.qualification_name, f.regulation_reference,
-                  f.first_performance_status, f.clearance, c.reason
-           FROM {f} f JOIN {c} c
-             ON c.employee_id = f.employee_id AND c.work_date = f.work_date
-            AND c.work_center_id = f.work_center_id AND c.qualification_id = f.qualification_id
-            AND c.issued_on <=> f.issued_on""",
-        f=gold_first_time_hazardous(x, as_of),
-        c=c,
+    """Regulated work that its worker has never done before."""
+    return verdicts(x, as_of, F.col("first_time_performing") & F.col("is_regulated")).select(
+        "employee_name", "location", "work_center_desc", "qualification_name", "regulation_reference",
+        "first_performance_status", "clearance", "reason",
     )
 
 
-def credential_clearance_across_plants(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, name_hint: str = "confined"
-                                       ) -> DataFrame:
-    return x.spark.sql(
-        """SELECT employee_id, employee_name, location, clearance, reason FROM {c}
-           WHERE qualification_name ILIKE concat('%', :hint, '%') ORDER BY location, employee_id""",
-        args={"hint": name_hint},
-        c=gold_shift_clearance(x, as_of),
-    )
+def credential_clearance_across_plants(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, name_hint: str = "confined") -> DataFrame:
+    """Verdicts on one kind of credential, plant by plant."""
+    rows = verdicts(x, as_of, mentions(name_hint))
+    return rows.select("employee_id", "employee_name", "location", "clearance", "reason").orderBy("location", "employee_id")
 
 
 def coverage_by_plant(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return x.spark.sql(
-        """SELECT location, coverage_pct FROM {g}
-           WHERE location IS NOT NULL AND coverage_pct IS NOT NULL ORDER BY location""",
-        g=gold_site_coverage(x, as_of),
-    )
+    """Share of each plant's scheduled people who are cleared."""
+    return gold_site_coverage(x, as_of).select("location", "coverage_pct").dropna().orderBy("location")
 
 
 def not_cleared_and_why(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return x.spark.sql(
-        """SELECT employee_id, employee_name, location, work_center_desc, qualification_name, reason
-           FROM {c} WHERE clearance = 'NOT_CLEARED'""",
-        c=gold_shift_clearance(x, as_of),
-    )
+    """Every blocked shift row with its reason."""
+    rows = verdicts(x, as_of, blocked())
+    return rows.select("employee_id", "employee_name", "location", "work_center_desc", "qualification_name", "reason")
 
 
-def expired_holdings_by_name(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, name_hint: str = "confined"
-                             ) -> DataFrame:
-    return x.spark.sql(
-        """SELECT employee_id, qualification_name, employee_location AS location, expires_on, state,
-                  evidence_reference
-           FROM {s} WHERE qualification_name ILIKE concat('%', :hint, '%') AND state = 'EXPIRED'
-           ORDER BY employee_location, employee_id, qualification_name""",
-        args={"hint": name_hint},
-        s=gold_qualification_state(x, as_of),
-    )
+def expired_holdings_by_name(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, name_hint: str = "confined") -> DataFrame:
+    """Expired holdings of one kind of credential, with their evidence."""
+    rows = states_wide(x, as_of).filter(mentions(name_hint) & (F.col("state") == "EXPIRED"))
+    shown = rows.select("employee_id", "qualification_name", F.col("employee_location").alias("location"), "expires_on", "state", "evidence_reference")
+    return shown.orderBy("location", "employee_id", "qualification_name")

@@ -456,7 +456,7 @@ def terminology_list(spark: SparkSession, folder: str) -> DataFrame:
     return compliance.terminology_list(Extracts(spark, folder))
 
 
-# ------------------------------------------------------------------ published question corpus
+# ------------------------------------------------------------------ frequent questions
 def regulated_expiring_soonest(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return corpus.regulated_expiring_soonest(Extracts(spark, folder), as_of)
 
