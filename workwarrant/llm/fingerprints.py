@@ -43,11 +43,14 @@ def fill_tables(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def peeled(salt: int) -> Column:
-    """From ``cells``: the digests ``found`` in a table, and the ``cells`` left after taking them out."""
-    place = lambda j: f"cast({j * SIDE} + (shiftrightunsigned(xxhash64(x.k, {salt}), {3 * j}) & {SIDE - 1}) as int)"
-    pure = f"array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1 and x.c = xxhash64(x.k)), x -> named_struct('n', x.n, 'k', x.k, 'c', x.c, 'p', {place(0)}, 'q', {place(1)}, 'r', {place(2)})))"
-    less = "transform(s.cells, x -> aggregate(pure, x, (a, y) -> if(x.i = y.p or x.i = y.q or x.i = y.r, named_struct('i', a.i, 'n', a.n - y.n, 'k', a.k ^ y.k, 'c', a.c ^ y.c), a)))"
-    more = f"named_struct('cells', {less}, 'found', concat(s.found, transform(pure, p -> p.k)))"
+    """From ``cells``: the digests ``found`` in a table, and the ``cells`` left after taking them out.
+
+    Cells that come to nothing are dropped on the way.
+    """
+    bits = " | ".join(f"shiftleft(1, {j * SIDE} + cast(shiftrightunsigned(xxhash64(x.k, {salt}), {3 * j}) & {SIDE - 1} as int))" for j in range(3))
+    pure = f"array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1 and x.c = xxhash64(x.k)), x -> named_struct('n', x.n, 'k', x.k, 'c', x.c, 'bits', {bits})))"
+    less = "transform(s.cells, x -> aggregate(pure, x, (a, y) -> if(getbit(y.bits, x.i) = 1, named_struct('i', a.i, 'n', a.n - y.n, 'k', a.k ^ y.k, 'c', a.c ^ y.c), a)))"
+    more = f"named_struct('cells', filter({less}, x -> x.n != 0 or x.k != 0), 'found', concat(s.found, transform(pure, p -> p.k)))"
     step = f"element_at(transform(array({pure}), pure -> if(size(pure) = 0, s, {more})), 1)"
     return F.expr(f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', cells, 'found', cast(array() as array<bigint>)), (s, r) -> {step})")
 
@@ -59,7 +62,7 @@ def differences(pairs: DataFrame, *key: str, salt: int = 1) -> DataFrame:
     partitioned by part of the key.  Pairs without any difference have no row.
     """
     signed = lambda c, s: F.transform(c, lambda x: F.struct(x.alias("h"), F.lit(s).alias("sign")))
-    tables = "cast(pow(2, ceil(log2(greatest(1, (size(left) + size(right)) / 12.0)))) as bigint)"
+    tables = "cast(pow(2, ceil(log2(greatest(1, (size(left) + size(right)) / 8.0)))) as bigint)"
 
     def hashed(of: DataFrame) -> DataFrame:
         found = of.select(*key, F.expr(tables).alias("tables"), F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("x"))
