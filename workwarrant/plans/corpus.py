@@ -79,8 +79,7 @@ def supervision_required_list(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> Da
 def audit_trail_not_cleared_at_plant(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, site_id: str | None = None) -> DataFrame:
     """The dated record of one plant's blocked work, with the evidence of the holding in question."""
     rows = at_plant(x, verdicts(x, as_of, blocked()), site_id)
-    evidence = x.holdings.select("employee_id", "qualification_id", "issued_on", "evidence_reference")
-    return rows.join(evidence, ["employee_id", "qualification_id", "issued_on"], "left").select(
+    return rows.select(
         as_date(as_of).alias("as_of_date"), "employee_id", "employee_name", "work_center_desc",
         "qualification_name", "clearance", "reason", "evidence_reference",
     )
