@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workwarrant.llm.common import per_row
+from workwarrant.llm.common import map_rows
 
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -192,7 +192,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", t
         return lambda doc_id, text: (doc_id, bpe.encode(text or ""))
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(per_row(make, pa.schema([("doc_id", pa.int64()), ("ids", pa.large_binary())])), "doc_id long, ids binary")
+    return map_rows(rows, make, pa.schema([("doc_id", pa.int64()), ("ids", pa.large_binary())]), "doc_id long, ids binary")
 
 
 def round_trip_report(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,7 +209,7 @@ def round_trip_report(docs: DataFrame, ranks_path: str, id_col: str = "doc_id",
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(per_row(make, schema), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_rows(rows, make, schema, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def rank_file(folder: str | None = None) -> str:

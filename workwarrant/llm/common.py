@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.session import work_dir
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a data folder, stored as Parquet."""
@@ -27,6 +29,19 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def map_rows(rows: DataFrame, make: Callable[[], Callable[..., tuple]], schema: pa.Schema, columns: str) -> DataFrame:
+    """Each of ``rows`` turned into one row of ``schema`` (``columns`` in Spark's words) by ``per_row``.
+
+    Spark copies the unsent rest of a batch each time the Python process takes a part
+    of it, so large batches of texts cost far more than small ones.  Where the session
+    sets no limit to their bytes, it is set here.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_BYTES, None) is None:
+        conf.set(BATCH_BYTES, "256k")
+    return rows.mapInArrow(per_row(make, schema), columns)
+
+
 def per_row(make: Callable[[], Callable[..., tuple]], schema: pa.Schema) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A ``mapInArrow`` function that turns each row into one row of ``schema``.
 

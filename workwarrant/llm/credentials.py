@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workwarrant.llm.common import cut, per_row
+from workwarrant.llm.common import cut, map_rows
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -153,7 +153,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """Per document: spans of the fixed patterns, tokens left to score, and one ordinary word."""
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     kind = "array<struct<kind:string,start:long,stop:long,value:string>>"
-    return rows.mapInArrow(per_row(_scan, SCANNED), f"doc_id long, base {kind}, others {kind}, word string")
+    return map_rows(rows, _scan, SCANNED, f"doc_id long, base {kind}, others {kind}, word string")
 
 
 def infer_formats(scanned: DataFrame, examples: int = 4000) -> tuple[Automaton, Automaton] | None:
@@ -192,7 +192,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     schema = pa.schema([("doc_id", pa.int64()), ("base", pa.list_(SPAN)), ("added", pa.list_(SPAN))])
     kind = "array<struct<kind:string,start:long,stop:long,value:string>>"
-    return scanned.select("doc_id", "base", "others").mapInArrow(per_row(judge, schema), f"doc_id long, base {kind}, added {kind}")
+    return map_rows(scanned.select("doc_id", "base", "others"), judge, schema, f"doc_id long, base {kind}, added {kind}")
 
 
 def secret_report(found: DataFrame) -> DataFrame:
@@ -208,7 +208,7 @@ def secret_report(found: DataFrame) -> DataFrame:
         return apply
 
     fields = [("doc_id", pa.int64()), ("n_assign", pa.int64()), ("n_access", pa.int64()), ("n_hex", pa.int64()), ("base_sha256", pa.string()), ("spans", pa.string()), ("n_added", pa.int64())]
-    return found.mapInArrow(per_row(make, pa.schema(fields)), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_added long")
+    return map_rows(found, make, pa.schema(fields), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_added long")
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:

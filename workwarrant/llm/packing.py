@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from workwarrant.llm.common import cut, per_row
+from workwarrant.llm.common import cut, map_rows
 
 #: How byte-level vocabularies write bytes that are no visible Latin-1 characters: as those from 256 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
@@ -121,7 +121,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int = 1, id_col: str
 
     schema = pa.schema([("doc_id", pa.int64()), ("source", pa.string()), ("n_tokens", pa.int64()), ("ids", pa.binary())])
     rows = docs.select(F.col(id_col).cast("long"), F.col(source_col).cast("string"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(per_row(make, schema), "doc_id long, source string, n_tokens long, ids binary")
+    return map_rows(rows, make, schema, "doc_id long, source string, n_tokens long, ids binary")
 
 
 def fill_windows(queues: dict[str, list[tuple[int, int]]], share: dict[str, float], credit: dict[str, float], window: int, least: int) -> list[tuple[int, int, int, int, int]]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workwarrant.llm import repeats
-from workwarrant.llm.common import per_row
+from workwarrant.llm.common import map_rows
 
 
 class SuffixAutomaton:
@@ -137,4 +137,4 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     schema = pa.schema([("doc", pa.int64()), ("text", pa.string()), ("n_words", pa.int64()), ("n_removed", pa.int64())])
     joined = rows.join(spans, ["doc", "row"], "left").select("doc", "text", "spans")
-    return joined.mapInArrow(per_row(make, schema), "doc long, text string, n_words long, n_removed long").select(repeats.unkeyed(), "text", "n_words", "n_removed")
+    return map_rows(joined, make, schema, "doc long, text string, n_words long, n_removed long").select(repeats.unkeyed(), "text", "n_words", "n_removed")

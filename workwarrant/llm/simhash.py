@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workwarrant.llm.common import cut, per_row
+from workwarrant.llm.common import cut, map_rows
 from workwarrant.llm.components import components
 
 
@@ -50,7 +50,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         return lambda doc_id, text: (doc_id, fingerprint(text, words))
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    return rows.mapInArrow(per_row(make, pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())])), "doc_id long, fingerprint long")
+    return map_rows(rows, make, pa.schema([("doc_id", pa.int64()), ("fingerprint", pa.int64())]), "doc_id long, fingerprint long")
 
 
 def block_choices(distance: int, count: int, crowd: int = 64) -> list[int]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workwarrant.llm import repeats
-from workwarrant.llm.common import per_row
+from workwarrant.llm.common import map_rows
 
 
 def shared_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -156,4 +156,4 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     schema = pa.schema([("doc", pa.int64()), ("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
     joined = rows.join(spans, ["doc", "row"], "left").select("doc", "text", "spans")
-    return joined.mapInArrow(per_row(make, schema), "doc long, kept binary, n_bytes long, n_removed long, n_spans long").select(repeats.unkeyed(), "kept", "n_bytes", "n_removed", "n_spans")
+    return map_rows(joined, make, schema, "doc long, kept binary, n_bytes long, n_removed long, n_spans long").select(repeats.unkeyed(), "kept", "n_bytes", "n_removed", "n_spans")
