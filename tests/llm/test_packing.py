@@ -18,7 +18,7 @@ def ids_of(text):
 
 def test_word_by_word_equals_whole_text():
     own = p.WordTokenizer(p.token_file(), keep=20)
-    for text in ["", " ", "It's a Test.", "don't\x00stop \x00 now", "É́ ΣΑΣ İx y z\x1cq", "<|endoftext|> a", "1234 a\tb\r\nc" * 50, "Größe, größe. naïve nai\u0308ve ÅNGSTRÖM 日本語, дом. ǅ ﬁn ª"]:
+    for text in ["", " ", "It's a Test.", "don't\x00stop \x00 now", "É́ ΣΑΣ İx y z\x1cq", "<|endoftext|> a", "1234 a\tb\r\nc" * 50, "Odd marks?. x_, y\x1c, z\xa0, 3.5, 7. , . .. ,, end.", "Plain, short. Σας, ÉCOLE. It's, 7, , so.", "Größe, größe. naïve nai\u0308ve ÅNGSTRÖM 日本語, дом. ǅ ﬁn ª"]:
         assert np.frombuffer(own.encode(text), "<u2").tolist() == ids_of(text)[:-1], text
 
 

@@ -28,7 +28,8 @@ from workwarrant.llm.common import cut, map_rows
 
 #: How byte-level vocabularies write bytes that are no visible Latin-1 characters: as those from 256 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
-SPACE = re.compile(r"[ \t\n\r]+")
+#: A full stop or comma that ends a run of marks, and so is part of a longer token.
+MARKS = re.compile(r"(?:[^\w ]|_)[.,] ")
 PIECES = pa.schema([*((c, pa.int64()) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")), ("source", pa.string())])
 
 
@@ -56,19 +57,14 @@ class WordTokenizer:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
 
     def learn(self, words: list[str]) -> None:
-        """Encode words not met before.
-
-        Case makes no difference to the ids, and a full stop or comma after letters is a token
-        of its own, so such words are put together from what is known without them.
-        """
-        bare = {w: w[:-1] if w[-1:] in (".", ",") else w for w in words}
-        bare = {w: b.lower() for w, b in bare.items() if b.isalpha() and "Σ" not in b}
-        self._encode([w for w in dict.fromkeys([".", ",", *(w for w in words if w not in bare)]) if w not in self.words])
+        """Encode words not met before; those of letters alone by the model, without the steps that split a text."""
         split = self.tokenizer.model.tokenize
-        for word in {b for b in bare.values() if b not in self.words}:
-            letters = word if word.isascii() else normalize("NFC", word).encode().decode("latin-1").translate(BYTE_LETTERS)
-            self.words[word] = array("H", [token.id for token in split(letters)]).tobytes()
-        self.words.update((w, self.words[b] + self.words[w[-1]] if w[-1] in ".," else self.words[b]) for w, b in bare.items())
+        for word in words:
+            if word.isalpha() and "Σ" not in word:
+                low = word.lower()
+                letters = low if low.isascii() else normalize("NFC", low).encode().decode("latin-1").translate(BYTE_LETTERS)
+                self.words[word] = array("H", [token.id for token in split(letters)]).tobytes()
+        self._encode([w for w in words if w not in self.words])
 
     def _encode(self, words: list[str]) -> None:
         plain = [w for w in words if self.SEPARATOR not in w] if self.mark is not None else []
@@ -84,8 +80,17 @@ class WordTokenizer:
         self.words.update((w, self._ids(w).tobytes()) for w in words if w not in self.words)
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 16-bit integers."""
-        words = SPACE.split(text)
+        """Ids as little-endian unsigned 16-bit integers.
+
+        Case makes no difference to the ids, and a full stop or comma that follows a letter or
+        digit is a token of its own, so both are parted from the words, which then repeat more often.
+        """
+        text = text.lower() if text.isascii() else text
+        for space in "\t\n\r":
+            text = text.replace(space, " ")
+        if not MARKS.search(text):
+            text = text.replace(". ", " . ").replace(", ", " , ")
+        words = text.split(" ")
         ids = list(map(self.words.get, words))
         if None in ids:
             if len(self.words) > self.keep:
