@@ -18,6 +18,7 @@ import zlib
 from array import array
 from functools import cache
 from unicodedata import normalize
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workwarrant.llm.common import cut, map_rows
+from workwarrant.session import work_dir
 
 #: How byte-level vocabularies write bytes that are no visible Latin-1 characters: as those from 256 on.
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
@@ -173,10 +175,12 @@ def pack(tokens: DataFrame, window: int = 2048, shares: dict[str, float] | None
     exactly one piece; repeated rows are packed as often as they occur.  An empty table
     gives no pieces.
     """
-    tokens = cut(tokens)
+    place = work_dir(tokens.sparkSession, f"tokens-{uuid4().hex}")
+    tokens.withColumn("spread", F.xxhash64("doc_id", F.crc32("ids"))).write.parquet(place)
+    tokens = tokens.sparkSession.read.parquet(place)
     total = tokens.agg(F.sum("n_tokens")).first()[0] or 0
     groups = max(1, -(-total // group_tokens))
-    dealt = tokens.withColumn("part", F.pmod(F.xxhash64("doc_id", F.crc32("ids")), F.lit(groups)).cast("long"))
+    dealt = tokens.withColumn("part", F.pmod("spread", F.lit(groups)).cast("long")).drop("spread")
     served = cut(dealt.groupBy("part", "source").agg(F.sum("n_tokens").alias("n")))
     own = served.groupBy("source").agg((F.sum("n") / F.lit(max(total, 1))).alias("own"))
     given = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("source")] if shares else F.lit(None)
