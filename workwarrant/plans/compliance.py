@@ -30,6 +30,10 @@ AUDIT_ORDER = [
     "SUPERVISOR_NO_30HR",
     "COMPLETE",
 ]
+# Findings in citation order: those about people first, then those about sites.
+FINDING_ORDER = [
+    "CREDENTIAL_GAP", "HAZWORK", "PRACTICAL_EVALUATION", "HAZCOM", "OUTREACH", "COMPETENT_PERSON", "WRITTEN_PROGRAM",
+]
 EXPIRING_DAYS = 60
 
 
@@ -206,7 +210,10 @@ def _finding(df: DataFrame, family: str, severity: str, text: Column, employee:
 
 def audit_finding(x: Extracts, matrix: DataFrame, designations: DataFrame, programs: DataFrame,
                   as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Findings of seven rule families, each with person or site, severity and text."""
+    """Findings of seven rule families, each with person or site, severity and text.
+
+    Each family looks at its own columns of the matrix, so one person can have several findings.
+    """
     m = matrix
     none = F.lit(None).cast("string")
     gaps = _finding(
@@ -215,9 +222,9 @@ def audit_finding(x: Extracts, matrix: DataFrame, designations: DataFrame, progr
         F.col("employee_name"),
     )
     haz = _finding(
-        m.filter(F.col("hazwork_regulated") & F.col("hazwork_status").isin("EXPIRED", "OVERSIGHT_OVERDUE")),
+        m.filter(F.col("hazwork_regulated") & F.col("hazwork_status").isin("EXPIRED", "OVERSIGHT_OVERDUE", "NOT_QUALIFIED")),
         "HAZWORK", "HIGH",
-        F.concat(F.lit("High-hazard authorization "), F.lower(F.col("hazwork_status"))),
+        F.concat(F.lit("High-hazard authorization: "), F.translate(F.lower("hazwork_status"), "_", " ")),
         F.col("employee_id"), F.col("location"), F.col("employee_name"),
     )
     evals = _finding(
@@ -229,19 +236,12 @@ def audit_finding(x: Extracts, matrix: DataFrame, designations: DataFrame, progr
         m.filter(~F.col("hazcom_trained")), "HAZCOM", "MEDIUM", F.lit("No hazard communication training on record"),
         F.col("employee_id"), F.col("location"), F.col("employee_name"),
     )
+    no_card = F.col("osha10_on").isNull() & F.col("osha30_on").isNull()
     outreach = _finding(
-        m.filter(F.col("audit_status").isin("NO_OUTREACH_CARD", "SUPERVISOR_NO_30HR")), "OUTREACH", "LOW",
-        F.when(F.col("audit_status") == "NO_OUTREACH_CARD", F.lit("No outreach card on record")).otherwise(
-            F.lit("Supervisor without a 30-hour card")
-        ),
+        m.filter(no_card | (F.col("is_supervisory") & F.col("osha30_on").isNull())), "OUTREACH", "LOW",
+        F.when(no_card, F.lit("No outreach card on record")).otherwise(F.lit("Supervisor without a 30-hour card")),
         F.col("employee_id"), F.col("location"), F.col("employee_name"),
     )
-    cover = coverage_depth(x, as_of).filter(F.col("is_regulated") & (F.col("cover_state") == "NO_COVER"))
-    no_cover = _finding(
-        cover, "NO_COVER", "HIGH",
-        F.concat(F.lit("Nobody at the site holds "), F.col("qualification_name"), F.lit(" though it is in use")),
-        none, F.col("location"), F.col("qualification_name"),
-    )
     site = x.site.select("site_id", F.col("locationname").alias("location"))
     need_cp = coverage_depth(x, as_of).join(x.qualification.filter(F.col("requires_competent_person")).select("qualification_id"),
            "qualification_id").join(site, "location")
@@ -259,7 +259,7 @@ def audit_finding(x: Extracts, matrix: DataFrame, designations: DataFrame, progr
     )
     return (
         gaps.unionByName(haz).unionByName(evals).unionByName(hazcom).unionByName(outreach)
-        .unionByName(no_cover).unionByName(cp_missing).unionByName(prog).distinct()
+        .unionByName(cp_missing).unionByName(prog).distinct()
     )
 
 
@@ -318,15 +318,20 @@ def audit_rank(status: Column) -> Column:
     return first_match([(status == s, F.lit(i)) for i, s in enumerate(AUDIT_ORDER)], F.lit(len(AUDIT_ORDER)))
 
 
-def audit_matrix_ordered(matrix: DataFrame) -> DataFrame:
-    return matrix.orderBy(audit_rank(F.col("audit_status")), F.col("employee_name").asc_nulls_last(), "employee_id")
-
-
-def findings_ordered(findings: DataFrame) -> DataFrame:
-    sev = first_match([(F.col("severity") == "HIGH", F.lit(0)), (F.col("severity") == "MEDIUM", F.lit(1))],
-                      F.lit(2))
-    return findings.orderBy(sev, "family", F.col("subject").asc_nulls_last(), F.col("location").asc_nulls_last(),
-                            F.col("employee_id").asc_nulls_last())
+def audit_matrix_ordered(matrix: DataFrame, findings: DataFrame) -> DataFrame:
+    """The matrix rows (section 1) and after them the findings (section 2), both in citation order.
+
+    Findings about a site have no person's name and come last.
+    """
+    people = matrix.withColumn("section", F.lit(1)).withColumn("_rank", audit_rank(F.col("audit_status")))
+    family = first_match([(F.col("family") == f, F.lit(i)) for i, f in enumerate(FINDING_ORDER)], F.lit(len(FINDING_ORDER)))
+    name = F.when(F.col("employee_id").isNotNull(), F.col("subject"))
+    found = findings.withColumn("section", F.lit(2)).withColumn("_rank", family).withColumn("employee_name", name)
+    rows = people.unionByName(found, allowMissingColumns=True)
+    return rows.orderBy(
+        "section", (F.col("employee_id").isNull()), "_rank", F.col("employee_name").asc_nulls_last(), "employee_id",
+        "location", "subject",
+    ).drop("_rank")
 
 
 def glossary_terms(x: Extracts) -> DataFrame:

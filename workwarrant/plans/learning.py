@@ -21,17 +21,17 @@ from workwarrant.sources.extracts import Extracts
 
 #: A sample catalog in the order of POLICY_SCHEMA, for extracts that bring none of their own.
 POLICIES = [
-    ("SITE_RULES", "Site rules and emergency exits", "COMPLIANCE", "DUE_DATE", "ALL_STAFF", None, 12, 21, "Site charter", "Safety"),
-    ("HEARING", "Hearing protection refresher", "COMPLIANCE", "DUE_DATE", "PLANT", None, 18, 30, "Site charter", "Safety"),
-    ("SCREEN_WORK", "Screen work and posture", "COMPLIANCE", "DUE_DATE", "OFFICE", None, 36, 30, None, "Health"),
-    ("GIFTS", "Gifts and hospitality statement", "COMPLIANCE", "DUE_DATE", "DEPARTMENT", "Purchasing", 12, 14, None, "Purchasing"),
-    ("SHIFT_LEAD", "Leading a shift", "ROLE", "DUE_DATE", "SUPERVISORY", None, None, 45, None, "Operations"),
-    ("READ_DRAWINGS", "Reading technical drawings", "DEVELOPMENT", "ELECTIVE", "PLANT", None, None, 0, None, "Engineering"),
-    ("CLEAR_WRITING", "Clear written reports", "DEVELOPMENT", "ELECTIVE", "ALL_STAFF", None, None, 0, None, "Operations"),
+    ("SITE_RULES", "Site rules and emergency exits", "COMPLIANCE", "DUE_DATE", "ALL_STAFF", None, 12, 21, "Site charter", "Safety", dt.date(2021, 3, 1)),
+    ("HEARING", "Hearing protection refresher", "COMPLIANCE", "DUE_DATE", "PLANT", None, 18, 30, "Site charter", "Safety", dt.date(2022, 5, 16)),
+    ("SCREEN_WORK", "Screen work and posture", "COMPLIANCE", "DUE_DATE", "OFFICE", None, 36, 30, None, "Health", dt.date(2020, 9, 1)),
+    ("GIFTS", "Gifts and hospitality statement", "COMPLIANCE", "DUE_DATE", "DEPARTMENT", "Purchasing", 12, 14, None, "Purchasing", dt.date(2023, 1, 9)),
+    ("SHIFT_LEAD", "Leading a shift", "ROLE", "DUE_DATE", "SUPERVISORY", None, None, 45, None, "Operations", dt.date(2024, 2, 5)),
+    ("READ_DRAWINGS", "Reading technical drawings", "DEVELOPMENT", "ELECTIVE", "PLANT", None, None, 0, None, "Engineering", dt.date(2022, 10, 3)),
+    ("CLEAR_WRITING", "Clear written reports", "DEVELOPMENT", "ELECTIVE", "ALL_STAFF", None, None, 0, None, "Operations", dt.date(2023, 6, 12)),
 ]
 POLICY_SCHEMA = (
     "policy_id string, title string, category string, enforcement string, applies_to string, "
-    "applies_value string, cadence_months int, warning_days int, authority string, owner_name string"
+    "applies_value string, cadence_months int, warning_days int, authority string, owner_name string, in_force_on date"
 )
 DUE_AFTER_DAYS = 60
 # Worklist order: most urgent first.
@@ -61,8 +61,9 @@ def policy_assignment_expand(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, polici
                              ) -> DataFrame:
     """Assign every non-elective policy to each eligible active person, due sixty days after assignment.
 
-    Assignment days are staggered per policy (20 to 319 days before ``as_of``,
-    from a hash of the policy id) so a catalog does not all fall due at once.
+    A person is assigned a policy on the day it comes into force or on the day of
+    entering the job, whichever is later, and again every ``cadence_months``.  The
+    latest assignment up to ``as_of`` counts, so its due day stays the same from run to run.
     """
     today = as_date(as_of)
     catalog = broadcast_if_small(
@@ -70,10 +71,12 @@ def policy_assignment_expand(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, polici
         max_rows=10_000,
     )
     people = x.active_people.select(
-        F.col("id").alias("employee_id"), "workforce", "deptname", "careerleveldescription"
+        F.col("id").alias("employee_id"), "workforce", "deptname", "careerleveldescription", "jobentrydate"
     )
     pairs = people.join(catalog, _eligible(F.col("workforce"), F.col("deptname"), F.col("careerleveldescription")))
-    assigned = F.date_sub(today, (F.lit(20) + F.pmod(F.xxhash64("policy_id"), F.lit(300))).cast("int"))
+    pairs = pairs.withColumn("_first", F.greatest("in_force_on", "jobentrydate")).filter(F.col("_first") <= today)
+    cycles = F.floor(F.floor(F.months_between(today, F.col("_first"))) / F.col("cadence_months"))
+    assigned = F.add_months("_first", F.coalesce(cycles * F.col("cadence_months"), F.lit(0)).cast("int"))
     return pairs.select(
         "policy_id",
         "employee_id",
@@ -109,7 +112,7 @@ def assignment_status(x: Extracts, assignments: DataFrame, as_of: dt.date = DEFA
         F.col("supvname").alias("supervisor_name"),
         "workforce",
     )
-    rows = assignments.join(catalog.drop("applies_to", "applies_value", "cadence_months"), "policy_id").join(
+    rows = assignments.join(catalog.drop("applies_to", "applies_value", "cadence_months", "in_force_on"), "policy_id").join(
         people, "employee_id"
     )
     return rows.select(
