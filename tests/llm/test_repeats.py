@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from workwarrant.llm import passages, suffix_runs
+from workwarrant.llm import passages, repeats, suffix_runs
 
 
 def plain_passages(rows, window):
@@ -64,6 +64,28 @@ def test_bytes_equal_brute_force(documents, rows, length):
     assert sorted((r.doc_id, bytes(r.kept), *r[2:]) for r in got) == sorted(plain_bytes(rows, length))
 
 
+@pytest.fixture(scope="module")
+def common_passage():
+    """One passage in 1,300 texts, each time between other words."""
+    rng = random.Random(9)
+    word = lambda: f"{rng.randrange(60)}x"
+    passage = [word() for _ in range(30)]
+    return [(i, " ".join([*(word() for _ in range(12)), *passage, *(word() for _ in range(12))])) for i in range(1300)]
+
+
+def test_a_common_passage_is_found_without_gathering_all_its_texts(documents, common_passage):
+    docs = documents(common_passage)
+    rows = repeats.keyed(docs, "doc_id", "text")
+    for windows, units in ((repeats.Windows(20, 8), passages._words), (repeats.Windows(60, 24), suffix_runs._bytes)):
+        parts = repeats.to_compare(rows, repeats.find_stretches(rows, windows, units))
+        together = parts.selectExpr("inline(parts)").groupBy("core").count().agg({"count": "max"}).first()[0]
+        assert (together or 0) <= 1000
+    got = passages.drop_repeated_passages(docs, window=20).collect()
+    assert sorted(map(tuple, got)) == sorted(plain_passages(common_passage, 20))
+    got = suffix_runs.drop_repeated_bytes(docs, length=60).collect()
+    assert sorted((r.doc_id, bytes(r.kept), *r[2:]) for r in got) == sorted(plain_bytes(common_passage, 60))
+
+
 def test_merge_gives_the_sorted_order_and_what_neighbours_share():
     rng = random.Random(8)
     texts = [bytes(rng.choices(b"ab", k=rng.randrange(12, 60))) for _ in range(7)]

@@ -1,7 +1,8 @@
 """Removal of word passages that an earlier document already has.
 
-Stretches of text that repeat as a whole are told by their hashes.  Where two
-stretches agree only in part, reference shards of bounded size are made
+Stretches of text that repeat as a whole are told by their hashes, and so are single
+windows where very many stretches share a core.  Where fewer stretches agree only in
+part, those with the same core are made
 into suffix automata whose states know the earliest document they occur in, and the
 stretches are streamed through them: the matching statistics give, for each place,
 the longest match so far, cut to the length that counts.
@@ -119,12 +120,14 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Rows with the same id do not count against each other.
     """
     rows = repeats.keyed(docs, id_col, text_col)
-    stretches = repeats.find_stretches(rows, repeats.Windows(window, min(8, window)), _words)
+    windows, earlier = repeats.Windows(window, min(8, window)), F.expr("doc > least")
+    stretches = repeats.find_stretches(rows, windows, _words)
     parts = repeats.to_compare(rows, stretches).select("doc", "text", "parts")
     pieces = parts.mapInArrow(lambda b: _extract(b, window), "core long, piece long, doc long, words binary")
     ordered = pieces.repartition("core").sortWithinPartitions("core", "doc", "piece")
     compared = ordered.mapInArrow(lambda b: _compare(b, window), "core long, piece long, doc long, lo long, hi long")
-    spans = repeats.by_document(stretches, F.expr("doc > least"), compared)
+    crowded = repeats.compare_crowded(rows, stretches, windows, _words, earlier)
+    spans = repeats.by_document(stretches, earlier, compared.union(crowded))
 
     def make():
         def apply(doc, text, spans):

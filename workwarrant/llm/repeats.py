@@ -6,7 +6,8 @@ smallest hash.  Neighbouring windows with the same anchor form a stretch, and al
 of them contain the stretch's core.  Two equal windows therefore lie in stretches
 with equal cores, and stretches that are equal as a whole repeat in all their
 windows.  Only stretches that share a core but differ elsewhere are left to
-compare unit by unit.
+compare unit by unit.  A core that very many stretches share would bring too many of
+them together, so there each window is compared by its own hash instead.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from workwarrant.session import work_dir
 
 BASE = 0x9E3779B97F4A7C15
 SEGMENT = 1 << 17
+CROWD = 1000
 STRETCH = "doc long, row int, core long, piece long, first int, last int"
 SPANS = "array<struct<first:int,last:int>>"
 
@@ -53,6 +55,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def sums(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums up to each place, and the factors that make differences of them independent of the place."""
+    up, down = POWERS.reach(len(raw) + 1)
+    total = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[: len(raw)], out=total[1:])
+    return total[starts], down[starts]
+
+
 @dataclass(frozen=True)
 class Windows:
     """What repeats: ``length`` units in a row; anchors are ``anchor`` units long."""
@@ -70,11 +80,13 @@ class Windows:
             found.append(rows)
         return np.concatenate(found)
 
+    def hashes(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Hash of each window of a stretch."""
+        total, down = sums(raw, starts)
+        return mix((total[self.length :] - total[: -self.length]) * down[: -self.length]).view(np.int64)
+
     def _segment(self, raw: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        up, down = POWERS.reach(len(raw) + 1)
-        total = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[: len(raw)], out=total[1:])
-        total, down = total[starts], down[starts]
+        total, down = sums(raw, starts)
         of = lambda i, j: mix((total[j] - total[i]) * down[i])
         n, width = len(starts) - self.length, self.length - self.anchor + 1
         low = np.uint64((1 << 18) - 1)
@@ -111,7 +123,8 @@ def find_stretches(rows: DataFrame, windows: Windows, cut_units: Callable[[str],
     """The stretches of every text that share their core with another one.
 
     ``cut_units`` gives the bytes to compare and the places of their units.  ``mixed``
-    tells whether stretches with that core differ.
+    tells whether stretches with that core differ, and ``crowded`` whether there are also
+    more than ``CROWD`` of them.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,20 +142,51 @@ def find_stretches(rows: DataFrame, windows: Windows, cut_units: Callable[[str],
     rows.mapInArrow(run, STRETCH).write.parquet(place)
     found = spark.read.schema(STRETCH).parquet(place)
     shared = found.groupBy("core").agg(F.count("*").alias("n"), (F.min("piece") != F.max("piece")).alias("mixed")).where("n > 1")
-    return cut(found.join(shared.drop("n"), "core"))
+    return cut(found.join(shared.select("core", "mixed", (F.col("mixed") & (F.col("n") > CROWD)).alias("crowded")), "core"))
 
 
-def to_compare(rows: DataFrame, stretches: DataFrame) -> DataFrame:
+def to_compare(rows: DataFrame, stretches: DataFrame, crowded: bool = False) -> DataFrame:
     """The first occurrence of each stretch whose core also stands in a different one, by text.
 
+    Those with crowded cores are left out, or with ``crowded`` are the only ones.
+
     Columns ``doc``, ``row``, ``text`` and ``parts``: structs of core, piece, number of
     occurrences ``n``, and the places of the first and last window.
     """
-    kinds = stretches.where("mixed").groupBy("core", "piece").agg(F.min(F.struct("doc", "row", "first", "last")).alias("at"), F.count("*").alias("n"))
+    kinds = stretches.where(F.col("mixed") & (F.col("crowded") == crowded)).groupBy("core", "piece").agg(F.min(F.struct("doc", "row", "first", "last")).alias("at"), F.count("*").alias("n"))
     wanted = kinds.groupBy("at.doc", "at.row").agg(F.collect_list(F.struct("core", "piece", "n", "at.first", "at.last")).alias("parts"))
     return rows.join(wanted, ["doc", "row"]).dropDuplicates(["doc", "row"])
 
 
+def compare_crowded(rows: DataFrame, stretches: DataFrame, windows: Windows, cut_units: Callable[[str], tuple[np.ndarray, np.ndarray]], repeats: Column) -> DataFrame:
+    """The repeated windows of stretches with crowded cores, as ``by_document`` takes them.
+
+    ``repeats`` says which windows count, given ``least`` (smallest document with the
+    window) and ``n``.  Both are gathered for each window's hash, so no task holds all
+    stretches of a core.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
+                raw, starts = cut_units(text)
+                for at in range(0, len(parts), 500):
+                    some, found = parts[at : at + 500], []
+                    for p in some:
+                        own = starts[p["first"] : p["last"] + windows.length + 1]
+                        found.append(windows.hashes(raw[own[0] : own[-1]], own - own[0]))
+                    of = pa.array(np.repeat(np.arange(len(some)), [len(h) for h in found]))
+                    keys = [pa.array([p[k] for p in some], pa.int64()).take(of) for k in ("core", "piece")]
+                    places = np.concatenate([np.arange(len(h)) for h in found])
+                    yield pa.RecordBatch.from_arrays([*keys, pa.array(np.full(len(of), doc)), pa.array(places), pa.array(np.concatenate(found))], ["core", "piece", "doc", "lo", "window"])
+
+    if not stretches.agg(F.max("crowded")).first()[0]:
+        return rows.sparkSession.createDataFrame([], "core long, piece long, doc long, lo long, hi long")
+    each = cut(to_compare(rows, stretches, crowded=True).select("doc", "text", "parts").mapInArrow(run, "core long, piece long, doc long, lo long, window long"))
+    shared = each.groupBy("core", "window").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1")
+    return each.join(shared, ["core", "window"]).where(repeats).select("core", "piece", "doc", "lo", F.col("lo").alias("hi"))
+
+
 def by_document(stretches: DataFrame, whole: Column, compared: DataFrame) -> DataFrame:
     """Ranges of repeated windows of each text: ``doc``, ``row`` and ``spans``.
 

@@ -1,7 +1,8 @@
 """Removal of byte strings that occur more than once anywhere, by merging sorted suffixes.
 
-Stretches of text that repeat as a whole are told by their hashes.  The suffixes of
-all others that share a core are sorted where they lie, each run
+Stretches of text that repeat as a whole are told by their hashes, and so are single
+strings where very many stretches share a core.  The suffixes of all others that share
+a core are sorted where they lie, each run
 front-coded: the order of its suffixes, and how much each shares with the one
 before.  Runs are exchanged by core and combined by a tree of losers, which
 compares two suffixes only beyond the prefix both are known to share with the
@@ -138,11 +139,13 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Rows that repeat each other repeat in all their strings.
     """
     rows = repeats.keyed(docs, id_col, text_col)
-    stretches = repeats.find_stretches(rows, repeats.Windows(length, min(24, length)), _bytes)
+    windows, again = repeats.Windows(length, min(24, length)), F.expr("n > 1")
+    stretches = repeats.find_stretches(rows, windows, _bytes)
     parts = repeats.to_compare(rows, stretches).select("doc", "text", "parts")
     runs = parts.mapInArrow(lambda b: _sort(b, length), "core long, piece long, doc long, text binary, order binary, shared binary")
     merged = runs.repartition("core").sortWithinPartitions("core").mapInArrow(lambda b: _merge(b, length), "core long, piece long, doc long, lo long, hi long")
-    spans = repeats.by_document(stretches, F.expr("n > 1"), merged)
+    crowded = repeats.compare_crowded(rows, stretches, windows, _bytes, again)
+    spans = repeats.by_document(stretches, again, merged.union(crowded))
 
     def make():
         def apply(doc, text, spans):
