@@ -27,6 +27,30 @@ def test_recall_and_exact_scores(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 200] == [100, 101, 102, 103, 104]
 
 
+def test_search_goes_on_while_it_gets_nearer(spark):
+    angle = np.linspace(0, np.pi / 2, 30)
+    nodes = spark.createDataFrame([(i, [float(np.cos(t)), float(np.sin(t))]) for i, t in enumerate(angle)], "node long, unit array<float>")
+    graph = spark.createDataFrame([(i, i + 1, 0.9) for i in range(29)], n.LINK)
+    queries = spark.createDataFrame([(7, 0, [0.0, 1.0])], "query long, start long, q array<float>")
+    assert 29 in {r.node for r in n.search(queries, nodes, graph, beam=4).collect()}
+
+
+def test_nearly_equal_vectors_are_linked_to_their_nearest(spark):
+    rng = np.random.default_rng(3)
+    v = 1 + 0.01 * rng.normal(size=(3000, 24))
+    unit = (v / np.linalg.norm(v, axis=1)[:, None]).astype(np.float32)
+    graph = n.build_graph(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(unit)], "node long, unit array<float>"), trees=2, crowd=32)
+    links = {}
+    for r in graph.where("a % 15 = 0").collect():
+        links.setdefault(r.a, set()).add(r.b)
+    hits = 0
+    for a, found in links.items():
+        away = ((v / np.linalg.norm(v, axis=1)[:, None] - v[a] / np.linalg.norm(v[a])) ** 2).sum(axis=1)
+        away[a] = 9
+        hits += len(found & set(np.argsort(away)[:5].tolist()))
+    assert len(links) == 200 and hits >= 0.95 * 5 * 200
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [2.0, 0.0])], SCHEMA)
     assert [(r.rank, r.vec_id) for r in n.nearest_neighbours(few, F.col("id") == 0).orderBy("rank").collect()] == [(1, 2), (2, 1)]

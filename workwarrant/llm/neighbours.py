@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by a neighbour graph (NN-descent) and greedy search on it.
 
 Equal vectors are one node.  Nodes first find neighbours among those on the same side
-of some random planes.  Then, again and again, each node's neighbours, in both
-directions, are joined with their vectors and compared with one another, since
+of some random planes.  Then, until hardly a link changes, each node's neighbours, in
+both directions, are joined with their vectors and compared with one another, since
 neighbours of neighbours are likely neighbours; every node keeps the nearest.
 A query starts from its own place in the graph and moves along links to ever
-nearer nodes; the best are scored in double precision.
+nearer nodes until it finds none; the best are scored in double precision.
 """
 
 from __future__ import annotations
@@ -91,37 +91,64 @@ def _grouped(rows: DataFrame, keep: int) -> DataFrame:
     return rows.select("g", "node", "least", "unit").repartition("g").sortWithinPartitions("g").mapInArrow(compare_groups(keep), LINK)
 
 
-def build_graph(nodes: DataFrame, links: int = 30, around: int = 40, passes: int = 2, trees: int = 8, crowd: int = 512, seed: int = 11) -> DataFrame:
+def split_crowded(placed: DataFrame, unit: DataFrame, most: int, normals: Callable[[], np.ndarray]) -> DataFrame:
+    """``placed`` (``node``, ``tree``, ``g``) with all groups ``g`` of more than ``most`` nodes divided.
+
+    A group is halved by a plane through its own middle, again and again; ``normals``
+    gives new directions, one for each tree.  Only equal vectors are split by a hash.
+    """
+    while True:
+        crowded = cut(placed.groupBy("g").agg(F.count("*").alias("n")).where(F.col("n") > most))
+        if crowded.isEmpty():
+            return placed
+        across = normals()
+
+        @F.pandas_udf("float")
+        def along(vectors: pd.Series, tree: pd.Series) -> pd.Series:
+            return pd.Series(np.einsum("nd,nd->n", np.stack(vectors), across[tree]) if len(tree) else [], dtype="float32")
+
+        inside = cut(placed.join(crowded, "g").join(unit, "node").select("node", "tree", "g", "n", along("unit", "tree").alias("p")))
+        middle = inside.groupBy("g").agg(F.percentile_approx("p", 0.5).alias("middle"), F.min("p").alias("low"), F.max("p").alias("high"))
+        side = F.when(F.col("low") == F.col("high"), F.pmod(F.xxhash64("node", "tree"), F.ceil(F.col("n") / most)))
+        side = side.otherwise(F.when(F.col("middle") == F.col("high"), F.col("p") >= F.col("middle")).otherwise(F.col("p") > F.col("middle")).cast("long"))
+        halves = inside.join(middle, "g").select("node", "tree", F.xxhash64("g", side).alias("g"))
+        placed = cut(placed.join(crowded, "g", "left_anti").select("node", "tree", "g").union(halves))
+
+
+def build_graph(nodes: DataFrame, links: int = 30, around: int = 40, settled: float = 0.001, trees: int = 8, crowd: int = 512, seed: int = 11) -> DataFrame:
     """``a``, ``b``, ``near``: about the ``links`` nearest neighbours of every node.
 
     ``nodes`` has ``node`` and ``unit``.  Groups of the first comparison hold about ``crowd``
-    nodes; larger ones are split by a hash.  ``passes`` rounds of NN-descent follow, each
-    comparing the ``around`` nearest in either direction of every node with one another.
+    nodes, and at most twice as many.  Rounds of NN-descent follow, each comparing the
+    ``around`` nearest in either direction of every node with one another, until at most
+    a share of ``settled`` of the links is new.
     """
     unit = nodes.select("node", "unit")
     count, first = unit.count(), unit.first()
     if not first:
         return unit.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0.0).cast("float").alias("near"))
     planes = max(0, math.ceil(math.log2(max(1, count / crowd))))
-    normals = np.random.default_rng(seed).normal(size=(trees, planes, len(first.unit))).astype(np.float32)
+    rng = np.random.default_rng(seed)
+    normals = rng.normal(size=(trees, planes, len(first.unit))).astype(np.float32)
 
     @F.pandas_udf("array<long>")
     def sides(vectors):
         bits = (np.einsum("nd,tpd->ntp", np.stack(vectors), normals) > 0) @ (1 << np.arange(planes, dtype=np.int64))
         return pd.Series(list(bits.astype(np.int64)))
 
-    placed = cut(unit.select("node", F.posexplode(sides("unit")).alias("tree", "side")))
-    sizes = placed.groupBy("tree", "side").agg(F.ceil(F.count("*") / (2 * crowd)).alias("parts"))
-    place = placed.join(sizes, ["tree", "side"]).select("node", F.xxhash64("tree", "side", F.pmod(F.xxhash64("node", "tree"), "parts")).alias("g"))
+    sided = unit.select("node", F.posexplode(sides("unit")).alias("tree", "side"))
+    placed = cut(sided.select("node", "tree", F.xxhash64("tree", "side").alias("g")))
+    place = split_crowded(placed, unit, 2 * crowd, lambda: rng.normal(size=(trees, len(first.unit))).astype(np.float32))
     graph = cut(nearest(_grouped(place.join(unit, "node").withColumn("least", F.lit(-2.0).cast("float")), links), links))
-    for _ in range(passes):
+    while True:
         back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near")
         members = nearest(graph.union(back), around).select(F.col("a").alias("g"), F.col("b").alias("node")).union(unit.select("node", "node"))
         farthest = graph.groupBy(F.col("a").alias("node")).agg(F.when(F.count("*") < links, -2.0).otherwise(F.min("near")).cast("float").alias("least"))
         known = unit.join(farthest, "node", "left").withColumn("least", F.coalesce("least", F.lit(-2.0).cast("float")))
         found = _grouped(members.join(known, "node"), links // 2)
-        graph = cut(nearest(graph.union(found), links))
-    return graph
+        before, graph = graph, cut(nearest(graph.union(found), links))
+        if graph.join(before, ["a", "b"], "left_anti").count() <= settled * graph.count():
+            return graph
 
 
 def cosine(a: str, b: str) -> Column:
@@ -136,23 +163,22 @@ def unit_cosine(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(np.einsum("nd,nd->n", np.stack(a), np.stack(b)) if len(a) else [], dtype="float32")
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 96, hops: int = 6) -> DataFrame:
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int = 96) -> DataFrame:
     """``query``, ``node``, ``near``: the ``beam`` nearest nodes that greedy search finds.
 
     ``queries`` has ``query``, ``start`` (a node) and ``q`` (its vector of length 1).  Each hop
-    follows the links of the nodes that are new among the best.
+    follows the links of the nodes that are new among the best, until there are none.
     """
     best = queries.select("query", F.col("start").alias("node"), F.lit(1.0).cast("float").alias("near"), F.lit(True).alias("new"))
     top = Window.partitionBy("query").orderBy(F.desc("near"), "node")
-    for _ in range(hops):
+    while True:
         step = best.where("new").join(graph, F.col("node") == F.col("a")).select("query", F.col("b").alias("node")).distinct()
         step = step.join(best, ["query", "node"], "left_anti")
         scored = step.join(nodes.select("node", "unit"), "node").join(queries.select("query", "q"), "query")
         scored = scored.select("query", "node", unit_cosine("q", "unit").alias("near"), F.lit(True).alias("new"))
         best = cut(best.withColumn("new", F.lit(False)).union(scored).withColumn("k", F.row_number().over(top)).where(F.col("k") <= beam).drop("k"))
         if best.where("new").isEmpty():
-            break
-    return best.drop("new")
+            return best.drop("new")
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 5, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
