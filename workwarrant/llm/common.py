@@ -29,16 +29,19 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def map_rows(rows: DataFrame, make: Callable[[], Callable[..., tuple]], schema: pa.Schema, columns: str) -> DataFrame:
-    """Each of ``rows`` turned into one row of ``schema`` (``columns`` in Spark's words) by ``per_row``.
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, where the session sets no limit to their bytes.
 
     Spark copies the unsent rest of a batch each time the Python process takes a part
-    of it, so large batches of texts cost far more than small ones.  Where the session
-    sets no limit to their bytes, it is set here.
+    of it, so large batches of texts cost far more than small ones.
     """
-    conf = rows.sparkSession.conf
-    if conf.get(BATCH_BYTES, None) is None:
-        conf.set(BATCH_BYTES, "256k")
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "256k")
+
+
+def map_rows(rows: DataFrame, make: Callable[[], Callable[..., tuple]], schema: pa.Schema, columns: str) -> DataFrame:
+    """Each of ``rows`` turned into one row of ``schema`` (``columns`` in Spark's words) by ``per_row``."""
+    small_batches(rows.sparkSession)
     return rows.mapInArrow(per_row(make, schema), columns)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workwarrant.llm import byte_bpe, credentials, fingerprints, neighbours, packing, passages, quality, simhash, site_lines, suffix_runs
+from workwarrant.llm import byte_bpe, credentials, fingerprints, lexical, manifest, neighbours, packing, passages, products, quality, simhash, site_lines, suffix_runs
 from workwarrant.llm.common import table
 
 
@@ -69,3 +69,27 @@ def without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("id") % 50 == 0)
+
+
+def verified_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of all documents by source; every fifth document is checked with its text changed to lower case."""
+    docs = table(spark, folder, "documents")
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    fields = lambda text: manifest.row_hash(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, fields(small))
+    leaves = docs.select("doc_id", "source", fields(F.col("text")).alias("hash"), changed.alias("changed"))
+    rows = manifest.manifest(leaves, "source", ["doc_id"])
+    folded = manifest.fold(F.coalesce("changed", "hash"), F.col("siblings"))
+    proof = F.sha2(F.array_join(F.transform("siblings", lambda s: F.concat(s["before"], s["after"])), ""), 256)
+    rows = rows.select("doc_id", F.col("hash").alias("leaf"), "subroot", "root", proof.alias("proof_sha256"), folded.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth embedding with the others, in whole numbers."""
+    return products.largest_products(products.whole_numbers(table(spark, folder, "embeddings")), F.col("id") % 50 == 0)
