@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import (
@@ -96,6 +96,11 @@ def requirement_for_shift(x: Extracts) -> DataFrame:
 
 
 # ---------------------------------------------------------------- holding state
+def out_of_scope(scope: Column, scoped_to: Column, location: Column) -> Column:
+    """Whether a site-bound holding was issued for another place than the person's."""
+    return scope.isin("SITE_SPECIFIC", "ASSET_SPECIFIC") & (scoped_to != location)
+
+
 def states_wide(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Every holding of a known person and credential with its state at ``as_of``."""
     today = as_date(as_of)
@@ -113,13 +118,7 @@ def states_wide(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         [
             (F.col("revoked_on") <= today, F.lit("REVOKED")),
             (F.col("expires_on") < today, F.lit("EXPIRED")),
-            (
-                F.col("scope").isin("SITE_SPECIFIC", "ASSET_SPECIFIC")
-                & F.col("scoped_to").isNotNull()
-                & F.col("employee_location").isNotNull()
-                & (F.col("scoped_to") != F.col("employee_location")),
-                F.lit("OUT_OF_SCOPE"),
-            ),
+            (out_of_scope(F.col("scope"), F.col("scoped_to"), F.col("employee_location")), F.lit("OUT_OF_SCOPE")),
             (F.col("expires_on") <= F.date_add(today, F.col("renewal_warning_days")), F.lit("EXPIRING")),
         ],
         F.lit("CURRENT"),

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import DEFAULT_AS_OF, as_date, days_between, first_match, pct
 from workwarrant.operators.sizing import broadcast_if_small
+from workwarrant.operators.versioned import insert_if_absent, read_latest, write_version
 from workwarrant.plans.crew import supervisory
+from workwarrant.session import tag, work_dir
 from workwarrant.sources.extracts import Extracts
 
 #: A sample catalog in the order of POLICY_SCHEMA, for extracts that bring none of their own.
@@ -260,3 +262,37 @@ def report_person_record(x: Extracts, status_rows: DataFrame, name_hint: str, as
         "due_on",
     )
     return creds.unionByName(learning).orderBy("employee_id", "kind", "item_id", F.col("due_on").asc_nulls_last())
+
+
+# ---------------------------------------------------------------- recurring courses
+CYCLE_KEY = ["policy_id", "employee_id", "assigned_on"]
+
+
+def due_again(policies: DataFrame, completions: DataFrame, underway: DataFrame, people: DataFrame, as_of: dt.date) -> DataFrame:
+    """New assignments for ``people`` whose last completion has outlived the policy's cadence.
+
+    ``policies`` has ``policy_id`` and ``cadence_months``, ``completions`` also ``employee_id`` and
+    ``completed_on``; pairs in ``underway`` have an open assignment and get none.
+    """
+    today, pair = as_date(as_of), ["policy_id", "employee_id"]
+    last = completions.groupBy(*pair).agg(F.max("completed_on").alias("last_completed_on"))
+    due = last.join(policies, "policy_id").filter(F.add_months("last_completed_on", F.col("cadence_months")) <= today)
+    due = due.join(people.select("employee_id"), "employee_id", "left_semi").join(underway, pair, "left_anti")
+    return due.select(*pair, today.alias("assigned_on"), F.date_add(today, DUE_AFTER_DAYS).alias("due_on"), "last_completed_on")
+
+
+def learning_cycle_run(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, table: str | None = None) -> DataFrame:
+    """Assign expiring regulated credentials' courses again, append what is not yet stored, and return the day's assignments.
+
+    Issued credentials are the completions, and enrolments in coming or past sessions the open assignments.
+    """
+    policies = x.qualification.filter("is_regulated and validity_months is not null").select(F.col("qualification_id").alias("policy_id"), F.col("validity_months").alias("cadence_months"))
+    issued = x.raw("employee_qualification").filter(F.col("issued_on") <= as_date(as_of))
+    issued = issued.select("employee_id", F.col("qualification_id").alias("policy_id"), F.col("issued_on").alias("completed_on"))
+    enrolled = x.enrolment.filter(F.col("status").isin("ENROLLED", "WAITLIST")).join(x.sessions, "session_id")
+    people = x.active_people.select(F.col("id").alias("employee_id"))
+    new = due_again(policies, issued, enrolled.select(F.col("qualification_id").alias("policy_id"), "employee_id"), people, as_of)
+    root = table or work_dir(x.spark, f"tables/learning_cycle/{tag(x.folder)}")
+    stored = read_latest(x.spark, root)
+    write_version(new if stored is None else insert_if_absent(stored, new, CYCLE_KEY), root)
+    return read_latest(x.spark, root).filter(F.col("assigned_on") == as_date(as_of))

@@ -11,11 +11,12 @@ questions with no shuffle of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import first_match
 from workwarrant.operators.sizing import broadcast_if_small
+from workwarrant.session import saved
 from workwarrant.sources.extracts import Extracts
 
 #: Intents with the wording that shows them, the most telling first.
@@ -89,9 +90,58 @@ def tag_questions(x: Extracts, questions: DataFrame, text_col: str = "question")
     )
 
 
-def question_intent_tag(x: Extracts, conversations: DataFrame) -> DataFrame:
-    """Tag every user turn of the stored conversations."""
-    questions = conversations.filter(F.col("role") == "user").select(
-        "conv_id", "turn", F.col("text").alias("question")
-    )
-    return tag_questions(x, questions)
+RUN = r"[\p{L}\p{N}]+"
+
+
+def plain(text: Column) -> Column:
+    """Small letters, and one space for any white space."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+
+
+def words(text: Column) -> Column:
+    """The runs of letters and digits of a text."""
+    return F.regexp_extract_all(text, F.lit(RUN), F.lit(0))
+
+
+def names_in_questions(questions: DataFrame, names: DataFrame) -> DataFrame:
+    """``question_id`` and each ``name`` that stands in it as a whole, once.
+
+    ``names`` has distinct plain names.  Every run of words in a question that is no longer than the longest
+    name is looked up among the names' words; only what is found is compared letter by letter.
+    """
+    listed = names.select("name", F.array_join(words(F.col("name")), " ").alias("key"), F.size(words(F.col("name"))).alias("n")).filter("n > 0")
+    longest = listed.agg(F.max("n")).first()[0] or 1
+    text = questions.select("question_id", plain(F.col("question")).alias("text")).withColumn("words", words(F.col("text")))
+    starts = F.sequence(F.lit(1), F.size("words"))
+    part = lambda i, n: F.array_join(F.slice("words", i, n), " ")
+    spans = F.array_distinct(F.flatten(F.transform(starts, lambda i: F.array(*[part(i, F.lit(n)) for n in range(1, longest + 1)]))))
+    hits = text.filter(F.size("words") > 0).select("question_id", "text", F.explode(spans).alias("key")).join(listed, "key")
+    edge = "[^\\p{L}\\p{N}]"
+    whole = F.concat(F.lit(f"(^|{edge})\\Q"), F.replace("name", F.lit("\\E"), F.lit("")), F.lit(f"\\E($|{edge})"))
+    return hits.filter(F.rlike("text", whole)).select("question_id", "name").distinct()
+
+
+def question_person_link(x: Extracts, questions: DataFrame) -> DataFrame:
+    """Whom each question names: how many people, and the one meant, if that is clear.
+
+    Among several people of that name, the only one at the asker's own location is meant.  People are
+    counted per name and location before they meet the questions, so common names cost no more than rare ones.
+    """
+    people = x.people.filter("name is not null").select(plain(F.col("name")).alias("name"), F.col("locationname").alias("location"), "id")
+    count = lambda *keys: people.groupBy(*keys).agg(F.count("*").alias("n"), F.min("id").alias("one"))
+    asked = questions.select("question_id", "asked_by")
+    askers = asked.join(x.people.select(F.col("id").alias("asked_by"), F.col("locationname").alias("location")), "asked_by")
+    found = saved(names_in_questions(questions, people.select("name").distinct()))
+    named = found.join(count("name"), "name").groupBy("question_id").agg(F.sum("n").alias("people_named"), F.min("one").alias("only"))
+    near = found.join(askers, "question_id").join(count("name", "location"), ["name", "location"])
+    near = near.groupBy("question_id").agg(F.sum("n").alias("near"), F.min("one").alias("neighbour"))
+    meant = F.when(F.col("people_named") == 1, F.col("only")).when(F.col("near") == 1, F.col("neighbour"))
+    rows = asked.join(named, "question_id").join(near, "question_id", "left")
+    return rows.select("question_id", "asked_by", "people_named", meant.alias("employee_id"))
+
+
+def question_intent_tag(x: Extracts) -> DataFrame:
+    """Every stored question with its intent, the site and credential it mentions, and the person it asks for."""
+    questions = x.raw("stored_question")
+    people = question_person_link(x, questions).drop("asked_by")
+    return tag_questions(x, questions).join(people, "question_id", "left")

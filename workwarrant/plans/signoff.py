@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import DEFAULT_AS_OF, HELD_STATES, as_date, held_on
+from workwarrant.operators.chains import follow_links
 from workwarrant.operators.versioned import insert_if_absent
 from workwarrant.plans.clearance import states_wide
 from workwarrant.sources.extracts import Extracts
@@ -139,6 +140,16 @@ def acknowledgment_backfill(stored: DataFrame, receipts: DataFrame, attestations
     return insert_if_absent(stored, new, ["document_ref"])
 
 
+def acknowledgment_standing(records: DataFrame) -> DataFrame:
+    """For each record the one that stands in its place after all corrections, and how many there were.
+
+    Both are null where a correction never landed, or where corrections name each other in a circle.
+    """
+    links = records.select(F.col("acknowledgment_id").alias("id"), F.col("superseded_by").alias("next"))
+    stands = follow_links(links).select(F.col("id").alias("acknowledgment_id"), F.col("end").alias("standing_id"), F.col("steps").alias("corrections"))
+    return records.select("acknowledgment_id", "document_ref").join(stands, "acknowledgment_id", "left")
+
+
 def acknowledgment_live(x: Extracts, acks: DataFrame) -> DataFrame:
     people = x.people.select(F.col("id").alias("employee_id"), F.col("name").alias("employee_name"),
                              F.col("locationname").alias("location"))

@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
 from workwarrant.plans import (
+    access,
+    alerts,
+    changes,
     clearance,
     compliance,
     corpus,
     crew,
+    findings,
+    foresight,
     lapse,
     lapse_jobs,
     learning,
@@ -436,10 +441,18 @@ def policy_assignment_expand(spark: SparkSession, folder: str, as_of: Date = DEF
     return learning.policy_assignment_expand(Extracts(spark, folder), as_of)
 
 
+def learning_cycle_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return learning.learning_cycle_run(Extracts(spark, folder), as_of)
+
+
 # ------------------------------------------------------------------ questions
 def question_intent_tag(spark: SparkSession, folder: str) -> DataFrame:
+    return questions.question_intent_tag(Extracts(spark, folder))
+
+
+def question_person_link(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
-    return questions.question_intent_tag(x, x.raw("conversations"))
+    return questions.question_person_link(x, x.raw("stored_question"))
 
 
 # ------------------------------------------------------------------ cards
@@ -447,6 +460,35 @@ def credential_card(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_O
     return signoff.credential_card(Extracts(spark, folder), as_of)
 
 
+def acknowledgment_standing(spark: SparkSession, folder: str) -> DataFrame:
+    return signoff.acknowledgment_standing(Extracts(spark, folder).raw("acknowledgment"))
+
+
+# ------------------------------------------------------------------ findings, alerts and changes
+def finding_register_refresh(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return findings.finding_register_refresh(Extracts(spark, folder), as_of)
+
+
+def alert_response_apply(spark: SparkSession, folder: str) -> DataFrame:
+    return alerts.alert_response_apply(Extracts(spark, folder))
+
+
+def clearance_change_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF, prior: Date = dt.date(2025, 8, 31)) -> DataFrame:
+    return changes.clearance_change_run(Extracts(spark, folder), as_of, prior)
+
+
+def lapse_before_shift(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return foresight.lapse_before_shift(Extracts(spark, folder), as_of)
+
+
+def cover_runout(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return foresight.cover_runout(Extracts(spark, folder), as_of)
+
+
+def viewer_report_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return access.viewer_report_run(Extracts(spark, folder), as_of)
+
+
 # ------------------------------------------------------------------ glossary
 def glossary(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return compliance.glossary(Extracts(spark, folder), as_of)

@@ -9,7 +9,7 @@ same settings on ``local[N]``.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 BASE_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -77,6 +77,12 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from the written rows."""
+    work_dir(df.sparkSession, "")
+    return df.checkpoint()
+
+
 def tag(*parts: object) -> str:
     """A short stable name for a folder derived from its inputs."""
     import hashlib

@@ -103,6 +103,14 @@ class Extracts:
     def incidents(self) -> DataFrame:
         return silver.clean_strings(self.raw("recordable_incident"))
 
+    @cached_property
+    def evaluations(self) -> DataFrame:
+        return silver.clean_strings(self.raw("practical_evaluation"))
+
+    @cached_property
+    def acknowledgments(self) -> DataFrame:
+        return silver.clean_strings(self.raw("acknowledgment"))
+
     # dimensions of fixed size: broadcast after a size check
     @cached_property
     def qualification(self) -> DataFrame:

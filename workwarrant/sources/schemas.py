@@ -61,5 +61,19 @@ RAW_SCHEMAS: dict[str, str] = {
         "incident_on date, work_center_id string, classification string, days_away int, "
         "days_restricted int, description string"
     ),
+    "acknowledgment": _schema(
+        "acknowledgment_id bigint, employee_id string, qualification_id string, policy_id string, subject string, "
+        "kind string, statement string, signed_on timestamp, method string, signed_by_name string, "
+        "proxy_for string, trainer_name string, location string, document_ref string, superseded_by bigint"
+    ),
+    "practical_evaluation": _schema(
+        "practical_evaluation_id bigint, employee_id string, qualification_id string, evaluated_on date, "
+        "evaluator_name string, outcome string"
+    ),
+    "stored_question": _schema("question_id bigint, asked_by string, asked_at timestamp, question string"),
+    "finding_register": _schema(
+        "finding_id bigint, finding_type string, location string, employee_id string, qualification_id string, "
+        "opened_on date, closed_on date"
+    ),
     "conversations": _schema("conv_id bigint, turn bigint, role string, text string"),
 }
