@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from workwarrant.plans import learning, trend
 
 PEOPLE = "id string, workforce string, deptname string, careerleveldescription string, jobentrydate date"
@@ -43,3 +45,14 @@ def test_part_weeks_are_left_out_and_stocks_come_from_the_last_day_with_shifts(s
     week = weeks[0]
     assert (week.scheduled_shifts, week.lapsed, week.renewed_on_time) == (60, 7, 14)
     assert (week.people_assessed, week.people_covered) == (11, 3)
+
+
+def test_network_adds_up_sites_and_keeps_the_baseline_apart(spark):
+    monday = dt.date(2025, 1, 6)
+    rows = [(monday, "A", 100, 7, 10, 8, 5, 4.0, True), (monday, "B", 50, 3, 10, 1, 2, 7.0, False), (dt.date(2024, 12, 30), "A", 5, 1, 1, 1, 1, None, False)]
+    daily = spark.createDataFrame(rows, "snapshot_on date, location string, scheduled_shifts long, blocked long, people_assessed long, people_covered long, "
+                                        "findings_open long, median_days_to_close double, is_onboarded boolean")
+    zeros = {c: F.lit(0) for c in trend.FLOWS if c not in daily.columns}
+    week, = trend.trend_network_of(trend.trend_weekly_of(daily.withColumns(zeros)), "A").collect()
+    assert (week.week_of, week.scheduled_shifts, week.findings_open, week.sites_onboarded) == (monday, 150, 7, 1)
+    assert (week.coverage_pct, week.baseline_coverage_pct, week.blocked_per_100_shifts, week.median_days_to_close) == (45.0, 80.0, 6.7, 5.5)

@@ -3,37 +3,32 @@ competent-person designations, the per-person training matrix, audit findings,
 written programs and the site checklist.
 
 Every per-person section is aggregated on the person and left-joined to the
-roster; findings are a union of independent generators, each a filter or an
-anti join, so the whole audit is a handful of keyed passes.
+roster.  A matrix row lists all objections to a person, so findings about people
+are one pass over the matrix.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import DEFAULT_AS_OF, as_date, first_match
+from workwarrant.plans.findings import evaluations_overdue
 from workwarrant.plans.network import coverage_depth
-from workwarrant.plans.roster import credential_counts, requirement_as_of_now, sorted_list_text
+from workwarrant.plans.roster import credential_counts, sorted_list_text
+from workwarrant.plans.runs import export_csv
 from workwarrant.sources.extracts import Extracts
 
-# Audit status in citation order: the first failing check names the status.
-AUDIT_ORDER = [
-    "GAP",
-    "HAZWORK_EXPIRED",
-    "EVALUATION_OVERDUE",
-    "HAZWORK_REEVAL_OVERDUE",
-    "NO_HAZCOM",
-    "NO_OUTREACH_CARD",
-    "SUPERVISOR_NO_30HR",
-    "COMPLETE",
-]
-# Findings in citation order: those about people first, then those about sites.
-FINDING_ORDER = [
-    "CREDENTIAL_GAP", "HAZWORK", "PRACTICAL_EVALUATION", "HAZCOM", "OUTREACH", "COMPETENT_PERSON", "WRITTEN_PROGRAM",
-]
+#: What may be found wrong, the gravest first, and how grave it is.
+SEVERITY = {
+    "CREDENTIAL": "HIGH", "HAZWORK": "HIGH", "PRACTICAL_EVALUATION": "MEDIUM", "HAZCOM": "MEDIUM",
+    "COMPETENT_PERSON": "MEDIUM", "WRITTEN_PROGRAM": "MEDIUM", "OUTREACH": "LOW",
+}
+#: Outreach courses and what their card's columns begin with.
+COURSES = {"OSHA_10": "card10", "OSHA_30": "card30"}
 EXPIRING_DAYS = 60
 
 
@@ -62,38 +57,21 @@ def hazwork_status_of(hazwork: DataFrame, x: Extracts, as_of: dt.date = DEFAULT_
 
 
 def outreach_pivot(cards: DataFrame) -> DataFrame:
-    """One row per person: date, serial and trainer of the 10-hour and 30-hour cards."""
-    aggs = []
-    for course, tag in [("OSHA_10", "osha10"), ("OSHA_30", "osha30")]:
-        hit = F.col("course") == course
-        aggs += [
-            F.max(F.when(hit, F.col("completed_on"))).alias(f"{tag}_on"),
-            F.max(F.when(hit, F.col("card_serial"))).alias(f"{tag}_serial"),
-            F.max(F.when(hit, F.col("trainer_name"))).alias(f"{tag}_trainer"),
-        ]
-    return cards.groupBy("employee_id").agg(*aggs)
-
-
-def practical_overdue(x: Extracts, evaluations: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Required credentials with a recurring practical evaluation and no PASS inside the cycle."""
-    today = as_date(as_of)
-    q = x.qualification.filter(F.col("practical_evaluation_months").isNotNull()).select(
-        "qualification_id", F.col("name").alias("qname"), "practical_evaluation_months"
-    )
-    need = requirement_as_of_now(x, as_of).join(q, "qualification_id")
-    passes = evaluations.filter(F.col("outcome") == "PASS").select("employee_id", "qualification_id", "evaluated_on")
-    n = need.alias("n")
-    p = passes.alias("p")
-    overdue = n.join(
-        p,
-        (F.col("n.employee_id") == F.col("p.employee_id"))
-        & (F.col("n.qualification_id") == F.col("p.qualification_id"))
-        & (F.col("p.evaluated_on") > F.add_months(today, -F.col("n.practical_evaluation_months"))),
-        "left_anti",
-    )
-    return overdue.groupBy("employee_id").agg(
-        sorted_list_text(F.collect_set("qname")).alias("practical_overdue_list"),
-        F.count("*").alias("practical_overdue_count"),
+    """One row per person: date, serial and trainer of the latest 10-hour and 30-hour cards."""
+    latest = F.max(F.struct("completed_on", "card_serial", "trainer_name"))
+    wide = cards.groupBy("employee_id").pivot("course", list(COURSES)).agg(latest)
+    return wide.select("employee_id", *[
+        F.col(f"{course}.{c}").alias(f"{short}_{name}")
+        for course, short in COURSES.items()
+        for c, name in (("completed_on", "on"), ("card_serial", "serial"), ("trainer_name", "trainer"))
+    ])
+
+
+def practical_overdue(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per person, the names of credentials whose practical evaluation is overdue."""
+    names = x.qualification.select("qualification_id", "name")
+    return evaluations_overdue(x, as_of).join(names, "qualification_id").groupBy("employee_id").agg(
+        sorted_list_text(F.collect_set("name")).alias("practical_overdue"), F.count("*").alias("evaluations_overdue"),
     )
 
 
@@ -104,83 +82,47 @@ def competent_for(designations: DataFrame) -> DataFrame:
     )
 
 
-def _ilike_any(col: Column, words: list[str]) -> Column:
-    low = F.lower(col)
-    cond = F.lit(False)
-    for w in words:
-        cond = cond | F.coalesce(low.contains(w), F.lit(False))
-    return cond
+def mentions(column: str, *words: str) -> Column:
+    """Whether a text has any of some words, in any case; a missing text has none."""
+    return F.coalesce(F.lower(column).rlike("|".join(words)), F.lit(False))
 
 
-def training_matrix(x: Extracts, cards: DataFrame, evaluations: DataFrame, designations: DataFrame,
-                    hazwork: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """One audit row per active person with the status an inspector's spot check would give."""
-    people = x.active_people
-    creds = credential_counts(x, as_of).select(
-        "employee_id",
-        F.col("required_count").alias("credentials_required"),
-        F.col("held_count").alias("credentials_held"),
-        "missing_list",
-    )
-    haz = hazwork_status_of(hazwork, x, as_of).select(
-        "employee_id",
-        F.col("craft").alias("hazwork_craft"),
-        F.col("is_safety_related").alias("hazwork_regulated"),
-        F.col("not_applicable_reason").alias("hazwork_na_reason"),
-        F.col("expires_on").alias("hazwork_expires_on"),
-        "hazwork_status",
-    )
-    rows = (
-        people.select(
-            F.col("locationname").alias("location"),
-            F.col("id").alias("employee_id"),
-            F.col("name").alias("employee_name"),
-            F.col("descr").alias("job_description"),
-            F.col("deptname").alias("department"),
-            F.col("supvid").alias("supervisor_id"),
-            F.col("supvname").alias("supervisor_name"),
-            "careerleveldescription",
-            "hazcom_trained_on",
-        )
-        .join(outreach_pivot(cards), "employee_id", "left")
-        .join(creds, "employee_id", "left")
-        .join(practical_overdue(x, evaluations, as_of), "employee_id", "left")
-        .join(competent_for(designations), "employee_id", "left")
-        .join(haz, "employee_id", "left")
-    )
-    supervisory = _ilike_any(F.col("job_description"), ["supervisor", "manager"]) | _ilike_any(
-        F.col("careerleveldescription"), ["supervisor", "leadership"]
-    )
-    needs_30 = _ilike_any(F.col("job_description"), ["supervisor"]) | _ilike_any(
-        F.col("careerleveldescription"), ["supervisor", "leadership"]
-    )
-    required = F.coalesce("credentials_required", F.lit(0))
-    held = F.coalesce("credentials_held", F.lit(0))
-    overdue = F.coalesce("practical_overdue_count", F.lit(0))
-    safety = F.coalesce("hazwork_regulated", F.lit(False))
-    status = first_match(
-        [
-            (required > held, F.lit("GAP")),
-            (safety & (F.col("hazwork_status") == "EXPIRED"), F.lit("HAZWORK_EXPIRED")),
-            (overdue > 0, F.lit("EVALUATION_OVERDUE")),
-            (safety & (F.col("hazwork_status") == "OVERSIGHT_OVERDUE"), F.lit("HAZWORK_REEVAL_OVERDUE")),
-            (F.col("hazcom_trained_on").isNull(), F.lit("NO_HAZCOM")),
-            (F.col("osha10_on").isNull() & F.col("osha30_on").isNull(), F.lit("NO_OUTREACH_CARD")),
-            (needs_30 & F.col("osha30_on").isNull(), F.lit("SUPERVISOR_NO_30HR")),
-        ],
-        F.lit("COMPLETE"),
-    )
-    return rows.select(
-        "location", "employee_id", "employee_name", "job_description", "department", "supervisor_id",
-        "supervisor_name", "careerleveldescription", supervisory.alias("is_supervisory"),
-        "osha10_on", "osha10_serial", "osha10_trainer", "osha30_on", "osha30_serial", "osha30_trainer",
-        required.cast("bigint").alias("credentials_required"), held.cast("bigint").alias("credentials_held"),
-        "missing_list", overdue.cast("bigint").alias("practical_overdue_count"), "practical_overdue_list",
-        "competent_for", "hazcom_trained_on", F.col("hazcom_trained_on").isNotNull().alias("hazcom_trained"),
-        "hazwork_craft", "hazwork_regulated", "hazwork_na_reason", "hazwork_expires_on",
-        F.coalesce("hazwork_status", F.lit("NO_RECORD")).alias("hazwork_status"),
-        status.alias("audit_status"),
-    )
+def training_matrix(x: Extracts, cards: DataFrame, designations: DataFrame, hazwork: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Each active person's training record and ``objections``: all that an inspector would object to, the gravest first.
+
+    ``status`` is the first objection, or ``IN_ORDER``.
+    """
+    who = x.active_people.select(
+        F.col("id").alias("employee_id"), F.col("name").alias("worker"), F.col("descr").alias("job_title"), F.col("deptname").alias("department"),
+        F.col("locationname").alias("location"), F.col("supvname").alias("supervisor"), "hazcom_trained_on",
+        (mentions("descr", "supervisor", "manager") | mentions("careerleveldescription", "supervisor", "leadership")).alias("supervisory_role"),
+    )
+    authorized = hazwork_status_of(hazwork, x, as_of).filter("is_safety_related").select(
+        "employee_id", F.struct("craft", F.col("hazwork_status").alias("state"), "expires_on").alias("authorization")
+    )
+    record = who
+    for part in (credential_counts(x, as_of), practical_overdue(x, as_of), outreach_pivot(cards), competent_for(designations), authorized):
+        record = record.join(part, "employee_id", "left")
+    record = record.fillna(0, ["required_count", "held_count", "evaluations_overdue"])
+    wrong = {
+        "CREDENTIAL": F.col("held_count") < F.col("required_count"),
+        "HAZWORK": F.col("authorization.state").isin("EXPIRED", "OVERSIGHT_OVERDUE", "NOT_QUALIFIED"),
+        "PRACTICAL_EVALUATION": F.col("evaluations_overdue") > 0,
+        "HAZCOM": F.col("hazcom_trained_on").isNull(),
+        "OUTREACH": F.col("card30_on").isNull() & (F.col("supervisory_role") | F.col("card10_on").isNull()),
+    }
+    objections = F.array_compact(F.array(*[F.when(wrong[kind], kind) for kind in SEVERITY if kind in wrong]))
+    record = record.withColumn("objections", objections).withColumn("status", F.coalesce(F.get("objections", F.lit(0)), F.lit("IN_ORDER")))
+    return record.withColumnsRenamed({"required_count": "credentials_required", "held_count": "credentials_held", "missing_list": "not_held"})
+
+
+def training_matrix_csv_export(matrix: DataFrame, folder: str) -> DataFrame:
+    """Write the matrix as one CSV file for inspectors, and return the file read back as text."""
+    yes = lambda c: F.when(c, "yes").otherwise("no")
+    return export_csv(matrix.select(
+        "employee_id", "worker", "job_title", "department", "location", "supervisor", yes(F.col("supervisory_role")).alias("supervisory_role"),
+        yes(F.col("hazcom_trained_on").isNotNull()).alias("hazcom_trained"), "credentials_held", "credentials_required", "not_held", "practical_overdue", "status",
+    ), folder)
 
 
 def written_program_overdue(programs: DataFrame, x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -196,71 +138,26 @@ def written_program_overdue(programs: DataFrame, x: Extracts, as_of: dt.date = D
     )
 
 
-def _finding(df: DataFrame, family: str, severity: str, text: Column, employee: Column, location: Column,
-             subject: Column) -> DataFrame:
-    return df.select(
-        F.lit(family).alias("family"),
-        F.lit(severity).alias("severity"),
-        location.alias("location"),
-        employee.alias("employee_id"),
-        subject.alias("subject"),
-        text.alias("finding"),
-    )
-
-
-def audit_finding(x: Extracts, matrix: DataFrame, designations: DataFrame, programs: DataFrame,
-                  as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Findings of seven rule families, each with person or site, severity and text.
-
-    Each family looks at its own columns of the matrix, so one person can have several findings.
-    """
-    m = matrix
-    none = F.lit(None).cast("string")
-    gaps = _finding(
-        m.filter(F.col("missing_list").isNotNull()), "CREDENTIAL_GAP", "HIGH",
-        F.concat(F.lit("Missing or invalid: "), F.col("missing_list")), F.col("employee_id"), F.col("location"),
-        F.col("employee_name"),
-    )
-    haz = _finding(
-        m.filter(F.col("hazwork_regulated") & F.col("hazwork_status").isin("EXPIRED", "OVERSIGHT_OVERDUE", "NOT_QUALIFIED")),
-        "HAZWORK", "HIGH",
-        F.concat(F.lit("High-hazard authorization: "), F.translate(F.lower("hazwork_status"), "_", " ")),
-        F.col("employee_id"), F.col("location"), F.col("employee_name"),
-    )
-    evals = _finding(
-        m.filter(F.col("practical_overdue_count") > 0), "PRACTICAL_EVALUATION", "MEDIUM",
-        F.concat(F.lit("Practical evaluation overdue: "), F.col("practical_overdue_list")),
-        F.col("employee_id"), F.col("location"), F.col("employee_name"),
-    )
-    hazcom = _finding(
-        m.filter(~F.col("hazcom_trained")), "HAZCOM", "MEDIUM", F.lit("No hazard communication training on record"),
-        F.col("employee_id"), F.col("location"), F.col("employee_name"),
-    )
-    no_card = F.col("osha10_on").isNull() & F.col("osha30_on").isNull()
-    outreach = _finding(
-        m.filter(no_card | (F.col("is_supervisory") & F.col("osha30_on").isNull())), "OUTREACH", "LOW",
-        F.when(no_card, F.lit("No outreach card on record")).otherwise(F.lit("Supervisor without a 30-hour card")),
-        F.col("employee_id"), F.col("location"), F.col("employee_name"),
-    )
+def audit_finding(x: Extracts, matrix: DataFrame, designations: DataFrame, programs: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """All objections to people, in one pass over the matrix, and those to sites: missing competent persons and stale programs."""
+    said = {
+        "CREDENTIAL": F.concat(F.lit("Not held: "), F.col("not_held")),
+        "HAZWORK": F.concat(F.lit("High-hazard authorization "), F.lower(F.replace("authorization.state", F.lit("_"), F.lit(" ")))),
+        "PRACTICAL_EVALUATION": F.concat(F.lit("Practical evaluation overdue: "), F.col("practical_overdue")),
+        "HAZCOM": F.lit("No hazard communication training on record"),
+        "OUTREACH": F.when(F.col("card10_on").isNull(), "No outreach card on record").otherwise("Supervisor without a 30-hour card"),
+    }
+    text = first_match([(F.col("family") == kind, words) for kind, words in said.items()], F.lit(None))
+    people = matrix.withColumn("family", F.explode("objections")).select("family", "location", "employee_id", F.col("worker").alias("subject"), text.alias("finding"))
     site = x.site.select("site_id", F.col("locationname").alias("location"))
-    need_cp = coverage_depth(x, as_of).join(x.qualification.filter(F.col("requires_competent_person")).select("qualification_id"),
-           "qualification_id").join(site, "location")
-    open_cp = designations.filter(F.col("ended_on").isNull()).select("site_id", "qualification_id").distinct()
-    cp_missing = _finding(
-        need_cp.join(open_cp, ["site_id", "qualification_id"], "left_anti"), "COMPETENT_PERSON", "MEDIUM",
-        F.concat(F.lit("No competent person designated for "), F.col("qualification_name")),
-        none, F.col("location"), F.col("qualification_name"),
-    )
-    programs_due = written_program_overdue(programs, x, as_of)
-    prog = _finding(
-        programs_due, "WRITTEN_PROGRAM", "MEDIUM",
-        F.concat(F.lit("Written program '"), F.col("name"), F.lit("' review overdue")),
-        none, F.col("location"), F.col("name"),
-    )
-    return (
-        gaps.unionByName(haz).unionByName(evals).unionByName(hazcom).unionByName(outreach)
-        .unionByName(cp_missing).unionByName(prog).distinct()
-    )
+    expert = x.qualification.filter("requires_competent_person").select("qualification_id")
+    named = designations.filter("ended_on is null").select("site_id", "qualification_id")
+    vacant = coverage_depth(x, as_of).join(expert, "qualification_id").join(site, "location").join(named, ["site_id", "qualification_id"], "left_anti")
+    sites = vacant.select(F.lit("COMPETENT_PERSON").alias("family"), "location", F.col("qualification_name").alias("subject"), F.lit("Nobody is designated as competent person").alias("finding"))
+    stale = written_program_overdue(programs, x, as_of)
+    stale = stale.select(F.lit("WRITTEN_PROGRAM").alias("family"), "location", F.col("name").alias("subject"), F.lit("Review of the written program is overdue").alias("finding"))
+    severity = F.create_map(*[F.lit(v) for pair in SEVERITY.items() for v in pair])
+    return people.unionByName(sites.unionByName(stale), allowMissingColumns=True).withColumn("severity", severity[F.col("family")])
 
 
 def site_checklist(x: Extracts, items: DataFrame, results: DataFrame, actions: DataFrame) -> DataFrame:
@@ -288,50 +185,30 @@ def checklist_summary(checklist: DataFrame) -> DataFrame:
     )
 
 
-def audit_summary(matrix: DataFrame, findings: DataFrame, x: Extracts, programs_due: DataFrame,
-                  checklist: DataFrame, acks_live: DataFrame, acks_missing: DataFrame) -> DataFrame:
-    """Fourteen headline counters (signatures counted in full)."""
-    st = F.col("audit_status")
-    m = matrix.agg(
-        F.count("*").alias("people"),
-        F.count_if(st == "COMPLETE").alias("complete"),
-        F.count_if(st == "GAP").alias("with_gap"),
-        F.count_if(F.col("hazwork_status").isin("EXPIRED", "OVERSIGHT_OVERDUE")).alias("hazwork_issues"),
-        F.count_if(F.col("practical_overdue_count") > 0).alias("evaluations_overdue"),
-        F.count_if(~F.col("hazcom_trained")).alias("no_hazcom"),
-    )
-    f = findings.agg(
-        F.count("*").alias("findings"), F.count_if(F.col("severity") == "HIGH").alias("findings_high")
-    )
-    inc = x.incidents.agg(F.count("*").alias("incidents"))
-    prog = programs_due.agg(F.count("*").alias("programs_overdue"))
-    chk = checklist_summary(checklist).select(
-        F.col("failed").alias("checklist_failed"), F.col("checked").alias("checklist_checked")
-    )
-    sig = acks_live.agg(F.count("*").alias("signatures_live")).crossJoin(
-        acks_missing.agg(F.count("*").alias("signatures_missing"))
-    )
-    return m.crossJoin(f).crossJoin(inc).crossJoin(prog).crossJoin(chk).crossJoin(sig)
-
-
-def audit_rank(status: Column) -> Column:
-    return first_match([(status == s, F.lit(i)) for i, s in enumerate(AUDIT_ORDER)], F.lit(len(AUDIT_ORDER)))
+def audit_summary(matrix: DataFrame, findings: DataFrame, incidents: DataFrame, checklist: DataFrame, signed: DataFrame, unsigned: DataFrame) -> DataFrame:
+    """Fourteen headline counters: people, those in order, findings by family and severity, incidents, checklist items and signatures."""
+    family = lambda kind: F.count_if(F.col("family") == kind)
+    parts = [
+        matrix.agg(F.count("*").alias("people"), F.count_if(F.col("status") == "IN_ORDER").alias("in_order")),
+        findings.agg(*[family(kind).alias(f"{kind.lower()}_findings") for kind in SEVERITY], F.count_if(F.col("severity") == "HIGH").alias("high_findings")),
+        incidents.agg(F.count("*").alias("incidents")),
+        checklist_summary(checklist).select(F.col("failed").alias("checklist_failed")),
+        signed.agg(F.count("*").alias("signatures")),
+        unsigned.agg(F.count("*").alias("signatures_missing")),
+    ]
+    return reduce(DataFrame.crossJoin, parts)
 
 
 def audit_matrix_ordered(matrix: DataFrame, findings: DataFrame) -> DataFrame:
-    """The matrix rows (section 1) and after them the findings (section 2), both in citation order.
+    """The matrix rows (section 1) and after them the findings (section 2), both the gravest first.
 
     Findings about a site have no person's name and come last.
     """
-    people = matrix.withColumn("section", F.lit(1)).withColumn("_rank", audit_rank(F.col("audit_status")))
-    family = first_match([(F.col("family") == f, F.lit(i)) for i, f in enumerate(FINDING_ORDER)], F.lit(len(FINDING_ORDER)))
-    name = F.when(F.col("employee_id").isNotNull(), F.col("subject"))
-    found = findings.withColumn("section", F.lit(2)).withColumn("_rank", family).withColumn("employee_name", name)
+    order = lambda column: F.coalesce(F.nullif(F.array_position(F.array(*map(F.lit, SEVERITY)), F.col(column)), F.lit(0)), F.lit(99))
+    people = matrix.withColumn("section", F.lit(1)).withColumn("place", order("status"))
+    found = findings.withColumn("section", F.lit(2)).withColumn("place", order("family")).withColumn("worker", F.when(F.col("employee_id").isNotNull(), F.col("subject")))
     rows = people.unionByName(found, allowMissingColumns=True)
-    return rows.orderBy(
-        "section", (F.col("employee_id").isNull()), "_rank", F.col("employee_name").asc_nulls_last(), "employee_id",
-        "location", "subject",
-    ).drop("_rank")
+    return rows.orderBy("section", F.col("employee_id").isNull(), "place", F.col("worker").asc_nulls_last(), "employee_id", "location", "subject").drop("place")
 
 
 def glossary_terms(x: Extracts) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import DEFAULT_AS_OF, HELD_STATES, as_date, verdict_of_rank, verdict_rank
 from workwarrant.plans.clearance import _first_exercised, clearance_wide, reason_column, states_wide
+from workwarrant.plans.lapse_jobs import risk_on
 from workwarrant.session import work_dir
 from workwarrant.sources.extracts import Extracts
 
@@ -63,28 +64,26 @@ def crew_seats(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def _risk_scores(x: Extracts, as_of: dt.date) -> DataFrame:
-    """Stored lapse scores of the latest scoring run; pairs without a stored score count as unscored."""
-    from workwarrant.plans.lapse_jobs import stored_risk
-
-    return stored_risk(x)
-
-
-def crew_pool(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seats: DataFrame | None = None,
-              risk: DataFrame | None = None) -> DataFrame:
-    seats = crew_seats(x, as_of) if seats is None else seats
-    risk = _risk_scores(x, as_of) if risk is None else risk
+def qualified_workers(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Active people who hold any regulated credential, with their plant and sorted credentials."""
     held = (
         states_wide(x, as_of)
         .filter(F.col("is_regulated") & F.col("state").isin(*HELD_STATES))
         .groupBy("employee_id")
         .agg(F.array_sort(F.collect_set("qualification_id")).alias("held"))
     )
-    workers = x.active_people.select(
+    return x.active_people.select(
         F.col("id").alias("employee_id"),
         F.col("locationname").alias("plant"),
         supervisory(F.col("careerleveldescription")).alias("supervisory"),
     ).join(held, "employee_id")
+
+
+def crew_pool(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seats: DataFrame | None = None,
+              risk: DataFrame | None = None) -> DataFrame:
+    seats = crew_seats(x, as_of) if seats is None else seats
+    risk = risk_on(x, as_of) if risk is None else risk
+    workers = qualified_workers(x, as_of)
     plant_days = seats.select("work_date", "plant").distinct()
     pool = plant_days.join(workers, "plant")
     demanded = seats.select("work_date", "plant", F.explode("required").alias("qualification_id")).distinct()

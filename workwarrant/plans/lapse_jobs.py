@@ -20,15 +20,21 @@ from workwarrant.session import tag, work_dir
 from workwarrant.sources.extracts import Extracts
 
 _FITTED: dict[tuple[str, int], tuple[PipelineModel, DataFrame, DataFrame]] = {}
+SOURCES = ["employee_qualification", "hr_employee", "qualification", "training_enrolment", "schedule_history"]
+
+
+def model_folder(x: Extracts, seed: int) -> str:
+    """Where the model of these extracts, as they are now, is stored."""
+    return work_dir(x.spark, f"models/lapse/{tag(x.folder, x.stamp(*SOURCES))}/{lapse.model_version(seed)}")
 
 
 def fitted(x: Extracts, seed: int = 42) -> tuple[PipelineModel, DataFrame, DataFrame]:
-    key = (x.folder, seed)
+    key = (model_folder(x, seed), seed)
     if key not in _FITTED:
         model, train, test = lapse.fit_model(x, seed)
-        path = work_dir(x.spark, f"models/lapse/{lapse.model_version(seed)}")
-        model.write().overwrite().save(path)
+        model.write().overwrite().save(f"{key[0]}/model")
         _FITTED[key] = (model, train, test)
+        feature_importance(x, seed).write.mode("overwrite").parquet(f"{key[0]}/importance")
     return _FITTED[key]
 
 
@@ -87,7 +93,9 @@ def lapse_scoring_run(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seed: int = 4
     root = table or risk_table(x)
     base = read_latest(x.spark, root)
     write_version(keyed_upsert(base, rows, ["employee_id", "qualification_id"]), root)
-    return rows
+    run = read_latest(x.spark, root).join(rows.select("employee_id", "qualification_id"), ["employee_id", "qualification_id"], "left_semi")
+    write_version(highest(run).withColumn("scored_on", F.lit(as_of)), f"{root}-report")
+    return run
 
 
 def risk_table(x: Extracts) -> str:
@@ -95,12 +103,13 @@ def risk_table(x: Extracts) -> str:
     return work_dir(x.spark, f"tables/lapse_risk/{tag(x.folder)}")
 
 
-def stored_risk(x: Extracts) -> DataFrame:
-    """The latest stored scores (empty when no scoring run has been stored yet)."""
+def risk_on(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The scores of the scoring run at ``as_of``, which is made if there was none."""
     stored = read_latest(x.spark, risk_table(x))
-    if stored is None:
-        return x.spark.createDataFrame([], "employee_id string, qualification_id string, lapse_risk double")
-    return stored.select("employee_id", "qualification_id", "lapse_risk")
+    scored = stored.filter(F.col("scored_on") == F.lit(as_of)) if stored is not None else None
+    if scored is None or scored.isEmpty():
+        scored = lapse_scoring_run(x, as_of)
+    return scored.select("employee_id", "qualification_id", "lapse_risk")
 
 
 def value_explanation(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seed: int = 42) -> DataFrame:
@@ -109,7 +118,11 @@ def value_explanation(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seed: int = 4
 
 
 def top_risk(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, seed: int = 42, n: int = 12) -> DataFrame:
-    scored = scored_pairs(x, as_of, seed)
+    return highest(scored_pairs(x, as_of, seed), n)
+
+
+def highest(scored: DataFrame, n: int = 12) -> DataFrame:
+    """The ``n`` highest scores in order, each with the mean of all."""
     mean = scored.agg(F.avg("lapse_risk").alias("mean_risk"))
     top = (
         scored.orderBy(F.col("lapse_risk").desc(), "employee_id", "qualification_id")

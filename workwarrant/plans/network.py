@@ -187,7 +187,7 @@ def upcoming_training(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     sessions = x.sessions
     site = x.site.select("site_id", F.col("locationname").alias("location"))
     enrolled = (
-        x.enrolment.filter(F.col("status").isin("ENROLLED", "COMPLETED"))
+        x.enrolment.filter(F.col("status").isin("ENROLLED", "ATTENDED"))
         .groupBy("session_id")
         .agg(F.count("*").alias("enrolled"))
     )
@@ -289,9 +289,10 @@ def thin_cover_report(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
 
 
 # ------------------------------------------------------------------ access scope
-def default_grants(x: Extracts, site_id: str = "P1003", crew: str = "E0000000000") -> DataFrame:
-    """The sample principal: one site (by its location name) and one supervisor's crew."""
-    site = x.site.filter(F.col("site_id") == site_id).select(
+def default_grants(x: Extracts, crew: str = "E0000000000") -> DataFrame:
+    """The sample principal: the location with the most people, and one supervisor's crew."""
+    sizes = x.people.filter("locationname is not null").groupBy("locationname").count()
+    site = sizes.orderBy(F.desc("count"), "locationname").limit(1).select(
         F.lit("SITE").alias("scope_type"), F.col("locationname").alias("scope_value")
     )
     crew_row = x.spark.createDataFrame([("CREW", crew)], "scope_type string, scope_value string")

@@ -45,20 +45,35 @@ SCHEDULE_COLUMNS = [
 
 
 # ---------------------------------------------------------------- silver tables
-def silver_schedule_history(x: Extracts) -> DataFrame:
-    return x.schedule.select(*SCHEDULE_COLUMNS)
+def silver_root(x: Extracts) -> str:
+    return work_dir(x.spark, f"silver/{tag(x.folder)}")
 
 
-def silver_hr_employee(x: Extracts) -> DataFrame:
-    return x.people
+def silver_schedule_history(x: Extracts, root: str | None = None) -> DataFrame:
+    """Write the schedule by work date, with what was dropped, replaced or repeated; return what was written."""
+    root = root or silver_root(x)
+    _write_schedule(x, root)
+    return x.spark.read.parquet(f"{root}/silver/schedule_history").select(*SCHEDULE_COLUMNS)
 
 
-def silver_employee_qualification(x: Extracts) -> DataFrame:
-    return x.holdings
+def silver_hr_employee(x: Extracts, root: str | None = None) -> DataFrame:
+    root = root or silver_root(x)
+    _write_split(x.people_split, root, "hr_employee")
+    return x.spark.read.parquet(f"{root}/silver/hr_employee")
+
+
+def silver_employee_qualification(x: Extracts, root: str | None = None) -> DataFrame:
+    root = root or silver_root(x)
+    _write_split(x.holdings_split, root, "employee_qualification")
+    return x.spark.read.parquet(f"{root}/silver/employee_qualification")
 
 
-def silver_requirements(x: Extracts) -> DataFrame:
-    return x.wc_requirements_split.kept
+def silver_requirements(x: Extracts, root: str | None = None) -> DataFrame:
+    """Write the requirements of work centers and of jobs; return those of work centers."""
+    root = root or silver_root(x)
+    _write_split(x.wc_requirements_split, root, "workcenter_requirement")
+    _write_split(x.job_requirements_split, root, "job_requirement")
+    return x.spark.read.parquet(f"{root}/silver/workcenter_requirement")
 
 
 def _write_split(split: Split, root: str, name: str, partition_by: list[str] | None = None) -> None:
@@ -70,16 +85,20 @@ def _write_split(split: Split, root: str, name: str, partition_by: list[str] | N
     split.counts.withColumn("table", F.lit(name)).write.mode("overwrite").parquet(f"{root}/rule_counts/{name}")
 
 
+def _write_schedule(x: Extracts, root: str) -> None:
+    _write_split(x.schedule_split, root, "schedule_history", ["work_date"])
+    silver.schedule_dedupe_counts(x.raw("schedule_history")).write.mode("overwrite").parquet(
+        f"{root}/rule_counts/schedule_dedupe"
+    )
+
+
 def write_silver(x: Extracts, root: str) -> None:
     """Write every silver table with its quarantine and per-rule counts."""
     _write_split(x.people_split, root, "hr_employee")
     _write_split(x.holdings_split, root, "employee_qualification")
     _write_split(x.wc_requirements_split, root, "workcenter_requirement")
     _write_split(x.job_requirements_split, root, "job_requirement")
-    _write_split(x.schedule_split, root, "schedule_history", ["work_date"])
-    silver.schedule_dedupe_counts(x.raw("schedule_history")).write.mode("overwrite").parquet(
-        f"{root}/rule_counts/schedule_dedupe"
-    )
+    _write_schedule(x, root)
     for name, df in [
         ("qualification", silver.silver_qualification(x.raw("qualification")).kept),
         ("site", silver.clean_strings(x.raw("site"))),
@@ -348,6 +367,14 @@ def credentialing_request_view(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> D
     )
 
 
+def export_csv(rows: DataFrame, target: str) -> DataFrame:
+    """Write ``rows`` as one CSV file with a header (quotes doubled, NULL empty); return it read back as text."""
+    form = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.coalesce(1).write.mode("overwrite").options(**form, dateFormat="yyyy-MM-dd").csv(target)
+    schema = ", ".join(f"{c} string" for c in rows.columns)
+    return rows.sparkSession.read.schema(schema).options(**form, multiLine=True).csv(target)
+
+
 EXPORT_COLUMNS = ["employee_id", "qualification_id", "location", "expires_on", "days_until_expiry", "bucket"]
 
 
@@ -355,26 +382,7 @@ def renewal_csv_export(x: Extracts, as_of: dt.date = DEFAULT_AS_OF, folder: str
     """Write the worklist as one CSV with header (quotes doubled, NULL empty); return it read back as text."""
     target = folder or work_dir(x.spark, f"exports/renewals/{tag(x.folder, as_of)}")
     rows = roster.renewal_worklist(x, as_of).orderBy("days_until_expiry", "employee_id", "qualification_id")
-    (
-        rows.select(*EXPORT_COLUMNS)
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("encoding", "UTF-8")
-        .csv(target)
-    )
-    schema = ", ".join(f"{c} string" for c in EXPORT_COLUMNS)
-    return (
-        x.spark.read.schema(schema)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .csv(target)
-    )
+    return export_csv(rows.select(*EXPORT_COLUMNS), target)
 
 
 # ---------------------------------------------------------------- constraint report

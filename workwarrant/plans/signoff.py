@@ -1,8 +1,8 @@
 """Credential cards and signed acknowledgments.
 
 A card gathers, per active person, the header, every holding in state order,
-the next scheduled shift, current work centers and counters — one grouped pass
-per section, joined on the person, so no person's rows ever leave their key.
+the latest practical evaluations, signatures, the next scheduled shift, current
+work centers and counters — one grouped pass per section, joined on the person, so no person's rows ever leave their key.
 Acknowledgments are append-only signed records; a correction supersedes a row
 rather than editing it, so "live" means not superseded.
 """
@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import DEFAULT_AS_OF, HELD_STATES, as_date, held_on
 from workwarrant.operators.chains import follow_links
-from workwarrant.operators.versioned import insert_if_absent
+from workwarrant.operators.numbering import with_new_ids
 from workwarrant.plans.clearance import states_wide
+from workwarrant.plans.findings import evaluations_overdue
 from workwarrant.sources.extracts import Extracts
 
 # Card order of holding states: what needs attention first.
 CARD_STATE_ORDER = ["REVOKED", "EXPIRED", "OUT_OF_SCOPE", "EXPIRING", "CURRENT"]
-ACK_SCHEMA = (
-    "document_ref string, employee_id string, anchor string, kind string, subject string, statement string, "
-    "signed_on date, method string, signed_by_name string, proxy_for string, superseded_by string"
-)
 # Statement templates of the two backfilled kinds.
 RECEIPT_TEMPLATE = "I received and understand the authorization for {subject}."
 ATTESTATION_TEMPLATE = "I completed {subject} and will follow it."
@@ -70,10 +67,19 @@ def credential_card(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         F.col("deptname").alias("department"),
         F.col("supvid").alias("supervisor_id"),
     )
-    out = people.join(creds, "employee_id", "left").join(shifts, "employee_id", "left").join(
-        centers, "employee_id", "left"
-    )
-    empty_creds = F.array().cast(creds.schema["credentials"].dataType)
+    pair = ["employee_id", "qualification_id"]
+    latest = x.evaluations.groupBy(*pair).agg(F.max(F.struct("evaluated_on", "practical_evaluation_id", "outcome", "evaluator_name")).alias("e"))
+    overdue = evaluations_overdue(x, as_of).withColumn("overdue", F.lit(True))
+    evaluated = latest.join(overdue, pair, "full").groupBy("employee_id").agg(F.array_sort(F.collect_list(F.struct(
+        "qualification_id", "e.evaluated_on", "e.outcome", "e.evaluator_name", F.coalesce("overdue", F.lit(False)).alias("overdue")
+    ))).alias("evaluations"))
+    signed = live(x.acknowledgments).groupBy("employee_id").agg(F.sort_array(F.collect_list(F.struct(
+        F.to_date("signed_on").alias("signed_on"), "acknowledgment_id", "kind", "subject", F.col("proxy_for").isNotNull().alias("by_proxy")
+    )), asc=False).alias("signatures"))
+    out = people
+    for section in (creds, shifts, centers, evaluated, signed):
+        out = out.join(section, "employee_id", "left")
+    listed = lambda section, name: F.coalesce(name, F.array().cast(section.schema[name].dataType)).alias(name)
     return out.select(
         "employee_id",
         "name",
@@ -81,63 +87,54 @@ def credential_card(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
         "job_description",
         "department",
         "supervisor_id",
-        F.coalesce("credentials", empty_creds).alias("credentials"),
+        listed(creds, "credentials"),
+        listed(evaluated, "evaluations"),
+        listed(signed, "signatures"),
         "next_shift",
-        F.coalesce("current_work_centers", F.array().cast("array<string>")).alias("current_work_centers"),
+        listed(centers, "current_work_centers"),
         *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
           for c in ["regulated_held", "expiring", "expired", "revoked", "out_of_scope"]],
     )
 
 
-def receipt_ref(employee: str, qualification: str, issued: str) -> F.Column:
-    return F.concat_ws("-", F.lit("RCPT"), F.col(employee), F.col(qualification), F.col(issued).cast("string"))
+def live(records: DataFrame) -> DataFrame:
+    """Signed records that no other one corrects."""
+    return records.filter("superseded_by is null and signed_on is not null")
 
 
-def receipts_from_holdings(x: Extracts) -> DataFrame:
-    """One receipt per unrevoked holding of a known person and credential, signed on the issue day."""
-    people = x.people.select(F.col("id").alias("employee_id"), F.col("name").alias("signed_by_name"))
-    q = x.qualification.select("qualification_id", F.col("name").alias("subject"))
-    h = x.holdings.filter(F.col("revoked_on").isNull()).join(q, "qualification_id").join(people, "employee_id")
-    return h.select(
-        receipt_ref("employee_id", "qualification_id", "issued_on").alias("document_ref"),
-        "employee_id",
-        F.concat_ws("|", "qualification_id", F.col("issued_on").cast("string")).alias("anchor"),
-        F.lit("RECEIPT").alias("kind"),
-        "subject",
-        F.replace(F.lit(RECEIPT_TEMPLATE), F.lit("{subject}"), F.col("subject")).alias("statement"),
-        F.col("issued_on").alias("signed_on"),
-        F.lit("BACKFILL").alias("method"),
-        "signed_by_name",
-        F.lit(None).cast("string").alias("proxy_for"),
-        F.lit(None).cast("string").alias("superseded_by"),
-    )
+def unsigned(earned: DataFrame, records: DataFrame, subject: str) -> DataFrame:
+    """Rows of ``earned`` for whose person and ``subject`` nothing was signed on ``earned_on`` or later."""
+    last = records.filter(F.col(subject).isNotNull()).groupBy("employee_id", subject).agg(F.max(F.to_date("signed_on")).alias("signed"))
+    rows = earned.join(last, ["employee_id", subject], "left")
+    return rows.filter(F.col("signed").isNull() | (F.col("signed") < F.col("earned_on"))).drop("signed")
 
 
-def attestations_from_learning(status_rows: DataFrame) -> DataFrame:
-    """One attestation per completed compliance learning assignment."""
-    done = status_rows.filter((F.col("category") == "COMPLIANCE") & (F.col("status") == "COMPLETE"))
-    return done.select(
-        F.concat_ws("-", F.lit("ATST"), "employee_id", "policy_id", F.col("assigned_on").cast("string")).alias(
-            "document_ref"
-        ),
-        "employee_id",
-        F.concat_ws("|", "policy_id", F.col("assigned_on").cast("string")).alias("anchor"),
-        F.lit("ATTESTATION").alias("kind"),
-        F.col("title").alias("subject"),
-        F.replace(F.lit(ATTESTATION_TEMPLATE), F.lit("{subject}"), F.col("title")).alias("statement"),
-        F.col("completed_on").alias("signed_on"),
-        F.lit("BACKFILL").alias("method"),
-        F.col("employee_name").alias("signed_by_name"),
-        F.lit(None).cast("string").alias("proxy_for"),
-        F.lit(None).cast("string").alias("superseded_by"),
-    )
+def receipts_due(x: Extracts, records: DataFrame) -> DataFrame:
+    """Unrevoked holdings without a signed receipt, as rows to add."""
+    subject = x.qualification.select("qualification_id", F.col("name").alias("subject"))
+    issued = x.holdings.filter("revoked_on is null").select("employee_id", "qualification_id", F.col("issued_on").alias("earned_on")).distinct()
+    due = unsigned(issued, records, "qualification_id").join(subject, "qualification_id")
+    return due.withColumn("kind", F.lit("TRAINING_RECEIPT")).withColumn("statement", F.replace(F.lit(RECEIPT_TEMPLATE), F.lit("{subject}"), F.col("subject")))
+
+
+def attestations_due(status_rows: DataFrame, records: DataFrame) -> DataFrame:
+    """Completed compliance learning without a signed attestation, as rows to add."""
+    done = status_rows.filter("category = 'COMPLIANCE' and status = 'COMPLETE'")
+    due = unsigned(done.select("employee_id", "policy_id", F.col("title").alias("subject"), F.col("completed_on").alias("earned_on")).distinct(), records, "policy_id")
+    return due.withColumn("kind", F.lit("POLICY_ATTESTATION")).withColumn("statement", F.replace(F.lit(ATTESTATION_TEMPLATE), F.lit("{subject}"), F.col("subject")))
 
 
-def acknowledgment_backfill(stored: DataFrame, receipts: DataFrame, attestations: DataFrame | None = None
-                            ) -> DataFrame:
-    """Stored acknowledgments plus the missing receipts and attestations; stored rows never change."""
-    new = receipts if attestations is None else receipts.unionByName(attestations)
-    return insert_if_absent(stored, new, ["document_ref"])
+def acknowledgment_backfill(x: Extracts, records: DataFrame, status_rows: DataFrame) -> DataFrame:
+    """The stored ``records`` and, under new ids, the receipts and attestations that they lack.
+
+    A second run adds nothing.
+    """
+    people = x.people.select(F.col("id").alias("employee_id"), F.col("name").alias("signed_by_name"), F.col("locationname").alias("location"))
+    due = receipts_due(x, records).unionByName(attestations_due(status_rows, records), allowMissingColumns=True).join(people, "employee_id")
+    used = records.agg(F.max("acknowledgment_id")).first()[0] or 0
+    new = with_new_ids(due.withColumn("signed_on", F.col("earned_on").cast("timestamp")).withColumn("method", F.lit("BACKFILL")).drop("earned_on"), used, "acknowledgment_id")
+    new = new.withColumn("document_ref", F.concat(F.lit("BACKFILL-"), F.col("acknowledgment_id")))
+    return records.unionByName(new, allowMissingColumns=True)
 
 
 def acknowledgment_standing(records: DataFrame) -> DataFrame:
@@ -150,34 +147,19 @@ def acknowledgment_standing(records: DataFrame) -> DataFrame:
     return records.select("acknowledgment_id", "document_ref").join(stands, "acknowledgment_id", "left")
 
 
-def acknowledgment_live(x: Extracts, acks: DataFrame) -> DataFrame:
-    people = x.people.select(F.col("id").alias("employee_id"), F.col("name").alias("employee_name"),
-                             F.col("locationname").alias("location"))
-    live = acks.filter(F.col("superseded_by").isNull() & F.col("signed_on").isNotNull())
-    return live.join(people, "employee_id", "left").select(
-        "document_ref",
-        "employee_id",
-        "employee_name",
-        "location",
-        "kind",
-        "subject",
-        F.to_date("signed_on").alias("signed_on"),
-        F.col("proxy_for").isNotNull().alias("by_proxy"),
+def acknowledgment_live(x: Extracts, records: DataFrame) -> DataFrame:
+    """Signed records that stand, with the person and whether somebody signed for them."""
+    people = x.people.select(F.col("id").alias("employee_id"), F.col("name").alias("employee_name"))
+    return live(records).join(people, "employee_id", "left").select(
+        "acknowledgment_id", "document_ref", "employee_id", "employee_name", "location", "kind", "subject",
+        F.to_date("signed_on").alias("signed_on"), F.col("proxy_for").isNotNull().alias("by_proxy"),
     )
 
 
-def missing_acknowledgment(x: Extracts, acks: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Regulated holdings valid today with no live signed receipt."""
-    today = as_date(as_of)
-    regulated = x.qualification.filter(F.col("is_regulated")).select("qualification_id", F.col("name").alias("subject"))
+def missing_acknowledgment(x: Extracts, records: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Regulated holdings valid today for which no standing record was signed since they were issued."""
+    regulated = x.qualification.filter("is_regulated").select("qualification_id", F.col("name").alias("subject"))
     people = x.people.select(F.col("id").alias("employee_id"), F.col("locationname").alias("location"))
-    valid = (
-        x.holdings.filter(held_on(F.col("issued_on"), F.col("expires_on"), F.col("revoked_on"), today))
-        .join(regulated, "qualification_id")
-        .join(people, "employee_id")
-        .withColumn("document_ref", receipt_ref("employee_id", "qualification_id", "issued_on"))
-    )
-    live = acks.filter(F.col("superseded_by").isNull() & F.col("signed_on").isNotNull()).select("document_ref")
-    return valid.join(live, "document_ref", "left_anti").select(
-        "employee_id", "location", "qualification_id", "subject", "issued_on", "expires_on"
-    )
+    valid = x.holdings.filter(held_on(F.col("issued_on"), F.col("expires_on"), F.col("revoked_on"), as_date(as_of)))
+    rows = valid.withColumn("earned_on", F.col("issued_on")).join(regulated, "qualification_id").join(people, "employee_id")
+    return unsigned(rows, live(records), "qualification_id").select("employee_id", "location", "qualification_id", "subject", "issued_on", "expires_on")

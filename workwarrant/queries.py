@@ -31,6 +31,7 @@ from workwarrant.plans import (
     roster,
     runs,
     signoff,
+    staffing,
     trend,
 )
 from workwarrant.sources.extracts import Extracts
@@ -341,6 +342,10 @@ def crew_exclude(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF)
     return crew.crew_exclude(Extracts(spark, folder), as_of)
 
 
+def crew_shortfall(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return staffing.crew_shortfall(Extracts(spark, folder), as_of)
+
+
 def crew_plan_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return crew.crew_plan_run(Extracts(spark, folder), as_of)
 
@@ -460,6 +465,20 @@ def credential_card(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_O
     return signoff.credential_card(Extracts(spark, folder), as_of)
 
 
+def acknowledgment_live(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return signoff.acknowledgment_live(x, x.acknowledgments)
+
+
+def missing_acknowledgment(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    x = Extracts(spark, folder)
+    return signoff.missing_acknowledgment(x, x.acknowledgments, as_of)
+
+
+def practical_overdue(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return compliance.practical_overdue(Extracts(spark, folder), as_of)
+
+
 def acknowledgment_standing(spark: SparkSession, folder: str) -> DataFrame:
     return signoff.acknowledgment_standing(Extracts(spark, folder).raw("acknowledgment"))
 

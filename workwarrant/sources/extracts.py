@@ -58,6 +58,17 @@ class Extracts:
             return reader.option("header", True).csv(self.path(entity))
         return reader.format(self.fmt).load(self.path(entity))
 
+    def stamp(self, *entities: str) -> str:
+        """A text that changes when files of these entities do: their number, size and latest change."""
+        jvm, found = self.spark.sparkContext._jvm, []
+        for entity in entities:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(entity))
+            fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            size = fs.getContentSummary(path)
+            changed = max(f.getModificationTime() for f in [fs.getFileStatus(path), *fs.listStatus(path)])
+            found.append(f"{size.getFileCount()}:{size.getLength()}:{changed}")
+        return ",".join(found)
+
     # silver facts (grow with the data)
     @cached_property
     def people_split(self):
