@@ -1,4 +1,4 @@
--- needs: silver_tables clearance_core
+-- needs: silver_tables state_core clearance_core
 SELECT employee_id, work_date, work_center_id, qualification_id, issued_on, clearance,
        CASE WHEN qualification_state = 'MISSING' THEN 'No record of ' || coalesce(qualification_name, qualification_id)
             WHEN qualification_state = 'EXPIRED' THEN coalesce(qualification_name, qualification_id) || ' lapsed '

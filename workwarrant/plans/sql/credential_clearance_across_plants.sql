@@ -1,3 +1,3 @@
--- needs: silver_tables clearance_core
+-- needs: silver_tables state_core clearance_core
 SELECT employee_id, employee_name, location, clearance, reason
 FROM clearance_reasons WHERE qualification_name ILIKE '%confined%'

@@ -1,5 +1,5 @@
 -- Crew seats, qualified pool and candidate pairs in plain SQL at as-of 2025-09-30.
--- CTE fragment; needs silver_tables, clearance_core.
+-- CTE fragment; needs silver_tables, state_core, clearance_core.
 seat_rows AS (
   SELECT c.*,
          CASE clearance WHEN 'NOT_CLEARED' THEN 0 WHEN 'SUPERVISION_REQUIRED' THEN 1

@@ -1,4 +1,4 @@
--- needs: silver_tables clearance_core roster_core
+-- needs: silver_tables state_core clearance_core roster_core
 WITH floor AS (
   SELECT location, count(DISTINCT employee_id) AS scheduled,
          count(DISTINCT employee_id) FILTER (WHERE clearance = 'NOT_CLEARED') AS blocked,

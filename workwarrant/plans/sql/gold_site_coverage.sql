@@ -1,4 +1,4 @@
--- needs: silver_tables clearance_core
+-- needs: silver_tables state_core clearance_core
 SELECT location, count(DISTINCT employee_id) AS scheduled_workers,
        count(DISTINCT employee_id) FILTER (WHERE clearance IN ('CLEARED', 'CLEARED_EXPIRING')) AS cleared_workers,
        count(DISTINCT employee_id) FILTER (WHERE clearance = 'NOT_CLEARED') AS blocked_workers,

@@ -1,4 +1,4 @@
--- needs: silver_tables clearance_core
+-- needs: silver_tables state_core
 WITH snaps AS (
   SELECT CAST(unnest(generate_series(DATE '2023-07-01', DATE '2025-06-01', INTERVAL 1 MONTH)) AS DATE) AS snapshot_on
 ),

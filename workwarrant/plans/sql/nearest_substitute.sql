@@ -1,4 +1,4 @@
--- needs: silver_tables clearance_core crew_core
+-- needs: silver_tables state_core clearance_core crew_core
 WITH overlap AS (
   SELECT sn.work_date, sn.seat_id, w.employee_id, count(*) AS overlap, max(sn.n) AS n
   FROM seat_need sn

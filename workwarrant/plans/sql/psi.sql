@@ -1,2 +1,2 @@
--- needs: silver_tables clearance_core lapse_core
+-- needs: silver_tables state_core lapse_core
 SELECT feature, psi FROM psi_rows

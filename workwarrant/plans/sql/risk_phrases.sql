@@ -1,4 +1,4 @@
--- needs: silver_tables clearance_core lapse_core
+-- needs: silver_tables state_core lapse_core
 WITH l AS (
   UNPIVOT (SELECT * EXCLUDE (as_of) FROM imputed WHERE as_of = DATE '2025-09-30')
   ON days_to_expiry, prior_lapse_count, total_certs_held, training_backlog, schedule_pressure, is_regulated,

@@ -1,4 +1,4 @@
--- Point-in-time roster rules in plain SQL at as-of 2025-09-30.  CTE fragment; needs silver_tables, clearance_core.
+-- Point-in-time roster rules in plain SQL at as-of 2025-09-30.  CTE fragment; needs silver_tables, state_core.
 req_now AS (
   SELECT DISTINCT a.employee_id, r.qualification_id
   FROM silver_assignment a

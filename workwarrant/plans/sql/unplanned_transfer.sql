@@ -1,2 +1,2 @@
--- needs: silver_tables clearance_core roster_core
+-- needs: silver_tables state_core roster_core
 SELECT * FROM unplanned

@@ -1,4 +1,4 @@
--- needs: silver_tables clearance_core
+-- needs: silver_tables state_core clearance_core
 SELECT employee_id, work_date,
        CASE min(CASE clearance WHEN 'NOT_CLEARED' THEN 0 WHEN 'SUPERVISION_REQUIRED' THEN 1
                                WHEN 'CLEARED_EXPIRING' THEN 2 ELSE 3 END)
