@@ -27,6 +27,20 @@ def test_recall_and_exact_scores(spark):
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 200] == [100, 101, 102, 103, 104]
 
 
+def test_a_vector_far_from_all_others_still_finds_its_nearest(spark):
+    rng = np.random.default_rng(2)
+    v = np.array([1.0] + [0.0] * 7) + 0.05 * rng.normal(size=(700, 8))
+    v[650] = -v[0]
+    got = n.nearest_neighbours(spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], SCHEMA), F.col("id") == 650).collect()
+    assert sorted(r["rank"] for r in got) == [1, 2, 3, 4, 5]
+
+
+def test_copies_of_one_row_count_once(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.0])] * 8 + [(2, [1.0, 0.0]), (3, [1.0, 0.1]), (4, [0.0, 1.0])]
+    got = n.nearest_neighbours(spark.createDataFrame(rows, SCHEMA), F.col("id") == 0, count=3).collect()
+    assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"])] == [1, 2, 3]
+
+
 def test_search_goes_on_while_it_gets_nearer(spark):
     angle = np.linspace(0, np.pi / 2, 30)
     nodes = spark.createDataFrame([(i, [float(np.cos(t)), float(np.sin(t))]) for i, t in enumerate(angle)], "node long, unit array<float>")

@@ -5,8 +5,9 @@ hexadecimal runs.  Their values are labelled credentials; ordinary words of the
 same corpus are the contrast.  From a bounded sample of each, a probabilistic
 automaton is inferred: strings form a prefix tree over character classes, and
 states whose outgoing frequencies agree within a Hoeffding bound are merged.
-Every other long token that mixes digits in is then scored by both automata, and
-is reported as ``format`` when the credential automaton explains it better.
+Every other token that is at least as long as the shortest of those credentials is
+then scored by both automata, and is reported as ``format`` when the credential
+automaton explains it better.
 """
 
 from __future__ import annotations
@@ -25,16 +26,16 @@ from workwarrant.llm.common import cut, map_rows
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
 KEYWORDS = ("pass", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "format")
 
 #: Character classes: hexadecimal letters, other small letters, capitals, digits, anything else.
-CLASSES = {**dict.fromkeys("abcdef", "h"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "l"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "U"), **dict.fromkeys("0123456789", "d")}
+CLASSES: dict[str, str] = {**dict.fromkeys("abcdef", "h"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "l"), **dict.fromkeys("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "U"), **dict.fromkeys("0123456789", "d")}
+#: The class of every character that a token can have; all else is left as it is.
+CLASS_OF = str.maketrans(CLASSES | dict.fromkeys("+/_=-", "s"))
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64()), ("value", pa.string())])
-SCANNED = pa.schema([("doc_id", pa.int64()), ("base", pa.list_(SPAN)), ("others", pa.list_(SPAN)), ("word", pa.string())])
+SPANS = "array<struct<kind:string,start:long,stop:long,value:string>>"
 
 
 def base_spans(text: str) -> list[tuple[str, int, int, str]]:
@@ -49,31 +50,6 @@ def base_spans(text: str) -> list[tuple[str, int, int, str]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def other_tokens(text: str, base: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
-    """Long tokens with a digit that no fixed pattern covers; these are the candidates to score."""
-    if not DIGIT.search(text):
-        return []
-    found, k = [], 0
-    for m in TOKEN.finditer(text):
-        while k < len(base) and base[k][2] <= m.start():
-            k += 1
-        if DIGIT.search(m[0]) and not any(s[1] < m.end() and m.start() < s[2] for s in base[k : k + 8]):
-            found.append(("format", m.start(), m.end(), m[0]))
-    return found
-
-
-def _scan():
-    def apply(doc_id, text):
-        text = text or ""
-        base = base_spans(text)
-        middle = len(text) // 2
-        word = text[middle : middle + 200].split()[1:2]
-        as_rows = lambda spans: [dict(zip(("kind", "start", "stop", "value"), s)) for s in spans]
-        return doc_id, as_rows(base), as_rows(other_tokens(text, base)), word[0] if word else None
-
-    return apply
-
-
 class Automaton:
     """A deterministic automaton with a probability for each next class and for the end."""
 
@@ -139,60 +115,100 @@ class Automaton:
                 self._fold(twin, state)
                 edge += [(k, x) for k in kept for x in sorted(self.next[k]) if self.next[k][x] not in kept and (k, x) not in edge]
 
-    def likelihood(self, text: str) -> float:
-        """Mean natural-log probability per character, the end included; unseen steps are smoothed."""
+    def likelihood(self, classes: str) -> float:
+        """Mean natural-log probability per character of a string of classes, the end included; unseen steps are smoothed."""
         state, total = 0, 0.0
-        for c in [*(CLASSES.get(x, "s") for x in text), self.END]:
+        for c in [*classes, self.END]:
             counts = self.count[state] if state is not None else {}
             total += math.log((counts.get(c, 0) + 0.05) / (sum(counts.values()) + 0.3))
             state = self.next[state].get(c) if state is not None else None
-        return total / (len(text) + 1)
-
-
-def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: spans of the fixed patterns, tokens left to score, and one ordinary word."""
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-    kind = "array<struct<kind:string,start:long,stop:long,value:string>>"
-    return map_rows(rows, _scan, SCANNED, f"doc_id long, base {kind}, others {kind}, word string")
+        return total / (len(classes) + 1)
+
+
+class Formats:
+    """What credentials and ordinary words look like; tells the one from the other."""
+
+    def __init__(self, secrets: list[str], words: list[str], margin: float = 0.2) -> None:
+        self.secret, self.word, self.margin = Automaton(secrets), Automaton(words), margin
+        self.token = re.compile(f"[A-Za-z0-9+/_=-]{{{min(map(len, secrets))},}}")
+        self.known: dict[str, bool] = {}
+
+    def is_secret(self, token: str) -> bool:
+        """Whether the mean log-likelihood as a credential exceeds that as a word by the margin."""
+        classes = token.translate(CLASS_OF)
+        found = self.known.get(classes)
+        if found is None:
+            found = self.secret.likelihood(classes) - self.word.likelihood(classes) > self.margin
+            if len(self.known) < 100_000:
+                self.known[classes] = found
+        return found
+
+    def added(self, text: str, base: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
+        """Spans of all other tokens that look like credentials and that no fixed pattern touches."""
+        found, k, reach = [], 0, 0
+        for m in self.token.finditer(text):
+            while k < len(base) and base[k][1] < m.end():
+                reach, k = max(reach, base[k][2]), k + 1
+            if reach <= m.start() and self.is_secret(m[0]):
+                found.append(("format", m.start(), m.end(), m[0]))
+        return found
+
+
+def middle_word(text: str) -> str | None:
+    """One ordinary word, from the middle of a text."""
+    middle = len(text) // 2
+    word = text[middle : middle + 200].split()[1:2]
+    return word[0] if word else None
+
+
+def infer_formats(docs: DataFrame, text_col: str = "text", examples: int = 4000, longest: int = 200) -> Formats | None:
+    """Formats of the credentials that the fixed patterns find in all ``docs``, against one word from each text.
+
+    The automata learn from at most ``examples`` distinct strings each, those with the smallest hashes, so the order
+    of rows doesn't matter; strings over ``longest`` characters are scored, but not learned from.  Without any
+    labelled credential there is nothing to learn.
+    """
 
+    def make():
+        def apply(text):
+            text = text or ""
+            return [s[3] for s in base_spans(text)], middle_word(text)
 
-def infer_formats(scanned: DataFrame, examples: int = 4000) -> tuple[Automaton, Automaton] | None:
-    """Automata of credentials and of ordinary words, from at most ``examples`` distinct strings each.
+        return apply
 
-    The sample is the strings with the smallest hashes, so it does not depend on
-    the order of rows.  Without any labelled credential there is nothing to learn.
-    """
+    schema = pa.schema([("secrets", pa.list_(pa.string())), ("word", pa.string())])
+    seen = cut(map_rows(docs.select(F.col(text_col).cast("string")), make, schema, "secrets array<string>, word string"))
 
     def sample(column):
-        values = scanned.select(column.alias("v")).where("v is not null and length(v) <= 200").distinct()
+        values = seen.select(column.alias("v")).where("v is not null").where(F.length("v") <= longest).distinct()
         return [r.v for r in values.orderBy(F.xxhash64("v"), "v").limit(examples).collect()]
 
-    secrets = sample(F.explode("base.value"))
-    return (Automaton(secrets), Automaton(sample(F.col("word")))) if secrets else None
+    secrets = sample(F.explode("secrets"))
+    return Formats(secrets, sample(F.col("word"))) if secrets else None
 
 
-def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 4000, margin: float = 0.2) -> DataFrame:
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", examples: int = 4000) -> DataFrame:
     """One row per document with its secrets.
 
     Columns: ``doc_id``; ``base`` (spans of the fixed patterns) and ``added``
-    (tokens whose mean log-likelihood as a credential exceeds that as an ordinary
-    word by ``margin``), each an array of (kind, start, stop, value) in order of
-    start, in code points with an exclusive stop.  A null or empty text has none.
-    Repeated rows each give their own row.
+    (tokens that look more like a credential than like a word), each an array
+    of (kind, start, stop, value) in order of start, in code points with an
+    exclusive stop.  A null or empty text has none.  Repeated rows each give their own row.
     """
-    scanned = cut(scan(docs, id_col, text_col))
-    models = infer_formats(scanned, examples)
+    formats = infer_formats(docs, text_col, examples)
 
-    def judge():
-        def apply(doc_id, base, others):
-            keep = [s for s in others if models and models[0].likelihood(s["value"]) - models[1].likelihood(s["value"]) > margin]
-            return doc_id, base, keep
+    def make():
+        def apply(doc_id, text):
+            text = text or ""
+            base = base_spans(text)
+            as_rows = lambda spans: [dict(zip(("kind", "start", "stop", "value"), s)) for s in spans]
+            return doc_id, as_rows(base), as_rows(formats.added(text, base) if formats else [])
 
         return apply
 
     schema = pa.schema([("doc_id", pa.int64()), ("base", pa.list_(SPAN)), ("added", pa.list_(SPAN))])
-    kind = "array<struct<kind:string,start:long,stop:long,value:string>>"
-    return map_rows(scanned.select("doc_id", "base", "others"), judge, schema, f"doc_id long, base {kind}, added {kind}")
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+    return map_rows(rows, make, schema, f"doc_id long, base {SPANS}, added {SPANS}")
 
 
 def secret_report(found: DataFrame) -> DataFrame:
@@ -211,13 +227,13 @@ def secret_report(found: DataFrame) -> DataFrame:
     return map_rows(found, make, pa.schema(fields), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_added long")
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
+def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """``docs`` with each secret in the text replaced by ``mark``; all other columns stay.
 
     Formats are learned from the whole input first; a second pass over the texts
     finds and replaces the spans.  Null texts stay null, and no row is dropped.
     """
-    models = infer_formats(cut(scan(docs, id_col, text_col)))
+    formats = infer_formats(docs, text_col)
 
     @F.pandas_udf("string")
     def clean(texts):
@@ -225,7 +241,7 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             if text is None:
                 return None
             base = base_spans(text)
-            spans = base + [s for s in other_tokens(text, base) if models and models[0].likelihood(s[3]) - models[1].likelihood(s[3]) > 0.2]
+            spans = base + (formats.added(text, base) if formats else [])
             out, at = [], 0
             for _, start, stop, _ in sorted(spans, key=lambda s: s[1]):
                 if start >= at:

@@ -37,7 +37,7 @@ def nodes_of(vectors: DataFrame, id_col: str, vector_col: str, copies: int) -> t
     rows = rows.where(F.size("v") == (common.n if common else 0))
     unit = F.expr("transform(v, x -> cast(x / sqrt(aggregate(v, 0D, (a, y) -> a + y * y)) as float))")
     nodes = cut(rows.groupBy("v").agg(F.min("id").alias("node")).select("node", "v", unit.alias("unit")))
-    ranked = rows.withColumn("k", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("k") <= copies)
+    ranked = rows.distinct().withColumn("k", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("k") <= copies)
     return nodes, cut(ranked.join(nodes, "v").select("node", "id"))
 
 
@@ -140,6 +140,7 @@ def build_graph(nodes: DataFrame, links: int = 30, around: int = 40, settled: fl
     placed = cut(sided.select("node", "tree", F.xxhash64("tree", "side").alias("g")))
     place = split_crowded(placed, unit, 2 * crowd, lambda: rng.normal(size=(trees, len(first.unit))).astype(np.float32))
     graph = cut(nearest(_grouped(place.join(unit, "node").withColumn("least", F.lit(-2.0).cast("float")), links), links))
+    graph = cut(graph.union(links_of_lonely(unit, graph, links)))
     while True:
         back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near")
         members = nearest(graph.union(back), around).select(F.col("a").alias("g"), F.col("b").alias("node")).union(unit.select("node", "node"))
@@ -151,6 +152,13 @@ def build_graph(nodes: DataFrame, links: int = 30, around: int = 40, settled: fl
             return graph
 
 
+def links_of_lonely(unit: DataFrame, graph: DataFrame, links: int, guides: int = 64) -> DataFrame:
+    """Links to the nearest of ``guides`` fixed nodes for each node that has none, because it was alone in all its groups."""
+    lonely = unit.join(graph.select(F.col("a").alias("node")), "node", "left_anti")
+    known = F.broadcast(unit.orderBy(F.xxhash64("node"), "node").limit(guides).select(F.col("node").alias("b"), F.col("unit").alias("to")))
+    return nearest(lonely.crossJoin(known).select(F.col("node").alias("a"), "b", unit_cosine("unit", "to").alias("near")), links)
+
+
 def cosine(a: str, b: str) -> Column:
     """Cosine of two vectors in double precision."""
     dot = lambda x, y: f"aggregate(zip_with({x}, {y}, (p, q) -> p * q), 0D, (s, t) -> s + t)"

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workwarrant.llm.common import cut
+
 PASSAGE = 512
 CLASSES = 14
 WIDTH = CLASSES * CLASSES + 3
@@ -121,23 +124,27 @@ def fit_attention(bags: list[np.ndarray], labels: np.ndarray, epochs: int = 12,
     return model
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", examples: int = 5000, passages: int = 48) -> AttentionModel:
-    """Fit the model on at most ``examples`` labelled documents and their first ``passages`` passages.
+def train_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality", examples: int = 5000, passages: int = 1_000_000) -> AttentionModel:
+    """Fit the model on the whole texts of at most ``examples`` labelled documents, with at most ``passages`` passages in all.
 
-    The sample is the labelled ids with the smallest hashes.  Of conflicting
-    labels of one document the lower counts.  Without labels every score is 0.5.
+    The sample is the labelled ids with the smallest hashes; where it has too many passages, the last
+    documents are left out.  Of conflicting labels of one document the lower counts.  Without labels every
+    score is 0.5.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).cast("long").alias("id")).agg(F.min(label_col).cast("double").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(examples)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.substring(F.col(text_col), 1, passages * PASSAGE).alias("text"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").select("id", "label", "text")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [encode_passages(t)[:passages].astype(np.float16).tobytes() for t in batch["text"].to_pylist()]
+            bags = [encode_passages(t).astype(np.float16).tobytes() for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], pa.array(bags, pa.binary())], ["id", "label", "bag"])
 
-    found = sorted(rows.mapInArrow(encode, "id long, label double, bag binary").collect(), key=lambda r: (r.id, bytes(r.bag)))
+    encoded = cut(rows.mapInArrow(encode, "id long, label double, bag binary").withColumn("order", F.xxhash64("id")))
+    sizes = sorted(encoded.select("order", F.length("bag").alias("size")).collect())
+    fits = [s.order for s, total in zip(sizes, accumulate(s.size for s in sizes)) if total <= passages * WIDTH * 2]
+    found = sorted(encoded.where(F.col("order") <= fits[-1]).collect() if fits else [], key=lambda r: (r.id, bytes(r.bag)))
     bags = [np.frombuffer(r.bag, np.float16).reshape(-1, WIDTH).astype(np.float32) for r in found]
     if not bags:
         return AttentionModel({"encode": np.zeros((WIDTH, 1), np.float32), "attend": np.zeros((1, 1)), "gate": np.zeros((1, 1)), "pick": np.zeros(1), "out": np.zeros(1), "bias": np.zeros(1)})
