@@ -76,10 +76,10 @@ def common_passage():
 def test_a_common_passage_is_found_without_gathering_all_its_texts(documents, common_passage):
     docs = documents(common_passage)
     rows = repeats.keyed(docs, "doc_id", "text")
-    for windows, units in ((repeats.Windows(20, 8), passages._words), (repeats.Windows(60, 24), suffix_runs._bytes)):
-        parts = repeats.to_compare(rows, repeats.find_stretches(rows, windows, units))
-        together = parts.selectExpr("inline(parts)").groupBy("core").count().agg({"count": "max"}).first()[0]
-        assert (together or 0) <= 1000
+    for windows, units in ((repeats.Windows(20, 8), passages.WORDS), (repeats.Windows(60, 24), suffix_runs.BYTES)):
+        pieces = repeats.pieces_to_compare(rows, repeats.find_stretches(rows, windows, units), windows, units)
+        together = pieces.where("not crowded").groupBy("core").count().agg({"count": "max"}).first()[0]
+        assert (together or 0) <= repeats.CROWD
     got = passages.drop_repeated_passages(docs, window=20).collect()
     assert sorted(map(tuple, got)) == sorted(plain_passages(common_passage, 20))
     got = suffix_runs.drop_repeated_bytes(docs, length=60).collect()

@@ -82,18 +82,11 @@ class SuffixAutomaton:
         return found
 
 
-def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
-    raw = np.frombuffer(b" ".join([*text.encode("utf-8", "replace").split(), b""]), np.uint8)
-    return raw, np.concatenate([[0], np.flatnonzero(raw == 32) + 1])
-
-
-def _extract(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
-            words = text.encode("utf-8", "replace").split()
-            texts = [b" ".join(words[p["first"] : p["last"] + window]) for p in parts]
-            columns = [pa.array([p[k] for p in parts], pa.int64()) for k in ("core", "piece")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([doc] * len(parts), pa.int64()), pa.array(texts, pa.binary())], ["core", "piece", "doc", "words"])
+#: Words, each followed by one space.
+WORDS = repeats.Units(
+    lambda text: np.frombuffer(b" ".join([*text.encode("utf-8", "replace").split(), b""]), np.uint8),
+    lambda raw: np.concatenate([[0], np.flatnonzero(raw == 32) + 1]),
+)
 
 
 def _compare(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -104,7 +97,7 @@ def _compare(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         for key, piece, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
             if key != core:
                 core, machine, size = key, SuffixAutomaton(), 0
-            words = text.split(b" ")
+            words = text.split()
             if size:
                 out += [(key, piece, doc, lo, hi) for lo, hi in repeats.ranges(machine.repeated(words, doc, window))]
             machine.add(words, doc)
@@ -121,12 +114,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     rows = repeats.keyed(docs, id_col, text_col)
     windows, earlier = repeats.Windows(window, min(8, window)), F.expr("doc > least")
-    stretches = repeats.find_stretches(rows, windows, _words)
-    parts = repeats.to_compare(rows, stretches).select("doc", "text", "parts")
-    pieces = parts.mapInArrow(lambda b: _extract(b, window), "core long, piece long, doc long, words binary")
-    ordered = pieces.repartition("core").sortWithinPartitions("core", "doc", "piece")
+    stretches = repeats.find_stretches(rows, windows, WORDS)
+    pieces = repeats.pieces_to_compare(rows, stretches, windows, WORDS)
+    ordered = pieces.where("not crowded").drop("crowded").repartition("core").sortWithinPartitions("core", "doc", "piece")
     compared = ordered.mapInArrow(lambda b: _compare(b, window), "core long, piece long, doc long, lo long, hi long")
-    crowded = repeats.compare_crowded(rows, stretches, windows, _words, earlier)
+    crowded = repeats.compare_crowded(pieces, windows, WORDS, earlier)
     spans = repeats.by_document(stretches, earlier, compared.union(crowded))
 
     def make():

@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from workwarrant.session import work_dir
 
 BASE = 0x9E3779B97F4A7C15
 SEGMENT = 1 << 17
-CROWD = 1000
+CROWD = 100  # stretches that are compared with each other at once
 STRETCH = "doc long, row int, core long, piece long, first int, last int"
 SPANS = "array<struct<first:int,last:int>>"
 
@@ -63,6 +64,13 @@ def sums(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return total[starts], down[starts]
 
 
+class Units(NamedTuple):
+    """How a text becomes the bytes to compare, and where the units in them start, the end last."""
+
+    raw: Callable[[str], np.ndarray]
+    starts: Callable[[np.ndarray], np.ndarray]
+
+
 @dataclass(frozen=True)
 class Windows:
     """What repeats: ``length`` units in a row; anchors are ``anchor`` units long."""
@@ -119,11 +127,10 @@ def unkeyed(doc: str = "doc") -> Column:
     return F.when(F.col(doc) != -(1 << 63), F.col(doc)).alias("doc_id")
 
 
-def find_stretches(rows: DataFrame, windows: Windows, cut_units: Callable[[str], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def find_stretches(rows: DataFrame, windows: Windows, units: Units) -> DataFrame:
     """The stretches of every text that share their core with another one.
 
-    ``cut_units`` gives the bytes to compare and the places of their units.  ``mixed``
-    tells whether stretches with that core differ, and ``crowded`` whether there are also
+    ``mixed`` tells whether stretches with that core differ, and ``crowded`` whether there are also
     more than ``CROWD`` of them.
     """
 
@@ -131,7 +138,7 @@ def find_stretches(rows: DataFrame, windows: Windows, cut_units: Callable[[str],
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [windows.stretches(*cut_units(t)) for t in part["text"].to_pylist()]
+                found = [windows.stretches(raw, units.starts(raw)) for raw in map(units.raw, part["text"].to_pylist())]
                 of = pa.array(np.repeat(np.arange(len(found)), [len(r) for r in found]))
                 core, piece, first, last = np.concatenate([np.zeros((0, 4), np.int64), *found]).T
                 arrays = [part["doc"].take(of), part["row"].take(of), *(pa.array(np.ascontiguousarray(c)) for c in (core, piece)), *(pa.array(c.astype(np.int32)) for c in (first, last))]
@@ -145,44 +152,45 @@ def find_stretches(rows: DataFrame, windows: Windows, cut_units: Callable[[str],
     return cut(found.join(shared.select("core", "mixed", (F.col("mixed") & (F.col("n") > CROWD)).alias("crowded")), "core"))
 
 
-def to_compare(rows: DataFrame, stretches: DataFrame, crowded: bool = False) -> DataFrame:
-    """The first occurrence of each stretch whose core also stands in a different one, by text.
+PIECE = pa.schema([("core", pa.int64()), ("piece", pa.int64()), ("doc", pa.int64()), ("crowded", pa.bool_()), ("text", pa.binary())])
 
-    Those with crowded cores are left out, or with ``crowded`` are the only ones.
 
-    Columns ``doc``, ``row``, ``text`` and ``parts``: structs of core, piece, number of
-    occurrences ``n``, and the places of the first and last window.
-    """
-    kinds = stretches.where(F.col("mixed") & (F.col("crowded") == crowded)).groupBy("core", "piece").agg(F.min(F.struct("doc", "row", "first", "last")).alias("at"), F.count("*").alias("n"))
-    wanted = kinds.groupBy("at.doc", "at.row").agg(F.collect_list(F.struct("core", "piece", "n", "at.first", "at.last")).alias("parts"))
-    return rows.join(wanted, ["doc", "row"]).dropDuplicates(["doc", "row"])
+def pieces_to_compare(rows: DataFrame, stretches: DataFrame, windows: Windows, units: Units) -> DataFrame:
+    """``core``, ``piece``, ``doc``, ``crowded`` and ``text``: each stretch whose core also stands in a different one, as it first occurs."""
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
+                raw = units.raw(text)
+                starts = units.starts(raw)
+                found = [(p["core"], p["piece"], doc, p["crowded"], raw[starts[p["first"]] : starts[p["last"] + windows.length]].tobytes()) for p in parts]
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*found), PIECE)], schema=PIECE)
 
-def compare_crowded(rows: DataFrame, stretches: DataFrame, windows: Windows, cut_units: Callable[[str], tuple[np.ndarray, np.ndarray]], repeats: Column) -> DataFrame:
-    """The repeated windows of stretches with crowded cores, as ``by_document`` takes them.
+    kinds = stretches.where("mixed").groupBy("core", "piece", "crowded").agg(F.min(F.struct("doc", "row", "first", "last")).alias("at"))
+    wanted = kinds.groupBy("at.doc", "at.row").agg(F.collect_list(F.struct("core", "piece", "crowded", "at.first", "at.last")).alias("parts"))
+    texts = rows.join(wanted, ["doc", "row"]).dropDuplicates(["doc", "row"]).select("doc", "text", "parts")
+    return cut(texts.mapInArrow(run, "core long, piece long, doc long, crowded boolean, text binary"))
+
+
+def compare_crowded(pieces: DataFrame, windows: Windows, units: Units, repeats: Column) -> DataFrame:
+    """The repeated windows of pieces with crowded cores, as ``by_document`` takes them.
 
     ``repeats`` says which windows count, given ``least`` (smallest document with the
     window) and ``n``.  Both are gathered for each window's hash, so no task holds all
-    stretches of a core.
+    pieces of a core.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
-                raw, starts = cut_units(text)
-                for at in range(0, len(parts), 500):
-                    some, found = parts[at : at + 500], []
-                    for p in some:
-                        own = starts[p["first"] : p["last"] + windows.length + 1]
-                        found.append(windows.hashes(raw[own[0] : own[-1]], own - own[0]))
-                    of = pa.array(np.repeat(np.arange(len(some)), [len(h) for h in found]))
-                    keys = [pa.array([p[k] for p in some], pa.int64()).take(of) for k in ("core", "piece")]
-                    places = np.concatenate([np.arange(len(h)) for h in found])
-                    yield pa.RecordBatch.from_arrays([*keys, pa.array(np.full(len(of), doc)), pa.array(places), pa.array(np.concatenate(found))], ["core", "piece", "doc", "lo", "window"])
-
-    if not stretches.agg(F.max("crowded")).first()[0]:
-        return rows.sparkSession.createDataFrame([], "core long, piece long, doc long, lo long, hi long")
-    each = cut(to_compare(rows, stretches, crowded=True).select("doc", "text", "parts").mapInArrow(run, "core long, piece long, doc long, lo long, window long"))
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                raws = [np.frombuffer(t, np.uint8) for t in part["text"].to_pylist()]
+                found = [windows.hashes(raw, units.starts(raw)) for raw in raws]
+                of = pa.array(np.repeat(np.arange(len(found)), [len(h) for h in found]))
+                places = np.concatenate([np.arange(len(h)) for h in found])
+                yield pa.RecordBatch.from_arrays([*(part[k].take(of) for k in ("core", "piece", "doc")), pa.array(places), pa.array(np.concatenate(found))], ["core", "piece", "doc", "lo", "window"])
+
+    each = cut(pieces.where("crowded").mapInArrow(run, "core long, piece long, doc long, lo long, window long"))
     shared = each.groupBy("core", "window").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1")
     return each.join(shared, ["core", "window"]).where(repeats).select("core", "piece", "doc", "lo", F.col("lo").alias("hi"))
 

@@ -93,9 +93,7 @@ def repeated_places(runs: list[tuple[bytes, list[int], list[int]]], length: int)
     return found
 
 
-def _bytes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    return raw, np.arange(len(raw) + 1)
+BYTES = repeats.Units(lambda text: np.frombuffer(text.encode("utf-8", "replace"), np.uint8), lambda raw: np.arange(len(raw) + 1))
 
 
 RUN = pa.schema([("core", pa.int64()), ("piece", pa.int64()), ("doc", pa.int64()), ("text", pa.binary()), ("order", pa.binary()), ("shared", pa.binary())])
@@ -103,13 +101,11 @@ RUN = pa.schema([("core", pa.int64()), ("piece", pa.int64()), ("doc", pa.int64()
 
 def _sort(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, text, parts in zip(*(batch[c].to_pylist() for c in ("doc", "text", "parts"))):
-            raw, rows = text.encode("utf-8", "replace"), []
-            for p in parts:
-                own = raw[p["first"] : p["last"] + length]
-                order, shared = sorted_run(own, length)
-                rows.append((p["core"], p["piece"], doc, own, order.astype("<u2").tobytes(), shared.astype("<u2").tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*rows), RUN)], schema=RUN)
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            runs = [sorted_run(text, length) for text in part["text"].to_pylist()]
+            packed = [pa.array([x.astype("<u2").tobytes() for x in c], pa.binary()) for c in zip(*runs)]
+            yield pa.RecordBatch.from_arrays([*(part[c] for c in ("core", "piece", "doc", "text")), *packed], schema=RUN)
 
 
 def _merge(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -140,11 +136,11 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     rows = repeats.keyed(docs, id_col, text_col)
     windows, again = repeats.Windows(length, min(24, length)), F.expr("n > 1")
-    stretches = repeats.find_stretches(rows, windows, _bytes)
-    parts = repeats.to_compare(rows, stretches).select("doc", "text", "parts")
-    runs = parts.mapInArrow(lambda b: _sort(b, length), "core long, piece long, doc long, text binary, order binary, shared binary")
+    stretches = repeats.find_stretches(rows, windows, BYTES)
+    pieces = repeats.pieces_to_compare(rows, stretches, windows, BYTES)
+    runs = pieces.where("not crowded").mapInArrow(lambda b: _sort(b, length), "core long, piece long, doc long, text binary, order binary, shared binary")
     merged = runs.repartition("core").sortWithinPartitions("core").mapInArrow(lambda b: _merge(b, length), "core long, piece long, doc long, lo long, hi long")
-    crowded = repeats.compare_crowded(rows, stretches, windows, _bytes, again)
+    crowded = repeats.compare_crowded(pieces, windows, BYTES, again)
     spans = repeats.by_document(stretches, again, merged.union(crowded))
 
     def make():
