@@ -30,6 +30,7 @@ from workwarrant.plans import (
     questions,
     roster,
     runs,
+    seat_plan,
     signoff,
     staffing,
     trend,
@@ -212,6 +213,10 @@ def upcoming_training(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS
     return network.upcoming_training(Extracts(spark, folder), as_of)
 
 
+def training_seat_plan(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return seat_plan.training_seat_plan(Extracts(spark, folder), as_of)
+
+
 def training_summary(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return network.training_summary(Extracts(spark, folder), as_of)
 
