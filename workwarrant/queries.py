@@ -23,6 +23,7 @@ from workwarrant.plans import (
     findings,
     foresight,
     lapse,
+    lapse_drivers,
     lapse_jobs,
     learning,
     marts,
@@ -306,6 +307,10 @@ def factor_attribution(spark: SparkSession, folder: str, as_of: Date = DEFAULT_A
     return lapse_jobs.factor_attribution(Extracts(spark, folder), as_of)
 
 
+def lapse_drivers_by_site(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return lapse_drivers.lapse_drivers_by_site(Extracts(spark, folder), as_of)
+
+
 def drift_monitor_run(spark: SparkSession, folder: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return lapse_jobs.drift_monitor_run(Extracts(spark, folder), as_of)
 
