@@ -41,6 +41,13 @@ def test_next_document_across_ranges(documents):
     assert found == {i * i: f"text {(i + 1) % 50}" for i in range(50)}
 
 
+def test_one_far_id_leaves_even_ranges(documents):
+    rows = [(i, f"text {i}") for i in range(60)] + [(10**17, "far")]
+    found = f.with_next(documents(rows), rows_each=10)
+    assert found.groupBy("bucket").count().agg(F.max("count")).first()[0] <= 20
+    assert {r.doc_id: r.next_text for r in found.collect()} == {i: t for (i, _), (_, t) in zip(rows, rows[1:] + rows[:1])}
+
+
 def test_single_document_repeated_rows_and_empty_table(documents):
     assert [r.near_next for r in f.edited_versions(documents([(7, "Only one. Here")])).collect()] == [1.0]
     assert f.edited_versions(documents([(7, "a"), (7, "a"), (None, "b")])).count() == 3
@@ -51,3 +58,26 @@ def test_versions_of_unequal_size(spark):
     pairs = spark.range(40).select("id", F.sequence(F.lit(1), F.lit(500)).cast("array<long>").alias("left"), F.expr("sequence(id, 500)").cast("array<long>").alias("right"))
     got = {r.id: r.likeness for r in f.compare_versions(pairs, "id").collect()}
     assert got[1] == 1.0 and abs(got[31] - 470 / 500) < 1e-12
+
+
+def test_differing_digests_come_from_the_two_fingerprints(spark):
+    """The tables of a long and of a short text are subtracted and give back every digest with its side."""
+    pairs = spark.createDataFrame([(1, list(range(900)), list(range(5, 903))), (2, list(range(300)), [1, 2]), (3, [], [7]), (4, [], [])], "id int, left array<long>, right array<long>")
+    got = {r.id: sorted(map(tuple, r.differing or [])) for r in f.compare_versions(pairs, "id").collect()}
+    assert got[1] == [(-1, 900), (-1, 901), (-1, 902)] + [(1, i) for i in range(5)]
+    assert got[2] == [(1, i) for i in range(300) if i not in (1, 2)]
+    assert got[3] == [(-1, 7)] and got[4] == []
+
+
+def test_fingerprints_as_text_can_be_subtracted(documents):
+    """What is returned holds all that is needed to find a changed sentence."""
+    same = [f"Sentence {i}." for i in range(12)]
+    rows = [(1, " ".join(["Old one.", *same])), (2, " ".join(["New one.", *same]))]
+    tables = {}
+    for r in f.edited_versions(documents(rows)).collect():
+        cells = [c.split(":") for c in r.fingerprint.split(",")]
+        tables[r.doc_id] = {int(i): (int(n), int(k, 16), int(c, 16)) for i, n, k, c in cells}
+    left, right = tables[1], tables[2]
+    none = (0, 0, 0)
+    rest = {i for i in left | right if left.get(i, none) != right.get(i, none)}
+    assert 3 <= len(rest) <= 6

@@ -6,14 +6,16 @@ count, the xor of the digests and the xor of their checks.  Subtracting the
 tables of two versions cancels what they share.  A cell left with a single
 digest gives it away; taking that digest out of its other cells frees further
 ones, until all differing digests are known.  Long texts fill several small tables,
-chosen by bits of the digest, and a table that cannot be resolved is repeated
-as sixteen tables with the digests hashed anew.
+chosen by bits of the digest; those of a shorter text are compared with them by
+adding up tables whose numbers end alike.  A fingerprint has room for about half of its text
+to differ: what it cannot resolve is repeated as sixteen tables with the digests hashed anew.
 
 Everything here is made of DataFrame and SQL functions.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from workwarrant.llm.common import cut
 #: Cells for each of three hash functions.
 SIDE = 8
 ROUNDS = 6
+#: Digests of a text for each of its tables.  A table gives back about half as many differing ones.
+EACH = 24
 #: Ends of paragraphs and of sentences.
 PART_END = r"\n+|(?<=[.!?])\s+"
 
@@ -31,15 +35,29 @@ def parts(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(F.split(text, PART_END), lambda x: x != ""), lambda x: F.xxhash64(x)))
 
 
-def fill_tables(rows: DataFrame, *key: str) -> DataFrame:
-    """Lookup tables of the digests ``h`` with their ``sign`` and hash ``m``: ``cells`` for each key.
+def tables_for(size: Column) -> Column:
+    """How many small tables, a power of two, hold ``size`` digests so that another text's can be taken out of them."""
+    return F.pow(F.lit(2), F.ceil(F.log2(F.greatest(F.lit(1.0), size / EACH)))).cast("bigint")
+
+
+def fill_cells(rows: DataFrame, *key: str) -> DataFrame:
+    """Lookup tables of the digests ``h`` with their ``sign`` and hash ``m``, a row for each cell ``i`` of each key.
 
     Each digest adds to one cell of each third.  Cells that come to nothing are left out.
     """
     places = F.array(*[F.expr(f"cast({j * SIDE} + (shiftrightunsigned(m, {3 * j}) & {SIDE - 1}) as int)") for j in range(3)])
-    spread = rows.select(*key, "h", "sign", F.xxhash64("h").alias("c"), F.explode(places).alias("i"))
-    cells = spread.groupBy(*key, "i").agg(F.sum("sign").alias("n"), F.bit_xor("h").alias("k"), F.bit_xor("c").alias("c"))
-    return cells.where("n != 0 or k != 0").groupBy(*key).agg(F.collect_list(F.struct("i", "n", "k", "c")).alias("cells"))
+    spread = rows.select(*key, F.col("sign").alias("n"), F.col("h").alias("k"), F.xxhash64("h").alias("c"), F.explode(places).alias("i"))
+    return add_cells(spread, *key)
+
+
+def add_cells(cells: DataFrame, *key: str) -> DataFrame:
+    """Cells with the same key and place added up, without those that come to nothing."""
+    return cells.groupBy(*key, "i").agg(F.sum("n").alias("n"), F.bit_xor("k").alias("k"), F.bit_xor("c").alias("c")).where("n != 0 or k != 0")
+
+
+def whole_tables(cells: DataFrame, *key: str) -> DataFrame:
+    """The cells of each key as one array ``cells``."""
+    return cells.groupBy(*key).agg(F.collect_list(F.struct("i", "n", "k", "c")).alias("cells"))
 
 
 def peeled(salt: int) -> Column:
@@ -50,41 +68,50 @@ def peeled(salt: int) -> Column:
     bits = " | ".join(f"shiftleft(1, {j * SIDE} + cast(shiftrightunsigned(xxhash64(x.k, {salt}), {3 * j}) & {SIDE - 1} as int))" for j in range(3))
     pure = f"array_distinct(transform(filter(s.cells, x -> abs(x.n) = 1 and x.c = xxhash64(x.k)), x -> named_struct('n', x.n, 'k', x.k, 'c', x.c, 'bits', {bits})))"
     less = "transform(s.cells, x -> aggregate(pure, x, (a, y) -> if(getbit(y.bits, x.i) = 1, named_struct('i', a.i, 'n', a.n - y.n, 'k', a.k ^ y.k, 'c', a.c ^ y.c), a)))"
-    more = f"named_struct('cells', filter({less}, x -> x.n != 0 or x.k != 0), 'found', concat(s.found, transform(pure, p -> p.k)))"
+    more = f"named_struct('cells', filter({less}, x -> x.n != 0 or x.k != 0), 'found', concat(s.found, transform(pure, p -> named_struct('side', p.n, 'digest', p.k))))"
     step = f"element_at(transform(array({pure}), pure -> if(size(pure) = 0, s, {more})), 1)"
-    return F.expr(f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', cells, 'found', cast(array() as array<bigint>)), (s, r) -> {step})")
+    return F.expr(f"aggregate(sequence(1, {ROUNDS}), named_struct('cells', cells, 'found', cast(array() as array<struct<side: bigint, digest: bigint>>)), (s, r) -> {step})")
 
 
-def differences(pairs: DataFrame, *key: str, salt: int = 1) -> DataFrame:
-    """``key`` and ``differing``, the number of digests in only one of the arrays ``left`` and ``right``.
+def sketches(rows: DataFrame, *key: str) -> DataFrame:
+    """The fingerprint of each array ``parts`` of digests, as cells of its ``block`` tables.
 
-    The key must be unique.  Tables are filled where the pairs lie if these are
-    partitioned by part of the key.  Pairs without any difference have no row.
+    It depends on the digests alone, and those of long texts have more tables.  The
+    low bits of a digest's hash choose its table, so that a fingerprint can be folded to fewer.
     """
-    signed = lambda c, s: F.transform(c, lambda x: F.struct(x.alias("h"), F.lit(s).alias("sign")))
-    tables = "cast(pow(2, ceil(log2(greatest(1, (size(left) + size(right)) / 8.0)))) as bigint)"
+    found = rows.select(*key, (tables_for(F.size("parts")) - 1).alias("last"), F.explode("parts").alias("h"), F.lit(1).alias("sign"))
+    found = found.withColumn("m", F.xxhash64("h", F.lit(1)))
+    return fill_cells(found.withColumn("block", F.expr("shiftrightunsigned(m, 16) & last")), *key, "block")
 
-    def hashed(of: DataFrame) -> DataFrame:
-        found = of.select(*key, F.expr(tables).alias("tables"), F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("x"))
-        found = found.select(*key, "tables", "x.*").withColumn("m", F.xxhash64("h", F.lit(salt)))
-        return found.withColumn("block", F.expr("shiftrightunsigned(m, 16) & (tables - 1)"))
 
-    rows, total = hashed(pairs), None
+def differences(cells: DataFrame, pairs: DataFrame, *key: str) -> DataFrame:
+    """``key`` and ``differing``: the digests in only one of two texts, with ``side`` 1 for the left and -1 for the right.
+
+    ``cells`` are the fingerprints of both, those of the right one with the signs
+    turned, and ``folded`` is one less than the number of tables both are folded to.  Tables that
+    cannot be resolved are filled again, larger, from the arrays ``left`` and ``right``
+    of ``pairs``.  The key must be unique.  Pairs without any difference have no row.
+    """
+    signed = lambda c, s: F.transform(c, lambda x: F.struct(x.alias("h"), F.lit(s).alias("sign")))
+    tables = whole_tables(add_cells(cells.withColumn("block", F.expr("block & folded")), *key, "folded", "block"), *key, "folded", "block")
+    known, rows, salt = None, None, 1
     while True:
-        done = fill_tables(rows, *key, "block").withColumn("s", peeled(salt))
-        done = cut(done.select(*key, "block", F.size("s.found").alias("found"), F.expr("exists(s.cells, x -> x.n != 0 or x.k != 0)").alias("stuck")).where("stuck or found > 0"))
-        found = done.where("not stuck").groupBy(*key).agg(F.sum("found").alias("differing"))
-        stuck = done.where("stuck").select(*key, "block")
+        done = tables.withColumn("s", peeled(salt))
+        done = cut(done.select(*key, "folded", "block", "s.found", F.expr("exists(s.cells, x -> x.n != 0 or x.k != 0)").alias("stuck")))
+        found = done.where("not stuck").select(*key, "found")
+        known = found if known is None else known.union(found)
+        stuck = done.where("stuck").select(*key, "folded", "block")
         if stuck.isEmpty():
-            total = found if total is None else total.union(found)
-            return total.groupBy(*key).agg(F.sum("differing").alias("differing"))
-        if total is None:  # only the pairs concerned are cut into digests again
-            total, rows = found, hashed(pairs.join(stuck.select(*key).distinct(), list(key), "left_semi"))
-        else:
-            total = total.union(found)
+            return known.groupBy(*key).agg(F.flatten(F.collect_list("found")).alias("differing"))
+        if rows is None:  # only the pairs concerned are cut into digests again
+            rows = pairs.join(stuck.select(*key, "folded").distinct(), list(key)).select(*key, "folded", F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("x"))
+            rows = rows.select(*key, "folded", "x.*").withColumn("block", F.xxhash64("h", F.lit(1))).withColumn("block", F.expr("shiftrightunsigned(block, 16) & folded"))
         salt += 1
-        rows = rows.join(stuck, [*key, "block"], "left_semi").withColumn("m", F.xxhash64("h", F.lit(salt)))
-        rows = cut(rows.withColumn("block", F.expr("block * 16 + (shiftrightunsigned(m, 40) & 15)")))
+        rows = rows.join(stuck, [*key, "folded", "block"], "left_semi").withColumn("m", F.xxhash64("h", F.lit(salt)))
+        rows = rows.withColumn("block", F.expr("block * 16 + (shiftrightunsigned(m, 40) & 15)"))
+        if salt > 2:
+            rows = cut(rows)
+        tables = whole_tables(fill_cells(rows, *key, "folded", "block"), *key, "folded", "block")
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
@@ -93,10 +120,21 @@ def likeness(left: Column, right: Column, differing: Column) -> Column:
     return F.when(both == 0, F.lit(1.0)).otherwise((both - differing) / (both + differing))
 
 
+def fold_to(left: str, right: str) -> Column:
+    """One less than the number of tables that the fingerprints of both digest arrays can be folded to."""
+    return F.least(tables_for(F.size(left)), tables_for(F.size(right))) - 1
+
+
 def compare_versions(pairs: DataFrame, *key: str) -> DataFrame:
-    """``pairs`` with ``likeness`` of the digest arrays ``left`` and ``right``, between 0 and 1."""
-    found = differences(pairs, *key)
-    return pairs.join(found, list(key), "left").withColumn("likeness", likeness(F.col("left"), F.col("right"), F.coalesce("differing", F.lit(0)))).drop("differing")
+    """``pairs`` with ``differing`` and ``likeness`` of the digest arrays ``left`` and ``right``.
+
+    ``likeness`` lies between 0 and 1; ``differing`` is null where nothing differs.
+    """
+    sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(c).alias("parts")) for s, c in ((1, "left"), (-1, "right"))])
+    cells = sketches(pairs.select(*key, fold_to("left", "right").alias("folded"), F.explode(sides).alias("x")).select(*key, "folded", "x.*"), *key, "folded", "side")
+    found = differences(cells.withColumn("n", F.col("n") * F.col("side")), pairs, *key)
+    count = F.coalesce(F.size("differing"), F.lit(0))
+    return pairs.join(found, list(key), "left").withColumn("likeness", likeness(F.col("left"), F.col("right"), F.when(F.col("differing").isNull(), 0).otherwise(count)))
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows_each: int = 2000, most: int = 10_000) -> DataFrame:
@@ -104,14 +142,15 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
 
     The last document is followed by the first; rows with equal ids follow in order of
     text, and a null id comes before all others.  Documents are dealt to at most
-    ``most`` even ranges of ids, and each range also gets the first document of the next
-    one, so texts move once and no range waits for another.
+    ``most`` ranges of ids with about as many rows in each, and each range also gets the first
+    document of the next one, so texts move once and no range waits for another.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    low, high, count = rows.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = low or 0, high or 0
-    width = max(1, -(-(high - low + 1) // min(most, max(1, count // rows_each))))
-    rows = rows.withColumn("bucket", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(0)))
+    ranges = max(1, min(most, rows.count() // rows_each))
+    limits = sorted(set(rows.approxQuantile("doc_id", [i / ranges for i in range(1, ranges)], 0.1 / ranges))) if ranges > 1 else []
+    place = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
+    ends = [float("-inf"), *(limits or [0.0]), float("inf")]
+    rows = Bucketizer(splits=ends, inputCol="place", outputCol="bucket").transform(rows.withColumn("place", place)).drop("place")
     order = F.struct(F.col("doc_id").isNotNull().alias("known"), F.coalesce("doc_id", F.lit(0)).alias("id"))
     first = rows.groupBy("bucket").agg(F.min(order).alias("first"))
     every = Window.orderBy("bucket")
@@ -126,9 +165,10 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", r
     return dealt.withColumn("next_text", F.lead("text").over(follow)).withColumn("next_parts", F.lead("parts").over(follow)).where("guest = 0").drop("guest")
 
 
-def fingerprint_text(cells: str) -> Column:
-    """A lookup table as text: place, count and xor of each cell in order."""
-    return F.expr(f"array_join(transform(array_sort({cells}), x -> concat(x.i, ':', x.n, ':', hex(x.k))), ',')")
+def fingerprint_texts(cells: DataFrame, *key: str) -> DataFrame:
+    """Fingerprints as text ``print``: place, count, and xor of digests and of checks of each cell in order."""
+    whole = cells.groupBy(*key).agg(F.array_sort(F.collect_list(F.struct((F.col("block") * 3 * SIDE + F.col("i")).alias("i"), "n", "k", "c"))).alias("cells"))
+    return whole.select(*key, F.expr("array_join(transform(cells, x -> concat(x.i, ':', x.n, ':', hex(x.k), ':', hex(x.c))), ',')").alias("print"))
 
 
 def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,13 +184,18 @@ def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = cut(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "parts", parts(F.col("edited")).alias("edited_parts"), "next_parts"))
     # The short arrays move here, so that the many cells made of them need not.
     rows = rows.repartition("row")
-    kinds = F.array(F.struct(F.lit(0).alias("kind"), F.col("edited_parts").alias("right")), F.struct(F.lit(1).alias("kind"), F.col("next_parts").alias("right")))
+    texts = ("parts", "edited_parts", "next_parts")
+    folds = [fold_to("parts", c).alias(f"fold{k}") for k, c in enumerate(texts[1:])]
+    each = lambda of: F.explode(F.array(*[F.struct(F.lit(k).alias("text"), F.col(c).alias("parts")) for k, c in enumerate(of)])).alias("x")
+    cells = sketches(rows.select("row", *folds, each(texts)).select("row", "fold0", "fold1", "x.*"), "row", "fold0", "fold1", "text")
+    # The text's own fingerprint meets both others; theirs are taken away from it.
+    meets = F.expr("filter(array(named_struct('kind', 0, 'folded', fold0), named_struct('kind', 1, 'folded', fold1)), x -> text in (0, x.kind + 1))")
+    cells = cells.withColumn("n", F.expr("if(text = 0, n, -n)")).select("row", F.explode(meets).alias("p"), "block", "i", "n", "k", "c").select("row", "p.*", "block", "i", "n", "k", "c")
+    kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("right")) for k, c in enumerate(texts[1:])])
     pairs = rows.select("row", F.col("parts").alias("left"), F.explode(kinds).alias("k")).select("row", "left", "k.*")
-    counts = differences(pairs, "row", "kind").groupBy("row").agg(*[F.sum(F.when(F.col("kind") == k, F.col("differing"))).alias(f"d{k}") for k in (0, 1)])
-    both = F.array(F.struct(F.lit(0).alias("kind"), F.col("parts").alias("of")), F.struct(F.lit(1).alias("kind"), F.col("edited_parts").alias("of")))
-    own = rows.select("row", F.explode(both).alias("k")).select("row", "k.kind", F.explode("k.of").alias("h"), F.lit(1).alias("sign"))
-    own = fill_tables(own.withColumn("m", F.xxhash64("h", F.lit(1))), "row", "kind").select("row", "kind", fingerprint_text("cells").alias("print"))
-    own = own.groupBy("row").agg(*[F.max(F.when(F.col("kind") == k, F.col("print"))).alias(name) for k, name in ((0, "fingerprint"), (1, "edited_fingerprint"))])
+    counts = differences(cells, pairs, "row", "kind").groupBy("row").agg(*[F.sum(F.when(F.col("kind") == k, F.size("differing"))).alias(f"d{k}") for k in (0, 1)])
+    own = fingerprint_texts(sketches(rows.select("row", each(texts[:2])).select("row", "x.*"), "row", "text"), "row", "text")
+    own = own.groupBy("row").agg(*[F.max(F.when(F.col("text") == k, F.col("print"))).alias(name) for k, name in ((0, "fingerprint"), (1, "edited_fingerprint"))])
     near = lambda right, d: likeness(F.col("parts"), F.col(right), F.coalesce(d, F.lit(0)))
     joined = rows.join(counts, "row", "left").join(own, "row", "left")
     prints = [F.coalesce(c, F.lit("")).alias(c) for c in ("fingerprint", "edited_fingerprint")]
