@@ -61,12 +61,10 @@ def test_versions_of_unequal_size(spark):
 
 
 def test_differing_digests_come_from_the_two_fingerprints(spark):
-    """The tables of a long and of a short text are subtracted and give back every digest with its side."""
+    """The tables of a long and of a short text are subtracted and give back every digest that only one has."""
     pairs = spark.createDataFrame([(1, list(range(900)), list(range(5, 903))), (2, list(range(300)), [1, 2]), (3, [], [7]), (4, [], [])], "id int, left array<long>, right array<long>")
-    got = {r.id: sorted(map(tuple, r.differing or [])) for r in f.compare_versions(pairs, "id").collect()}
-    assert got[1] == [(-1, 900), (-1, 901), (-1, 902)] + [(1, i) for i in range(5)]
-    assert got[2] == [(1, i) for i in range(300) if i not in (1, 2)]
-    assert got[3] == [(-1, 7)] and got[4] == []
+    got = {r.id: (sorted(r.only_left), sorted(r.only_right)) for r in f.compare_versions(pairs, "id").collect()}
+    assert got == {1: (list(range(5)), [900, 901, 902]), 2: ([0, *range(3, 300)], []), 3: ([], [7]), 4: ([], [])}
 
 
 def test_fingerprints_as_text_can_be_subtracted(documents):

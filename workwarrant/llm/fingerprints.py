@@ -8,7 +8,7 @@ digest gives it away; taking that digest out of its other cells frees further
 ones, until all differing digests are known.  Long texts fill several small tables,
 chosen by bits of the digest; those of a shorter text are compared with them by
 adding up tables whose numbers end alike.  A fingerprint has room for about half of its text
-to differ: what it cannot resolve is repeated as sixteen tables with the digests hashed anew.
+to differ: what it cannot resolve is repeated as eight tables with the digests hashed anew.
 
 Everything here is made of DataFrame and SQL functions.
 """
@@ -26,6 +26,8 @@ SIDE = 8
 ROUNDS = 6
 #: Digests of a text for each of its tables.  A table gives back about half as many differing ones.
 EACH = 24
+#: Tables that take the place of one that cannot be resolved.
+LARGER = 8
 #: Ends of paragraphs and of sentences.
 PART_END = r"\n+|(?<=[.!?])\s+"
 
@@ -85,33 +87,36 @@ def sketches(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def differences(cells: DataFrame, pairs: DataFrame, *key: str) -> DataFrame:
-    """``key`` and ``differing``: the digests in only one of two texts, with ``side`` 1 for the left and -1 for the right.
+    """``key``, and the digests that only one of two texts has, ``only_left`` and ``only_right``.
 
     ``cells`` are the fingerprints of both, those of the right one with the signs
     turned, and ``folded`` is one less than the number of tables both are folded to.  Tables that
     cannot be resolved are filled again, larger, from the arrays ``left`` and ``right``
-    of ``pairs``.  The key must be unique.  Pairs without any difference have no row.
+    of ``pairs``.  The key must be unique.  A pair has a row for each table with a
+    difference, and none if nothing differs.
     """
+    of_side = lambda s, name: F.expr(f"transform(filter(s.found, x -> x.side {s} 0), x -> x.digest)").alias(name)
     signed = lambda c, s: F.transform(c, lambda x: F.struct(x.alias("h"), F.lit(s).alias("sign")))
-    tables = whole_tables(add_cells(cells.withColumn("block", F.expr("block & folded")), *key, "folded", "block"), *key, "folded", "block")
-    known, rows, salt = None, None, 1
+    known, salt, block = None, 1, "(shiftrightunsigned(xxhash64(h, 1), 16) & folded)"
+    cells = add_cells(cells.withColumn("block", F.expr("block & folded")), *key, "folded", "block")
     while True:
-        done = tables.withColumn("s", peeled(salt))
-        done = cut(done.select(*key, "folded", "block", "s.found", F.expr("exists(s.cells, x -> x.n != 0 or x.k != 0)").alias("stuck")))
-        found = done.where("not stuck").select(*key, "found")
+        done = whole_tables(cells, *key, "folded", "block").withColumn("s", peeled(salt))
+        done = cut(done.select(*key, "folded", "block", of_side(">", "only_left"), of_side("<", "only_right"), F.expr("exists(s.cells, x -> x.n != 0 or x.k != 0)").alias("stuck")))
+        found = done.where("not stuck").select(*key, "only_left", "only_right")
         known = found if known is None else known.union(found)
-        stuck = done.where("stuck").select(*key, "folded", "block")
+        stuck = done.where("stuck")
         if stuck.isEmpty():
-            return known.groupBy(*key).agg(F.flatten(F.collect_list("found")).alias("differing"))
-        if rows is None:  # only the pairs concerned are cut into digests again
-            rows = pairs.join(stuck.select(*key, "folded").distinct(), list(key)).select(*key, "folded", F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("x"))
-            rows = rows.select(*key, "folded", "x.*").withColumn("block", F.xxhash64("h", F.lit(1))).withColumn("block", F.expr("shiftrightunsigned(block, 16) & folded"))
+            return known
+        # The first key alone joins, so that pairs partitioned by it stay where they are.
+        again = stuck.groupBy(*key, "folded").agg(F.collect_set("block").alias("blocks"))
+        again = again.groupBy(key[0]).agg(F.collect_list(F.struct(*key[1:], "folded", "blocks")).alias("again"))
+        same = " and ".join([f"a.{k} = {k}" for k in key[1:]] or ["true"])
+        rows = pairs.join(again, key[0]).withColumn("a", F.explode(F.expr(f"filter(again, a -> {same})")))
+        rows = rows.select(*key, "a.folded", "a.blocks", F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("x"))
+        rows = rows.select(*key, "folded", "blocks", "x.*").where(f"array_contains(blocks, {block})")
         salt += 1
-        rows = rows.join(stuck, [*key, "folded", "block"], "left_semi").withColumn("m", F.xxhash64("h", F.lit(salt)))
-        rows = rows.withColumn("block", F.expr("block * 16 + (shiftrightunsigned(m, 40) & 15)"))
-        if salt > 2:
-            rows = cut(rows)
-        tables = whole_tables(fill_cells(rows, *key, "folded", "block"), *key, "folded", "block")
+        block = f"({block} * {LARGER} + (shiftrightunsigned(xxhash64(h, {salt}), 40) & {LARGER - 1}))"
+        cells = fill_cells(rows.select(*key, "folded", "h", "sign", F.xxhash64("h", F.lit(salt)).alias("m"), F.expr(block).alias("block")), *key, "folded", "block")
 
 
 def likeness(left: Column, right: Column, differing: Column) -> Column:
@@ -126,15 +131,13 @@ def fold_to(left: str, right: str) -> Column:
 
 
 def compare_versions(pairs: DataFrame, *key: str) -> DataFrame:
-    """``pairs`` with ``differing`` and ``likeness`` of the digest arrays ``left`` and ``right``.
-
-    ``likeness`` lies between 0 and 1; ``differing`` is null where nothing differs.
-    """
+    """``pairs`` with the digests that only one of the arrays ``left`` and ``right`` has, and their ``likeness`` between 0 and 1."""
     sides = F.array(*[F.struct(F.lit(s).alias("side"), F.col(c).alias("parts")) for s, c in ((1, "left"), (-1, "right"))])
     cells = sketches(pairs.select(*key, fold_to("left", "right").alias("folded"), F.explode(sides).alias("x")).select(*key, "folded", "x.*"), *key, "folded", "side")
-    found = differences(cells.withColumn("n", F.col("n") * F.col("side")), pairs, *key)
-    count = F.coalesce(F.size("differing"), F.lit(0))
-    return pairs.join(found, list(key), "left").withColumn("likeness", likeness(F.col("left"), F.col("right"), F.when(F.col("differing").isNull(), 0).otherwise(count)))
+    only = ["only_left", "only_right"]
+    found = differences(cells.withColumn("n", F.col("n") * F.col("side")), pairs, *key).groupBy(*key).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in only])
+    rows = pairs.join(found, list(key), "left").withColumns({c: F.coalesce(c, F.array().cast("array<bigint>")) for c in only})
+    return rows.withColumn("likeness", likeness(F.col("left"), F.col("right"), F.size(only[0]) + F.size(only[1])))
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows_each: int = 2000, most: int = 10_000) -> DataFrame:
@@ -193,7 +196,7 @@ def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cells = cells.withColumn("n", F.expr("if(text = 0, n, -n)")).select("row", F.explode(meets).alias("p"), "block", "i", "n", "k", "c").select("row", "p.*", "block", "i", "n", "k", "c")
     kinds = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("right")) for k, c in enumerate(texts[1:])])
     pairs = rows.select("row", F.col("parts").alias("left"), F.explode(kinds).alias("k")).select("row", "left", "k.*")
-    counts = differences(cells, pairs, "row", "kind").groupBy("row").agg(*[F.sum(F.when(F.col("kind") == k, F.size("differing"))).alias(f"d{k}") for k in (0, 1)])
+    counts = differences(cells, pairs, "row", "kind").groupBy("row").agg(*[F.sum(F.when(F.col("kind") == k, F.size("only_left") + F.size("only_right"))).alias(f"d{k}") for k in (0, 1)])
     own = fingerprint_texts(sketches(rows.select("row", each(texts[:2])).select("row", "x.*"), "row", "text"), "row", "text")
     own = own.groupBy("row").agg(*[F.max(F.when(F.col("text") == k, F.col("print"))).alias(name) for k, name in ((0, "fingerprint"), (1, "edited_fingerprint"))])
     near = lambda right, d: likeness(F.col("parts"), F.col(right), F.coalesce(d, F.lit(0)))
