@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import DEFAULT_AS_OF, as_date, first_match, held_on
+from workwarrant.operators.ranks import exact_quantiles, with_below
 from workwarrant.operators.sampling import stratified_split
 from workwarrant.plans.clearance import requirement_for_shift
 from workwarrant.session import work_dir
@@ -362,17 +363,11 @@ def _long(imputed: DataFrame, features: list[str]) -> DataFrame:
 
 def quantile_edges_exact(expected_long: DataFrame) -> DataFrame:
     """Per feature: distinct deciles (linear interpolation), 3-edge fallback, outer edges open."""
-    qs = "array(" + ", ".join(f"{q / 10:.1f}" for q in range(11)) + ")"
-    agg = expected_long.groupBy("feature").agg(
-        F.expr(f"percentile(v, {qs})").alias("_q"), F.min("v").alias("_min"), F.max("v").alias("_max")
-    )
-    distinct = F.array_sort(F.array_distinct(F.col("_q")))
-    mid = F.when(F.col("_min") == F.col("_max"), F.col("_min") + F.lit(1e-6)).otherwise(
-        (F.col("_min") + F.col("_max")) / 2
-    )
-    fallback = F.array(F.col("_min"), mid, F.col("_max"))
-    edges = F.when(F.size(distinct) < 3, fallback).otherwise(distinct)
-    return agg.select("feature", edges.alias("edges"))
+    found = exact_quantiles(expected_long)
+    distinct = F.array_sort(F.array_distinct("q"))
+    mid = F.when(F.col("low") == F.col("high"), F.col("low") + F.lit(1e-6)).otherwise((F.col("low") + F.col("high")) / 2)
+    edges = F.when(F.size(distinct) < 3, F.array("low", mid, "high")).otherwise(distinct)
+    return found.select("feature", edges.alias("edges"))
 
 
 def _bin_shares(long: DataFrame, edges: DataFrame, label: str) -> DataFrame:
@@ -495,10 +490,7 @@ def metrics_of(scored: DataFrame, label: str = LABEL, p: str = "p", partitions:
 
     AUC comes from per-score class counts: each distinct score contributes its
     positives times the negatives strictly below it plus half the negatives
-    tied with it.  "Negatives below" is an exact distributed prefix sum: the
-    per-score counts are range-partitioned by score, each range's total is
-    offset by the ranges before it (a table with one row per range), and only
-    then is a running sum taken inside each range.
+    tied with it.
     """
     y = F.col(label).cast("boolean")
     pos_pred = F.col(p) > 0.5
@@ -508,28 +500,10 @@ def metrics_of(scored: DataFrame, label: str = LABEL, p: str = "p", partitions:
         F.count_if(~y & ~pos_pred).alias("tn"),
         F.count_if(y & ~pos_pred).alias("fn"),
     )
-    # written once, so that both uses below see the same ranges
-    work_dir(scored.sparkSession, "checkpoints")
-    per_score = (
-        scored.groupBy(p)
-        .agg(F.count_if(y).alias("npos"), F.count_if(~y).alias("nneg"))
-        .repartitionByRange(partitions, p)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
-    )
-    totals = per_score.groupBy("_part").agg(F.sum("nneg").alias("_part_neg"), F.min(p).alias("_first"))
-    offsets = totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_part_neg").over(Window.orderBy("_first").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    inside = Window.partitionBy("_part").orderBy(p).rowsBetween(Window.unboundedPreceding, -1)
-    auc_parts = per_score.join(F.broadcast(offsets), "_part").withColumn(
-        "neg_below", F.col("_offset") + F.coalesce(F.sum("nneg").over(inside), F.lit(0))
-    )
+    per_score = scored.groupBy(p).agg(F.count_if(y).alias("npos"), F.count_if(~y).alias("nneg"))
+    auc_parts = with_below(per_score, [p], "nneg", partitions)
     auc = auc_parts.agg(
-        F.sum(F.col("npos") * (F.col("neg_below") + F.col("nneg") / 2.0)).alias("_num"),
+        F.sum(F.col("npos") * (F.col("below") + F.col("nneg") / 2.0)).alias("_num"),
         F.sum("npos").alias("_p"),
         F.sum("nneg").alias("_n"),
     ).select(
