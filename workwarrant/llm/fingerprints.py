@@ -119,10 +119,9 @@ def differences(cells: DataFrame, pairs: DataFrame, *key: str) -> DataFrame:
         cells = fill_cells(rows.select(*key, "folded", "h", "sign", F.xxhash64("h", F.lit(salt)).alias("m"), F.expr(block).alias("block")), *key, "folded", "block")
 
 
-def likeness(left: Column, right: Column, differing: Column) -> Column:
-    """Shared digests as a part of all digests; two texts without parts are alike."""
-    both = F.size(left) + F.size(right)
-    return F.when(both == 0, F.lit(1.0)).otherwise((both - differing) / (both + differing))
+def likeness(digests: Column, differing: Column) -> Column:
+    """Shared digests as a part of all, from the number in both texts together; two texts without parts are alike."""
+    return F.when(digests == 0, F.lit(1.0)).otherwise((digests - differing) / (digests + differing))
 
 
 def fold_to(left: str, right: str) -> Column:
@@ -137,7 +136,7 @@ def compare_versions(pairs: DataFrame, *key: str) -> DataFrame:
     only = ["only_left", "only_right"]
     found = differences(cells.withColumn("n", F.col("n") * F.col("side")), pairs, *key).groupBy(*key).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in only])
     rows = pairs.join(found, list(key), "left").withColumns({c: F.coalesce(c, F.array().cast("array<bigint>")) for c in only})
-    return rows.withColumn("likeness", likeness(F.col("left"), F.col("right"), F.size(only[0]) + F.size(only[1])))
+    return rows.withColumn("likeness", likeness(F.size("left") + F.size("right"), F.size(only[0]) + F.size(only[1])))
 
 
 def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows_each: int = 2000, most: int = 10_000) -> DataFrame:
@@ -184,9 +183,9 @@ def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = with_next(docs, id_col, text_col)
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 4) as int))"), F.expr("left(next_text, cast(floor(length(text) / 4) as int))"))
     rows = rows.withColumn("edited", edited)
-    rows = cut(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "parts", parts(F.col("edited")).alias("edited_parts"), "next_parts"))
+    rows = cut(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "parts", parts(F.col("edited")).alias("edited_parts"), "next_parts").withColumns({f"digests{k}": F.size("parts") + F.size(c) for k, c in enumerate(("edited_parts", "next_parts"))}))
     # The short arrays move here, so that the many cells made of them need not.
-    rows = rows.repartition("row")
+    facts, rows = rows.drop("parts", "edited_parts", "next_parts"), rows.repartition("row")
     texts = ("parts", "edited_parts", "next_parts")
     folds = [fold_to("parts", c).alias(f"fold{k}") for k, c in enumerate(texts[1:])]
     each = lambda of: F.explode(F.array(*[F.struct(F.lit(k).alias("text"), F.col(c).alias("parts")) for k, c in enumerate(of)])).alias("x")
@@ -199,7 +198,7 @@ def edited_versions(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counts = differences(cells, pairs, "row", "kind").groupBy("row").agg(*[F.sum(F.when(F.col("kind") == k, F.size("only_left") + F.size("only_right"))).alias(f"d{k}") for k in (0, 1)])
     own = fingerprint_texts(sketches(rows.select("row", each(texts[:2])).select("row", "x.*"), "row", "text"), "row", "text")
     own = own.groupBy("row").agg(*[F.max(F.when(F.col("text") == k, F.col("print"))).alias(name) for k, name in ((0, "fingerprint"), (1, "edited_fingerprint"))])
-    near = lambda right, d: likeness(F.col("parts"), F.col(right), F.coalesce(d, F.lit(0)))
-    joined = rows.join(counts, "row", "left").join(own, "row", "left")
+    near = lambda k: likeness(F.col(f"digests{k}"), F.coalesce(f"d{k}", F.lit(0)))
+    joined = facts.join(counts, "row", "left").join(own, "row", "left")
     prints = [F.coalesce(c, F.lit("")).alias(c) for c in ("fingerprint", "edited_fingerprint")]
-    return joined.select("doc_id", "n_chars", "edited_sha256", *prints, near("edited_parts", "d0").alias("near_edited"), near("next_parts", "d1").alias("near_next"))
+    return joined.select("doc_id", "n_chars", "edited_sha256", *prints, near(0).alias("near_edited"), near(1).alias("near_next"))
