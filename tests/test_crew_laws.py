@@ -102,3 +102,9 @@ def test_performers_who_need_each_other_fill_one_seat(spark):
     pool = spark.createDataFrame([(day, "P", 0.1), (day, "Q", 0.1)], "work_date date, employee_id string, risk double")
     plan = crew.assign(eligible, supervisors, pool).collect()
     assert len(plan) == 1 and {plan[0].performer, plan[0].supervisor} == {"P", "Q"}
+
+
+@pytest.mark.parametrize("pairs", [crew.crew_eligible])
+def test_pairs_are_not_shuffled(spark, pairs):
+    plan = pairs(Extracts(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    assert 0 <= plan.index("Generate") < plan.index("Exchange")
