@@ -104,7 +104,7 @@ def test_performers_who_need_each_other_fill_one_seat(spark):
     assert len(plan) == 1 and {plan[0].performer, plan[0].supervisor} == {"P", "Q"}
 
 
-@pytest.mark.parametrize("pairs", [crew.crew_eligible])
+@pytest.mark.parametrize("pairs", [crew.crew_eligible, crew.crew_supervisors])
 def test_pairs_are_not_shuffled(spark, pairs):
     plan = pairs(Extracts(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert 0 <= plan.index("Generate") < plan.index("Exchange")
