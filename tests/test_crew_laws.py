@@ -108,3 +108,10 @@ def test_performers_who_need_each_other_fill_one_seat(spark):
 def test_pairs_are_not_shuffled(spark, pairs):
     plan = pairs(Extracts(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert 0 <= plan.index("Generate") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("name", ["nearest_substitute"])
+def test_plans_need_no_pairs(spark, monkeypatch, name):
+    monkeypatch.delattr(crew, "crew_eligible")
+    monkeypatch.delattr(crew, "crew_supervisors")
+    assert getattr(crew, name)(Extracts(spark, data_dir("sf0.001"))).columns
