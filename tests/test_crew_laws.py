@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import namedtuple
 
 import pytest
 from compare import data_dir
 from pyspark.sql import functions as F
 
 from workwarrant.plans import crew
+from workwarrant.plans.teams import match_groups
 from workwarrant.sources.extracts import Extracts
 
 
 @pytest.fixture(scope="module")
-def parts(spark):
-    x = Extracts(spark, data_dir("sf0.01"))
-    seats, pool, eligible, sups = crew._inputs(x, crew.DEFAULT_AS_OF)
-    plan = crew.assign(eligible, sups, pool)
+def inputs(spark):
+    return crew._inputs(Extracts(spark, data_dir("sf0.01")), crew.DEFAULT_AS_OF)
+
+
+@pytest.fixture(scope="module", params=["by pairs", "by groups"])
+def parts(spark, inputs, request):
+    seats, pool, eligible, sups = inputs
+    if request.param == "by pairs":
+        plan = crew.assign(eligible, sups, pool)
+    else:
+        plan, hopes = crew.staff(Extracts(spark, data_dir("sf0.01")), seats, pool)
+        coverable = {(r.work_date, r.seat_id) for r in hopes.filter("candidates > 0").collect()}
+        assert coverable == {(r.work_date, r.seat_id) for r in eligible.select("work_date", "seat_id").distinct().collect()}
     return {
         "seats": seats.collect(),
         "pool": pool.collect(),
@@ -104,14 +115,30 @@ def test_performers_who_need_each_other_fill_one_seat(spark):
     assert len(plan) == 1 and {plan[0].performer, plan[0].supervisor} == {"P", "Q"}
 
 
+def test_each_seat_is_filled_once_and_people_keep_their_own(parts):
+    filled = [(p.work_date, p.seat_id) for p in parts["plan"]]
+    assert len(filled) == len(set(filled))
+    assert any(p.seat_id.endswith(f"|{p.performer}") for p in parts["plan"])
+
+
 @pytest.mark.parametrize("pairs", [crew.crew_eligible, crew.crew_supervisors])
 def test_pairs_are_not_shuffled(spark, pairs):
     plan = pairs(Extracts(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert 0 <= plan.index("Generate") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize("name", ["nearest_substitute"])
+@pytest.mark.parametrize("name", ["nearest_substitute", "crew_assign"])
 def test_plans_need_no_pairs(spark, monkeypatch, name):
     monkeypatch.delattr(crew, "crew_eligible")
     monkeypatch.delattr(crew, "crew_supervisors")
     assert getattr(crew, name)(Extracts(spark, data_dir("sf0.001"))).columns
+
+
+def test_groups_of_any_size_are_matched_at_once():
+    """Two million people, made up for the test: half need a supervisor, of whom there are only three."""
+    group = namedtuple("group", "held known supervisory band own")
+    new, old, lead = (group(["Q"], known, leads, 1, None) for known, leads in (([], False), (["Q"], False), ([], True)))
+    workers = [namedtuple("row", "alike n")(*w) for w in ((new, 10**6), (old, 10**6), (lead, 3))]
+    hopes, roles = match_groups([namedtuple("row", "required guarded n")(["Q"], ["Q"], 2 * 10**6)], workers)
+    assert hopes == [(["Q"], 2 * 10**6 + 3, True, True)]
+    assert sum(high - low for _, low, high, _, _, leads in roles if not leads) == 10**6 + 3

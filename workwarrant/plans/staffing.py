@@ -8,13 +8,13 @@ be filled follow from augmenting paths between groups, and no seat ever meets a
 from __future__ import annotations
 
 import datetime as dt
-from collections import deque
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workwarrant.functions.columns import DEFAULT_AS_OF
 from workwarrant.plans.crew import crew_seats, qualified_workers
+from workwarrant.plans.teams import fill_up
 from workwarrant.sources.extracts import Extracts
 
 Groups = list[tuple[frozenset[str], int]]
@@ -24,41 +24,8 @@ def fill_most(seats: Groups, workers: Groups) -> tuple[int, list[bool]]:
     """How many seats stay open at least, and for each group whether one of its seats may be among them."""
     fits = [[j for j, (held, _) in enumerate(workers) if needs <= held] for needs, _ in seats]
     unfilled, free = [n for _, n in seats], [n for _, n in workers]
-    placed: list[dict[int, int]] = [{} for _ in workers]  # seats of each group filled by a group of workers
-
-    def search() -> tuple[int | None, dict[int, tuple[int, int] | None]]:
-        """A group of workers with someone free, and how each group of seats on the way was reached."""
-        reached: dict[int, tuple[int, int] | None] = {i: None for i, n in enumerate(unfilled) if n}
-        todo, asked = deque(reached), set()
-        while todo:
-            i = todo.popleft()
-            for j in fits[i]:
-                if j in asked:
-                    continue
-                asked.add(j)
-                if free[j]:
-                    return j, reached | {-1: (i, j)}
-                for k, n in placed[j].items():
-                    if n and k not in reached:
-                        reached[k] = (i, j)
-                        todo.append(k)
-        return None, reached
-
-    while True:
-        end, reached = search()
-        if end is None:
-            return sum(unfilled), [i in reached for i in range(len(seats))]
-        path, at = [], reached[-1]
-        while at:
-            path.append(at)
-            at = reached[at[0]]
-        moved = min([free[end], unfilled[path[-1][0]], *(placed[j][k] for (k, _), (_, j) in zip(path, path[1:]))])
-        free[end] -= moved
-        unfilled[path[-1][0]] -= moved
-        for i, j in path:
-            placed[j][i] = placed[j].get(i, 0) + moved
-        for (k, _), (_, j) in zip(path, path[1:]):
-            placed[j][k] -= moved
+    reached = fill_up(fits, unfilled, free, [{} for _ in workers])
+    return sum(unfilled), [i in reached for i in range(len(seats))]
 
 
 BEST = "struct<shortfall: bigint, groups: array<struct<required: array<string>, candidates: bigint, may_stay_open: boolean>>>"
