@@ -127,7 +127,7 @@ def test_pairs_are_not_shuffled(spark, pairs):
     assert 0 <= plan.index("Generate") < plan.index("Exchange")
 
 
-@pytest.mark.parametrize("name", ["nearest_substitute", "crew_assign", "crew_exclude", "crew_plan_run", "crew_summary"])
+@pytest.mark.parametrize("name", ["nearest_substitute", "crew_assign", "crew_exclude", "crew_plan_run", "crew_summary", "crew_uncovered_reason"])
 def test_plans_need_no_pairs(spark, monkeypatch, name):
     monkeypatch.delattr(crew, "crew_eligible")
     monkeypatch.delattr(crew, "crew_supervisors")
