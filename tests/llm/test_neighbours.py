@@ -49,6 +49,19 @@ def test_search_goes_on_while_it_gets_nearer(spark):
     assert 29 in {r.node for r in n.search(queries, nodes, graph, beam=4).collect()}
 
 
+def test_a_query_finds_its_nearest_in_every_shard(spark):
+    rng = np.random.default_rng(4)
+    v = rng.normal(size=(900, 8)).astype(np.float32)
+    nodes = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "node long, unit array<float>")
+    queries = nodes.where("node < 20").selectExpr("node as query", "node as start", "unit as q")
+    got = n.search(queries, nodes, keep=6, size=100).collect()
+    unit = v.astype(np.float64) / np.linalg.norm(v.astype(np.float64), axis=1)[:, None]
+    for q in range(20):
+        found = sorted(((-r.near, r.node) for r in got if r["query"] == q))[:6]
+        assert [i for _, i in found] == np.argsort(-(unit @ unit[q]), kind="stable")[:6].tolist()
+    assert len(got) == 20 * 9 * 6
+
+
 def test_nearly_equal_vectors_are_linked_to_their_nearest(spark):
     rng = np.random.default_rng(3)
     v = 1 + 0.01 * rng.normal(size=(3000, 24))
