@@ -27,3 +27,15 @@ def test_same_as_one_after_another(spark, seed):
     plan = give_places(spark.createDataFrame(needs, "employee_id string, qualification_id string, location string, need long"),
                        spark.createDataFrame(sessions, "session_id long, qualification_id string, location string, starts_on date, free int"))
     assert {(r.employee_id, r.qualification_id): (r.session_id, r.starts_on) for r in plan.collect()} == want
+
+
+def test_work_does_not_grow_with_the_number_of_sessions(spark):
+    sessions = [(i, "Q", None, dt.date(2025, 10, 1) + dt.timedelta(i), 1) for i in range(60)]
+    needs = [(f"p{i}", "Q", "A", i) for i in range(80)]
+    tracker, group = spark.sparkContext.statusTracker(), "places one after another"
+    spark.sparkContext.setJobGroup(group, group)
+    plan = give_places(spark.createDataFrame(needs, "employee_id string, qualification_id string, location string, need long"),
+                       spark.createDataFrame(sessions, "session_id long, qualification_id string, location string, starts_on date, free int"))
+    assert {r.need: r.session_id for r in plan.collect()} == {i: i if i < 60 else None for i in range(80)}
+    assert len(tracker.getJobIdsForGroup(group)) < 40
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -1,15 +1,16 @@
 """Free places in coming training sessions, given to those who need the credential most.
 
-Everybody wants the earliest session they can attend, and every session prefers
-those in greater need.  All ask for their best session at once; a session that is
-asked by too many turns away the least in need, who ask for their next best in the
-following round.  Rounds end when nobody is turned away.
+Everybody wants the earliest session they can attend.  People take turns in order of
+need, one credential at a time; those whom no place can reach are left out before.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import heapq
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,31 +23,58 @@ from workwarrant.sources.extracts import Extracts
 PAIR = ["employee_id", "qualification_id"]
 
 
+def in_turn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each person the earliest place left to them.
+
+    Rows are sorted by credential, its sessions before its people, and these by need.  Only the sessions of
+    one credential are kept.
+    """
+    credential, offers = None, {}
+    for batch in batches:
+        columns = [batch[c].to_pylist() for c in ("qualification_id", "location", "offer")]
+        people, given = [], []
+        for row, (qualification, location, offer) in enumerate(zip(*columns)):
+            if qualification != credential:
+                credential, offers = qualification, {}
+            if offer:
+                heapq.heappush(offers.setdefault(location, []), [offer["starts_on"], offer["session_id"], offer["free"]])
+                continue
+            open_ = [offers[place] for place in {location, None} if offers.get(place)]
+            best = min(open_, key=lambda sessions: sessions[0][:2], default=None)
+            people.append(row)
+            given.append(best[0][:2] if best else [None, None])
+            if best and best[0][2] is not None:
+                best[0][2] -= 1
+                if not best[0][2]:
+                    heapq.heappop(best)
+        rest = batch.drop_columns(["offer"]).take(pa.array(people, pa.int64()))
+        places = [pa.array([g[1] for g in given], pa.int64()), pa.array([g[0] for g in given], pa.date32())]
+        yield pa.RecordBatch.from_arrays([*rest.columns, *places], [*rest.schema.names, "session_id", "starts_on"])
+
+
 def give_places(needs: DataFrame, sessions: DataFrame) -> DataFrame:
     """``needs`` with ``session_id`` and ``starts_on`` of the place each one gets, null if none is left.
 
     ``needs`` has ``qualification_id``, ``location`` and ``need``, a value that is smaller the greater the
     need, without ties for one credential.  ``sessions`` has ``session_id``, ``qualification_id``, ``location`` (null for
-    anywhere), ``starts_on`` and ``free`` places (null for no limit).  Each session remembers only the
-    first need it turned away, so rounds pass on one value for a session, not lists of people.
+    anywhere), ``starts_on`` and ``free`` places (null for no limit).  Only as many people of a location as
+    there are places within their reach can get one of these, so only they take turns.
     """
-    most = sessions.agg(F.max("free")).first()[0] or 0
-    turned_away = needs.schema["need"].dataType
-    offers = saved(sessions.filter("free is null or free > 0").withColumn("limit", F.lit(None).cast(turned_away)))
-    while True:
-        lists = offers.groupBy("qualification_id", "location").agg(F.collect_list(F.struct("starts_on", "session_id", "free", "limit")).alias("offers"))
-        near, anywhere = lists.filter("location is not null"), lists.filter("location is null").select("qualification_id", F.col("offers").alias("others"))
-        none = F.array().cast(lists.schema["offers"].dataType)
-        asked = needs.join(near, ["qualification_id", "location"], "left").join(anywhere, "qualification_id", "left")
-        reachable = F.filter(F.concat(F.coalesce("offers", none), F.coalesce("others", none)), lambda s: s["limit"].isNull() | (F.col("need") < s["limit"]))
-        best = F.array_min(F.transform(reachable, lambda s: F.struct(s["starts_on"], s["session_id"], s["free"])))
-        placed = saved(asked.withColumn("best", best).select(*needs.columns, F.col("best.session_id").alias("session_id"), F.col("best.starts_on").alias("starts_on"), F.col("best.free").alias("free")))
-        place = F.row_number().over(Window.partitionBy("session_id").orderBy("need"))
-        first_out = placed.filter("free is not null").withColumn("place", place).filter(F.col("place") <= most + 1).filter("place = free + 1")
-        first_out = saved(first_out.select("session_id", F.col("need").alias("lower")))
-        if first_out.isEmpty():
-            return placed.drop("free")
-        offers = saved(offers.join(first_out, "session_id", "left").withColumn("limit", F.coalesce("lower", "limit")).drop("lower"))
+    offers = saved(sessions.filter("free is null or free > 0").withColumn("session_id", F.col("session_id").cast("long")))
+    open_ended = F.min(F.when(F.col("free").isNull(), F.struct("starts_on", "session_id")))
+    count = lambda rows, by, name: rows.groupBy(*by).agg(F.coalesce(F.sum("free"), F.lit(0)).alias(name), open_ended.alias(f"{name}_open"))
+    near = count(offers.filter("location is not null"), ["qualification_id", "location"], "near")
+    anywhere = count(offers.filter("location is null"), ["qualification_id"], "anywhere")
+    turn = F.row_number().over(Window.partitionBy("qualification_id", "location").orderBy("need"))
+    ranked = needs.withColumn("turn", turn).join(near, ["qualification_id", "location"], "left").join(anywhere, "qualification_id", "left")
+    ranked = saved(ranked.withColumn("first", F.col("turn") <= F.coalesce("near", F.lit(0)) + F.coalesce("anywhere", F.lit(0))))
+    left = F.array_min(F.array("near_open", "anywhere_open"))
+    late = ranked.filter("not first").select(*needs.columns, left["session_id"].alias("session_id"), left["starts_on"].alias("starts_on"))
+    offer = F.struct("starts_on", "session_id", "free").alias("offer")
+    asking = ranked.filter("first").select(*needs.columns)
+    rows = asking.unionByName(offers.select("qualification_id", "location", offer), allowMissingColumns=True)
+    rows = rows.repartition("qualification_id").sortWithinPartitions("qualification_id", F.col("offer").isNull(), "need")
+    return rows.mapInArrow(in_turn, late.schema).unionByName(late)
 
 
 def training_seat_plan(x: Extracts, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
