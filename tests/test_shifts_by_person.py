@@ -1,9 +1,22 @@
 """Shifts are moved by person only, and in tasks that do not grow with the schedule."""
 
+import re
+
+import pytest
+
+from workwarrant import queries
 from workwarrant.operators.dedupe import Order, first_per_key
 from workwarrant.operators.sizing import tasks_for
 
 
+@pytest.mark.parametrize("name", ["shift_clearance", "clearance_reason"])
+def test_no_shuffle_deals_a_persons_days_apart(spark, data_root, name):
+    plan = getattr(queries, name)(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert dealt
+    assert not [keys for keys in dealt if "employee_id#" in keys and "work_date#" in keys]
+
+
 def test_fewer_columns_come_from_the_same_row(spark):
     rows = spark.createDataFrame(
         [("a", 1, "x", None, 5), ("a", 2, "y", "p", 4), ("a", 2, "y", "o", 9), ("b", None, None, "q", 1)],
