@@ -9,7 +9,7 @@ from workwarrant.operators.dedupe import Order, first_per_key
 from workwarrant.operators.sizing import tasks_for
 
 
-@pytest.mark.parametrize("name", ["shift_clearance", "clearance_reason", "held_on_day", "trend_derived"])
+@pytest.mark.parametrize("name", ["shift_clearance", "clearance_reason", "held_on_day", "first_time_at_work_center", "trend_derived"])
 def test_no_shuffle_deals_a_persons_days_apart(spark, data_root, name):
     plan = getattr(queries, name)(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     dealt = re.findall(r"Exchange hashpartitioning\((.*)", plan)
