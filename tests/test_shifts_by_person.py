@@ -7,6 +7,8 @@ import pytest
 from workwarrant import queries
 from workwarrant.operators.dedupe import Order, first_per_key
 from workwarrant.operators.sizing import tasks_for
+from workwarrant.sources.extracts import Extracts
+from workwarrant.sources.silver import silver_holdings
 
 
 @pytest.mark.parametrize("name", ["shift_clearance", "clearance_reason", "held_on_day", "first_time_at_work_center", "trend_derived"])
@@ -33,3 +35,8 @@ def test_tasks_follow_the_number_of_rows(spark):
     assert tasks_for(spark.range(20), 10) is None
     assert tasks_for(spark.range(10 * least + 1), 10) == (least + 1 if least > 1 else None)
     assert tasks_for(spark.range(100 * least), 10) == 10 * least
+
+
+def test_holdings_are_dealt_over_the_tasks_asked_for(spark, data_root):
+    raw = Extracts(spark, str(data_root / "sf0.001")).raw("employee_qualification")
+    assert silver_holdings(raw, 5).kept.rdd.getNumPartitions() == 5
