@@ -88,6 +88,12 @@ def test_stratified_split_is_exact(spark):
     assert sorted(r.id for r in again.collect()) == sorted(r.id for r in test.collect())
 
 
+def test_stratified_split_moves_no_rows(spark):
+    rows = spark.range(1000).selectExpr("id", "id % 7 = 0 as label")
+    for part in stratified_split(rows, "label", ["id"]):
+        assert "hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()
+
+
 def test_psi_zero_on_identical_and_positive_on_shift(spark):
     base = spark.createDataFrame([("f", float(i % 50)) for i in range(500)], "feature string, v double")
     shifted = spark.createDataFrame([("f", float(i % 50) + 30) for i in range(500)], "feature string, v double")
